@@ -62,24 +62,16 @@ def attribute_leads(
     times). Visitors with no lead under their id keep one row with NULL lead
     columns; visitors whose leads are all earlier get no row.
 
-    The plan is an inner join for the matches plus an anti join against the
-    distinct lead visitor ids for the lead-less rows, rather than one outer
-    join: both sides of the inner join can be split by adaptive skew handling,
-    and the distinct ids are combined map-side, so a visitor owning a large
-    share of the leads does not land in a single task.
+    The time test is applied after the outer join, as a filter: a lead-less
+    row has a NULL creation time and passes, a visitor whose leads all fail
+    loses every row. One exchange per input: the ranked visits leave the
+    window already partitioned by visitor.
     """
     touch = last_touch(sessions, mediums)
-    lead_rows = _lead_columns(leads)
-    matched = touch.join(lead_rows, "visitor_id", "inner").where(
+    joined = touch.join(_lead_columns(leads), "visitor_id", "left").where(
         F.col("created_at").isNull() | (F.col("visit_date") <= F.col("created_at"))
     )
-    lead_visitors = lead_rows.select("visitor_id").where(F.col("visitor_id").isNotNull()).distinct()
-    lead_types = dict(lead_rows.dtypes)
-    unmatched = touch.join(lead_visitors, "visitor_id", "left_anti").select(
-        *SESSION_COLUMNS, *[F.lit(None).cast(lead_types[c]).alias(c) for c in LEAD_COLUMNS]
-    )
-    both = matched.select(*SESSION_COLUMNS, *LEAD_COLUMNS).unionByName(unmatched)
-    return both.select(
+    return joined.select(
         "visitor_id",
         "visit_date",
         F.col("source").alias("utm_source"),
@@ -100,16 +92,19 @@ def attribute_visitors(
 
     The last visit is ranked before leads are joined: the order uses only visit
     columns, so the same visit wins as when ranking the joined rows, and no
-    visit-by-lead rows are ever formed for visits that are not last.
+    visit-by-lead rows are formed for visits that are not last. The time test
+    sits in the join condition, so a visitor without an eligible lead keeps a
+    lead-less row; the lead ranking then reuses the join's partitioning.
     """
     touch = last_touch(sessions, mediums)
-    candidates = (
-        touch.select("visitor_id", "visit_date")
-        .join(_lead_columns(leads), "visitor_id", "inner")
-        .where(F.col("visit_date") <= F.col("created_at"))
-    )
-    chosen = first_per_group(candidates, ["visitor_id"], X.first_lead_order()).drop("visit_date")
-    return touch.join(chosen, "visitor_id", "left").select(
+    lead_rows = _lead_columns(leads).withColumnRenamed("visitor_id", "lead_visitor_id")
+    joined = touch.join(
+        lead_rows,
+        (touch["visitor_id"] == lead_rows["lead_visitor_id"]) & (touch["visit_date"] <= lead_rows["created_at"]),
+        "left",
+    ).drop("lead_visitor_id")
+    chosen = first_per_group(joined, ["visitor_id"], X.first_lead_order())
+    return chosen.select(
         "visitor_id",
         X.day_text("visit_date").alias("visit_date"),
         F.lower("source").alias("utm_source"),
