@@ -19,6 +19,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _PREFIX = "touchline"
 
@@ -98,3 +99,29 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+class ChangelogTable(CommittedTable):
+    """A keyed table kept current from the changed rows of each micro-batch.
+
+    Every batch's changed rows are published as their own version, named by
+    the batch id so versions sort in batch order. The current table takes, per
+    key, the row of the newest published version. A batch replayed after a
+    failure publishes a second version with the same rows, which changes
+    nothing, so results are never doubled.
+    """
+
+    def append_batch(self, df: DataFrame, batch_id: int) -> str:
+        return self.write(df, f"{batch_id:020d}-{uuid.uuid4().hex[:8]}")
+
+    def current(self, keys: list[str], schema: T.StructType) -> DataFrame:
+        """Newest row per key over all published versions (empty before any batch)."""
+        from touchline.operators.joins import first_per_group
+
+        if self.latest_version() is None:
+            return self.spark.createDataFrame([], schema)
+        with_version = T.StructType([*schema.fields, T.StructField("version", T.StringType())])
+        stored = self.spark.read.schema(with_version).parquet(f"{self.root}/data")
+        live = stored.join(self.committed_versions(), "version", "left_semi")
+        newest = first_per_group(live, keys, [F.col("version").desc()])
+        return newest.select(*[f.name for f in schema.fields if f.name != "version"])
