@@ -36,3 +36,72 @@ def first_per_group(df: DataFrame, keys: Iterable[str], order: Iterable[Column])
         .where(F.col("_pick") == 1)
         .drop("_pick")
     )
+
+
+# A key with more rows than this on the many side of a join is split over
+# several join tasks.
+HOT_KEY_ROWS = 1_000_000
+# Upper bound on the number of hot keys marked by broadcast, and on the buckets
+# one hot key is split into.
+MAX_HOT_KEYS = 100_000
+MAX_SPLIT = 1024
+
+
+def hot_keys(df: DataFrame, key: str, threshold: int = HOT_KEY_ROWS) -> DataFrame | None:
+    """Keys holding more than ``threshold`` rows, with how many buckets to split each into.
+
+    Returns None when no key is hot (the usual case), so callers keep their
+    plain plan. There are at most rows / threshold hot keys; the list is
+    broadcast only when a bounded count confirms it is short.
+    """
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = counts.where(F.col("_rows") > threshold).select(
+        key, F.least(F.ceil(F.col("_rows") / F.lit(threshold)), F.lit(MAX_SPLIT)).cast("int").alias("_buckets")
+    )
+    found = hot.limit(MAX_HOT_KEYS + 1).count()
+    if found == 0:
+        return None
+    return F.broadcast(hot) if found <= MAX_HOT_KEYS else hot
+
+
+def split_left_join(
+    unique_side: DataFrame,
+    many_side: DataFrame,
+    key: str,
+    hot: DataFrame,
+    extra_condition=None,
+) -> DataFrame:
+    """Left join where ``unique_side`` has one row per key and ``many_side`` has hot keys.
+
+    Rows of a hot key on the many side are spread over its buckets by a hash
+    of the row, and its single unique-side row is copied into every bucket, so
+    the key's rows are joined by several tasks. A copy whose bucket holds no
+    match yields a NULL-padded row, as any unmatched key does; the many side
+    carries a ``_matched`` flag so callers can tell real matches from padding.
+    Output keeps the unique side's key column and the many side's other
+    columns, plus ``_hot`` (the key was split) and ``_matched``.
+    """
+    right_key = f"_{key}_r"
+    left = (
+        unique_side.join(hot, key, "left")
+        .withColumn("_hot", F.col("_buckets").isNotNull())
+        .withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_buckets"), F.lit(1)) - 1)))
+        .drop("_buckets")
+    )
+    right = (
+        many_side.join(hot, key, "left")
+        .withColumn(
+            "_bucket",
+            F.when(F.col("_buckets").isNull(), F.lit(0)).otherwise(
+                F.pmod(F.xxhash64(*[F.col(c) for c in many_side.columns]), F.col("_buckets")).cast("int")
+            ),
+        )
+        .drop("_buckets")
+        .withColumnRenamed(key, right_key)
+        .withColumnRenamed("_bucket", "_bucket_r")
+        .withColumn("_matched", F.lit(True))
+    )
+    condition = (left[key] == right[right_key]) & (left["_bucket"] == right["_bucket_r"])
+    if extra_condition is not None:
+        condition = condition & extra_condition(left, right)
+    return left.join(right, condition, "left").drop(right_key, "_bucket", "_bucket_r")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from touchline import config
 from touchline.functions import expressions as X
-from touchline.operators.joins import first_per_group
+from touchline.operators.joins import HOT_KEY_ROWS, first_per_group, hot_keys, split_left_join
 
 SESSION_COLUMNS = ("visitor_id", "visit_date", "source", "medium", "campaign")
 LEAD_COLUMNS = ("lead_id", "created_at", "amount", "closing_reason", "status_id")
@@ -53,7 +53,10 @@ def _lead_columns(leads: DataFrame) -> DataFrame:
 
 
 def attribute_leads(
-    sessions: DataFrame, leads: DataFrame, mediums: Iterable[str] = config.PAID_MEDIUMS
+    sessions: DataFrame,
+    leads: DataFrame,
+    mediums: Iterable[str] = config.PAID_MEDIUMS,
+    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Last visit paired with every eligible lead of the same visitor.
 
@@ -66,11 +69,20 @@ def attribute_leads(
     row has a NULL creation time and passes, a visitor whose leads all fail
     loses every row. One exchange per input: the ranked visits leave the
     window already partitioned by visitor.
+
+    Visitors with more than ``hot_key_rows`` leads are split over several join
+    tasks (see :func:`split_left_join`); such a visitor always has leads, so
+    the padding rows of its split copies are dropped.
     """
     touch = last_touch(sessions, mediums)
-    joined = touch.join(_lead_columns(leads), "visitor_id", "left").where(
-        F.col("created_at").isNull() | (F.col("visit_date") <= F.col("created_at"))
-    )
+    lead_rows = _lead_columns(leads)
+    hot = hot_keys(lead_rows, "visitor_id", hot_key_rows)
+    if hot is None:
+        joined = touch.join(lead_rows, "visitor_id", "left")
+    else:
+        joined = split_left_join(touch, lead_rows, "visitor_id", hot)
+        joined = joined.where(~F.col("_hot") | F.col("_matched").isNotNull())
+    joined = joined.where(F.col("created_at").isNull() | (F.col("visit_date") <= F.col("created_at")))
     return joined.select(
         "visitor_id",
         "visit_date",
@@ -82,7 +94,10 @@ def attribute_leads(
 
 
 def attribute_visitors(
-    sessions: DataFrame, leads: DataFrame, mediums: Iterable[str] = config.PAID_MEDIUMS
+    sessions: DataFrame,
+    leads: DataFrame,
+    mediums: Iterable[str] = config.PAID_MEDIUMS,
+    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """One row per visitor with a visit in ``mediums``, and at most one lead.
 
@@ -95,14 +110,23 @@ def attribute_visitors(
     visit-by-lead rows are formed for visits that are not last. The time test
     sits in the join condition, so a visitor without an eligible lead keeps a
     lead-less row; the lead ranking then reuses the join's partitioning.
+    Visitors with more than ``hot_key_rows`` leads are split over several join
+    tasks; the partial top-1 before the next shuffle folds the copies back to
+    one row per task.
     """
     touch = last_touch(sessions, mediums)
-    lead_rows = _lead_columns(leads).withColumnRenamed("visitor_id", "lead_visitor_id")
-    joined = touch.join(
-        lead_rows,
-        (touch["visitor_id"] == lead_rows["lead_visitor_id"]) & (touch["visit_date"] <= lead_rows["created_at"]),
-        "left",
-    ).drop("lead_visitor_id")
+    hot = hot_keys(_lead_columns(leads), "visitor_id", hot_key_rows)
+    if hot is None:
+        lead_rows = _lead_columns(leads).withColumnRenamed("visitor_id", "lead_visitor_id")
+        joined = touch.join(
+            lead_rows,
+            (touch["visitor_id"] == lead_rows["lead_visitor_id"]) & (touch["visit_date"] <= lead_rows["created_at"]),
+            "left",
+        ).drop("lead_visitor_id")
+    else:
+        joined = split_left_join(
+            touch, _lead_columns(leads), "visitor_id", hot, lambda l, r: l["visit_date"] <= r["created_at"]
+        )
     chosen = first_per_group(joined, ["visitor_id"], X.first_lead_order())
     return chosen.select(
         "visitor_id",
