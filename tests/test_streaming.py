@@ -92,3 +92,31 @@ def test_approximate_daily_visitors_within_five_percent(spark, parts, odd_dir):
     assert approx.keys() == exact.keys()
     for day, n in exact.items():
         assert abs(approx[day] - n) <= 0.05 * n
+
+
+def test_streaming_summary_moves_visitors_and_survives_restart(spark, parts, odd_dir):
+    from touchline.operators import mart as M
+    from touchline.streaming.mart import StreamingCampaignMart
+
+    root = state_dir(spark)
+    folder = landing(spark, parts, 3)
+    lead_folder = os.path.join(root, "lead-landing")
+    os.makedirs(lead_folder)
+
+    def run():
+        feeds = {name: read_stream(spark, odd_dir, schemas.AD_SPEND, f"{name}.parquet") for name in ("vk_ads", "ya_ads")}
+        return StreamingCampaignMart(spark, f"{root}/state").run(
+            read_stream(spark, folder, schemas.SESSIONS), read_stream(spark, lead_folder, schemas.LEADS), feeds
+        )
+
+    first = run()
+    partial = spark.read.parquet(*[os.path.join(folder, f) for f in parts[1][:3]])
+    no_leads = spark.createDataFrame([], schemas.LEADS)
+    feeds = [spark.read.parquet(f"{odd_dir}/{n}.parquet") for n in ("vk_ads", "ya_ads")]
+    assert sorted(map(tuple, first.collect()), key=str) == sorted(map(tuple, M.campaign_mart(partial, no_leads, feeds).collect()), key=str)
+
+    landing(spark, parts, 6, folder)
+    shutil.copy(f"{odd_dir}/leads.parquet", os.path.join(lead_folder, "leads.parquet"))
+    run()
+    final = run()
+    assert_same(final, duck(odd_dir), reference_sql("campaign_mart"))

@@ -114,7 +114,11 @@ def attribute_visitors(
     tasks; the partial top-1 before the next shuffle folds the copies back to
     one row per task.
     """
-    touch = last_touch(sessions, mediums)
+    return attribute_touches(last_touch(sessions, mediums), leads, hot_key_rows)
+
+
+def attribute_touches(touch: DataFrame, leads: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """The summary rule applied to last visits already chosen (one row per visitor)."""
     hot = hot_keys(_lead_columns(leads), "visitor_id", hot_key_rows)
     if hot is None:
         lead_rows = _lead_columns(leads).withColumnRenamed("visitor_id", "lead_visitor_id")

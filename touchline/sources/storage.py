@@ -101,27 +101,47 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-class ChangelogTable(CommittedTable):
-    """A keyed table kept current from the changed rows of each micro-batch.
+class BatchTable(CommittedTable):
+    """A table grown by one published version per streaming micro-batch.
 
-    Every batch's changed rows are published as their own version, named by
-    the batch id so versions sort in batch order. The current table takes, per
-    key, the row of the newest published version. A batch replayed after a
-    failure publishes a second version with the same rows, which changes
-    nothing, so results are never doubled.
+    Versions are named by batch id, so they sort in batch order. A batch
+    replayed after a failure publishes a second version with the same rows;
+    readers keep only the newest version of each batch, so rows are never
+    doubled.
     """
 
     def append_batch(self, df: DataFrame, batch_id: int) -> str:
         return self.write(df, f"{batch_id:020d}-{uuid.uuid4().hex[:8]}")
 
+    def _stored(self, schema: T.StructType) -> DataFrame:
+        with_version = T.StructType([*schema.fields, T.StructField("version", T.StringType())])
+        stored = self.spark.read.schema(with_version).parquet(f"{self.root}/data")
+        one_per_batch = (
+            self.committed_versions()
+            .groupBy(F.substring("version", 1, 20).alias("batch"))
+            .agg(F.max("version").alias("version"))
+            .select("version")
+        )
+        return stored.join(one_per_batch, "version", "left_semi")
+
+    def read_all(self, schema: T.StructType) -> DataFrame:
+        """Every row of every batch, once (empty before the first batch)."""
+        if self.latest_version() is None:
+            return self.spark.createDataFrame([], schema)
+        return self._stored(schema).select(*schema.fieldNames())
+
+
+class ChangelogTable(BatchTable):
+    """A keyed table kept current from the changed rows of each micro-batch.
+
+    The current table takes, per key, the row of the newest published batch.
+    """
+
     def current(self, keys: list[str], schema: T.StructType) -> DataFrame:
         """Newest row per key over all published versions (empty before any batch)."""
         from touchline.operators.joins import first_per_group
 
         if self.latest_version() is None:
             return self.spark.createDataFrame([], schema)
-        with_version = T.StructType([*schema.fields, T.StructField("version", T.StringType())])
-        stored = self.spark.read.schema(with_version).parquet(f"{self.root}/data")
-        live = stored.join(self.committed_versions(), "version", "left_semi")
-        newest = first_per_group(live, keys, [F.col("version").desc()])
+        newest = first_per_group(self._stored(schema), keys, [F.col("version").desc()])
         return newest.select(*[f.name for f in schema.fields if f.name != "version"])

@@ -63,3 +63,12 @@ def last_paid_touch(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _folder(spark, data_dir, "last_paid_touch")
     changes = Q.last_visit_state(_sessions(spark, data_dir), config.PAID_MEDIUMS)
     return Q.upsert_changes(changes, ChangelogTable(spark, f"{root}/table"), ["visitor_id"], f"{root}/checkpoint")
+
+
+def campaign_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The campaign summary kept current over arriving visit, lead and spend files."""
+    from touchline.streaming.mart import StreamingCampaignMart
+
+    root = _folder(spark, data_dir, "campaign_mart")
+    feeds = {name: read_stream(spark, data_dir, schemas.AD_SPEND, f"{name}.parquet") for name in ("vk_ads", "ya_ads")}
+    return StreamingCampaignMart(spark, root).run(_sessions(spark, data_dir), _leads(spark, data_dir), feeds)
