@@ -74,6 +74,12 @@ def rounded_ratio(numerator: ColumnLike, denominator: ColumnLike, scale: int = 1
     return F.when(d != 0, value).otherwise(F.lit(None).cast("decimal(38,2)"))
 
 
+def epoch_seconds(c: ColumnLike) -> Column:
+    """Seconds since 1970-01-01 of a zone-less timestamp as decimal(38,6), without any time zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return (col(c) - epoch).cast("interval second").cast("decimal(38,6)")
+
+
 def hours_between(start: ColumnLike, end: ColumnLike) -> Column:
     """(end - start) in hours as a double, computed without any time zone."""
     seconds = (col(end) - col(start)).cast("interval second").cast("decimal(38,6)")

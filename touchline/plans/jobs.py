@@ -307,6 +307,11 @@ def first_paid_click_attribution(spark: SparkSession, data_dir: str) -> DataFram
     return touch_models.first_paid_click_attribution(inputs.sessions, inputs.leads)
 
 
+def linear_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = _inputs(spark, data_dir)
+    return touch_models.linear_touch_attribution(inputs.sessions, inputs.leads)
+
+
 def sessions_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.sessions_quality_report(read_sessions(spark, data_dir))
 

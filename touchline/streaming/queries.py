@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,12 +82,6 @@ def approx_distinct_per_day(
     )
 
 
-def _seconds(c: str) -> Column:
-    """Seconds since 1970-01-01 of a zone-less timestamp, computed without a time zone."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return (F.col(c) - epoch).cast("interval second").cast("decimal(38,6)")
-
-
 def last_visit_state(stream: DataFrame, mediums: Iterable[str] = config.PAID_MEDIUMS) -> DataFrame:
     """Each visitor's last visit in ``mediums``, maintained as streaming state.
 
@@ -98,7 +92,7 @@ def last_visit_state(stream: DataFrame, mediums: Iterable[str] = config.PAID_MED
     """
     rank = F.struct(
         F.col("visit_date").isNotNull().alias("known_time"),
-        (-_seconds("visit_date")).alias("newest_first"),
+        (-X.epoch_seconds("visit_date")).alias("newest_first"),
         F.col("source").isNull().alias("no_source"),
         F.col("source").alias("s"),
         F.col("medium").isNull().alias("no_medium"),
