@@ -346,6 +346,15 @@ def ingest_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest(spark, data_dir, "leads")
 
 
+def upsert_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the leads export into the stored current-leads table and publish it whole."""
+    from touchline.operators.leads import upsert_leads as merge
+
+    table = stored_table(spark, data_dir, "leads_current")
+    current = table.read() if table.latest_version() else None
+    return table.read(table.write(merge(current, read_leads(spark, data_dir))))
+
+
 def ingest_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each spend feed as a typed table; return both, tagged with their feed."""
     feeds = [
