@@ -312,6 +312,20 @@ def linear_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return touch_models.linear_touch_attribution(inputs.sessions, inputs.leads)
 
 
+def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    from touchline.plans import path_models
+
+    inputs = _inputs(spark, data_dir)
+    return path_models.markov_channel_attribution(inputs.sessions, inputs.leads)
+
+
+def shapley_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    from touchline.plans import path_models
+
+    inputs = _inputs(spark, data_dir)
+    return path_models.shapley_channel_attribution(inputs.sessions, inputs.leads)
+
+
 def sessions_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.sessions_quality_report(read_sessions(spark, data_dir))
 
