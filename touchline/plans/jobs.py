@@ -326,6 +326,20 @@ def shapley_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame
     return path_models.shapley_channel_attribution(inputs.sessions, inputs.leads)
 
 
+def spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from touchline.plans import forecasting
+
+    inputs = _inputs(spark, data_dir)
+    return forecasting.spend_forecast(_mart(inputs), inputs.ad_feeds)
+
+
+def lead_sale_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    from touchline.plans import propensity
+
+    inputs = _inputs(spark, data_dir)
+    return propensity.lead_sale_propensity(inputs.sessions, inputs.leads)
+
+
 def sessions_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.sessions_quality_report(read_sessions(spark, data_dir))
 
