@@ -94,7 +94,8 @@ def test_approximate_daily_visitors_within_five_percent(spark, parts, odd_dir):
         assert abs(approx[day] - n) <= 0.05 * n
 
 
-def test_streaming_summary_moves_visitors_and_survives_restart(spark, parts, odd_dir):
+@pytest.mark.parametrize("compact_every", [16, 1])
+def test_streaming_summary_moves_visitors_and_survives_restart(spark, parts, odd_dir, compact_every):
     from touchline.operators import mart as M
     from touchline.streaming.mart import StreamingCampaignMart
 
@@ -105,7 +106,7 @@ def test_streaming_summary_moves_visitors_and_survives_restart(spark, parts, odd
 
     def run():
         feeds = {name: read_stream(spark, odd_dir, schemas.AD_SPEND, f"{name}.parquet") for name in ("vk_ads", "ya_ads")}
-        return StreamingCampaignMart(spark, f"{root}/state").run(
+        return StreamingCampaignMart(spark, f"{root}/state", compact_every=compact_every).run(
             read_stream(spark, folder, schemas.SESSIONS), read_stream(spark, lead_folder, schemas.LEADS), feeds
         )
 
@@ -120,3 +121,16 @@ def test_streaming_summary_moves_visitors_and_survives_restart(spark, parts, odd
     run()
     final = run()
     assert_same(final, duck(odd_dir), reference_sql("campaign_mart"))
+
+
+def test_compaction_keeps_the_current_table(spark, parts, odd_dir):
+    root = state_dir(spark)
+    folder = landing(spark, parts, 6)
+    table = ChangelogTable(spark, f"{root}/t")
+    changes = Q.distinct_per_day(
+        read_stream(spark, folder, schemas.SESSIONS, max_files_per_trigger=1), "visit_date", "visitor_id", "visitors_count", "v_date"
+    )
+    final = Q.upsert_changes(changes, table, ["v_date"], f"{root}/c", compact_every=2)
+    assert any("-snapshot-" in v for v in table._live_versions())
+    expected = traffic.visitors_daily(spark.read.parquet(f"{odd_dir}/sessions.parquet"))
+    assert sorted(map(tuple, final.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)

@@ -134,14 +134,41 @@ class BatchTable(CommittedTable):
 class ChangelogTable(BatchTable):
     """A keyed table kept current from the changed rows of each micro-batch.
 
-    The current table takes, per key, the row of the newest published batch.
+    The current table takes, per key, the row of the newest published version.
+    :meth:`compact` publishes the current table as a snapshot version; reads
+    start from the newest snapshot, so their cost stays bounded however long
+    the stream runs. A snapshot sorts after every version of the batch it was
+    taken at and before every later batch.
     """
 
+    def append_change(self, df: DataFrame, order: str) -> str:
+        """Publish changed rows under a sortable ``order`` key (a batch id or run id)."""
+        return self.write(df, f"{order}-{uuid.uuid4().hex[:8]}")
+
+    def _live_versions(self) -> list[str]:
+        versions = [r.version for r in self.committed_versions().collect()]
+        snapshots = [v for v in versions if "-snapshot-" in v]
+        if snapshots:
+            newest = max(snapshots)
+            versions = [v for v in versions if v >= newest]
+        return versions
+
     def current(self, keys: list[str], schema: T.StructType) -> DataFrame:
-        """Newest row per key over all published versions (empty before any batch)."""
+        """Newest row per key from the newest snapshot onwards (empty before any write)."""
         from touchline.operators.joins import first_per_group
 
-        if self.latest_version() is None:
+        live = self._live_versions() if self.latest_version() is not None else []
+        if not live:
             return self.spark.createDataFrame([], schema)
-        newest = first_per_group(self._stored(schema), keys, [F.col("version").desc()])
-        return newest.select(*[f.name for f in schema.fields if f.name != "version"])
+        with_version = T.StructType([*schema.fields, T.StructField("version", T.StringType())])
+        stored = (
+            self.spark.read.schema(with_version)
+            .option("basePath", f"{self.root}/data")
+            .parquet(*[self.version_path(v) for v in live])
+        )
+        newest = first_per_group(stored, keys, [F.col("version").desc()])
+        return newest.select(*schema.fieldNames())
+
+    def compact(self, keys: list[str], schema: T.StructType, order: str) -> str:
+        """Publish the current table as a snapshot taken at ``order``."""
+        return self.write(self.current(keys, schema), f"{order}-snapshot-{uuid.uuid4().hex[:8]}")

@@ -1,65 +1,111 @@
 """The daily campaign summary kept current while visits, leads and spend arrive.
 
-Three kinds of state are kept under one folder:
+State kept under one folder:
 
 * each visitor's last paid visit, as streaming aggregation state whose changed
   rows are published per micro-batch (a later visit replaces the earlier one);
 * the leads and each spend feed, appended once per micro-batch;
+* each visitor's attribution (last paid visit and chosen lead), recomputed
+  only for the visitors a micro-batch touches;
 * the published summary, a committed table replaced as a whole.
 
-After every micro-batch of any stream, the summary is rebuilt from the current
-last visits (one row per visitor, not the raw visits), the leads and the spend.
-A visitor whose last paid visit moves therefore leaves its earlier summary row,
-and a late lead or spend row is credited as soon as it arrives.
+After a batch of visits or leads, only the visitors in that batch are
+re-attributed; the summary is then re-aggregated from the per-visitor
+attribution (one row per visitor, never the raw visits) and joined to the
+spend. A visitor whose last paid visit moves leaves its earlier summary row,
+and a late lead or spend row is credited as soon as it arrives. Replaying a
+batch recomputes the same rows from the same state, so nothing is doubled.
 """
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline import config
 from touchline.operators.mart import campaign_mart_from
 from touchline.operators.spend import spend_by_key
 from touchline.operators.touch import SESSION_COLUMNS, attribute_touches
 from touchline.sources import schemas
-from touchline.sources.storage import BatchTable, ChangelogTable, CommittedTable
-from touchline.streaming.queries import last_visit_state
+from touchline.sources.storage import BatchTable, ChangelogTable, CommittedTable, new_run_id
+from touchline.streaming.queries import COMPACT_EVERY, last_visit_state
 
 TOUCH_SCHEMA = schemas.SESSIONS
+ATTRIBUTION_SCHEMA = (
+    "visitor_id string, visit_date string, utm_source string, utm_medium string, utm_campaign string, "
+    "lead_id string, created_at string, amount bigint, closing_reason string, status_id bigint"
+)
 
 
 class StreamingCampaignMart:
     """State and publishing of the streaming campaign summary under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, feeds: tuple[str, ...] = ("vk_ads", "ya_ads")):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        feeds: tuple[str, ...] = ("vk_ads", "ya_ads"),
+        compact_every: int = COMPACT_EVERY,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.touches = ChangelogTable(spark, f"{self.root}/last_paid_touch")
+        self.attribution = ChangelogTable(spark, f"{self.root}/attribution")
         self.leads = BatchTable(spark, f"{self.root}/leads")
         self.feeds = {name: BatchTable(spark, f"{self.root}/spend/{name}") for name in feeds}
         self.summary = CommittedTable(spark, f"{self.root}/campaign_mart")
+        self.compact_every = compact_every
+        self._lock = threading.Lock()
+        self._writes = 0
+
+    @property
+    def _attribution_schema(self):
+        return self.spark.createDataFrame([], ATTRIBUTION_SCHEMA).schema
 
     def current_summary(self) -> DataFrame:
-        touch = self.touches.current(["visitor_id"], TOUCH_SCHEMA).select(*SESSION_COLUMNS)
-        leads = self.leads.read_all(schemas.LEADS)
+        attributed = self.attribution.current(["visitor_id"], self._attribution_schema)
         feeds = [table.read_all(schemas.AD_SPEND) for table in self.feeds.values()]
-        return campaign_mart_from(attribute_touches(touch, leads), spend_by_key(feeds))
+        return campaign_mart_from(attributed, spend_by_key(feeds))
 
     def publish(self) -> str:
         return self.summary.write(self.current_summary())
 
-    def _appender(self, table: BatchTable):
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            table.append_batch(batch, batch_id)
+    def reattribute(self, visitors: DataFrame) -> None:
+        """Recompute the attribution of the given visitor ids (NULL included) and publish it."""
+        ids = visitors.select("visitor_id").distinct()
+        touch = self.touches.current(["visitor_id"], TOUCH_SCHEMA).select(*SESSION_COLUMNS)
+        touch = touch.join(ids.withColumnRenamed("visitor_id", "_id"), F.col("visitor_id").eqNullSafe(F.col("_id")), "left_semi")
+        leads = self.leads.read_all(schemas.LEADS).join(ids, "visitor_id", "left_semi")
+        order = new_run_id()
+        self.attribution.append_change(attribute_touches(touch, leads), order)
+        self._writes += 1
+        if self.compact_every and self._writes % self.compact_every == 0:
+            self.attribution.compact(["visitor_id"], self._attribution_schema, order)
+
+    def _on_leads(self, batch: DataFrame, batch_id: int) -> None:
+        with self._lock:
+            self.leads.append_batch(batch, batch_id)
+            self.reattribute(batch)
             self.publish()
 
+    def _on_spend(self, table: BatchTable):
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            with self._lock:
+                table.append_batch(batch, batch_id)
+                self.publish()
+
         return handle
 
-    def _touch_updater(self, batch: DataFrame, batch_id: int) -> None:
-        self.touches.append_batch(batch, batch_id)
-        self.publish()
+    def _on_touches(self, batch: DataFrame, batch_id: int) -> None:
+        with self._lock:
+            self.touches.append_batch(batch, batch_id)
+            if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+                self.touches.compact(["visitor_id"], TOUCH_SCHEMA, f"{batch_id:020d}")
+            self.reattribute(batch)
+            self.publish()
 
     def run(
         self,
@@ -72,22 +118,22 @@ class StreamingCampaignMart:
         """Start the streams (checkpoints under root) and return the published summary.
 
         With ``available_now`` the streams process what has arrived, one after
-        another, and stop; otherwise they run concurrently on a timer.
+        another, and stop; otherwise they run concurrently on a timer, their
+        batches applied one at a time.
         """
         plans = [
-            (leads.writeStream.foreachBatch(self._appender(self.leads)), "leads"),
+            (leads.writeStream.foreachBatch(self._on_leads), "leads"),
             *[
-                (stream.writeStream.foreachBatch(self._appender(self.feeds[name])), f"spend_{name}")
+                (stream.writeStream.foreachBatch(self._on_spend(self.feeds[name])), f"spend_{name}")
                 for name, stream in feeds.items()
             ],
             (
                 last_visit_state(sessions, config.PAID_MEDIUMS)
                 .writeStream.outputMode("update")
-                .foreachBatch(self._touch_updater),
+                .foreachBatch(self._on_touches),
                 "sessions",
             ),
         ]
-        started = []
         for writer, name in plans:
             writer = writer.option("checkpointLocation", f"{self.root}/_checkpoints/{name}")
             writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
@@ -96,7 +142,6 @@ class StreamingCampaignMart:
                 query.awaitTermination()
                 if query.exception() is not None:
                     raise query.exception()
-            started.append(query)
         if self.summary.latest_version() is None:
             self.publish()
         return self.summary.read()

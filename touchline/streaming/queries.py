@@ -47,6 +47,10 @@ def append_to_table(
     return stream.sparkSession.read.schema(stream.schema).parquet(table_path)
 
 
+# Micro-batches between compactions of a changelog table.
+COMPACT_EVERY = 16
+
+
 def upsert_changes(
     changes: DataFrame,
     table: ChangelogTable,
@@ -54,15 +58,23 @@ def upsert_changes(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
-    """Keep a keyed table current from a streaming aggregate in update mode."""
+    """Keep a keyed table current from a streaming aggregate in update mode.
+
+    Every ``compact_every`` batches the table is compacted, so reading it never
+    scans more than that many batches of changes.
+    """
+    schema = T.StructType(list(changes.schema.fields))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         table.append_batch(batch, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            table.compact(keys, schema, f"{batch_id:020d}")
 
     writer = changes.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
     _run(writer, available_now, processing_time)
-    return table.current(keys, T.StructType(list(changes.schema.fields)))
+    return table.current(keys, schema)
 
 
 def distinct_per_day(stream: DataFrame, day_column: str, id_column: str, count_name: str, day_name: str) -> DataFrame:
