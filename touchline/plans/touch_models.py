@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from touchline import config
 from touchline.functions import expressions as X
 from touchline.operators.touch import first_touch
+from touchline.sources.storage import cut_lineage
 
 
 def first_paid_click_attribution(
@@ -89,7 +90,11 @@ def linear_touch_attribution(
         .agg(F.count(F.lit(1)).alias("nl"), F.sum(won_amount).alias("wa"))
         .select("visitor_id", "t", F.lit(0).cast("bigint").alias("nv"), "nl", "wa")
     )
-    visit_points = paid.groupBy("visitor_id", "t").agg(F.count(F.lit(1)).alias("nv")).select(
+    # Stored once: both the instant counts and the final per-key credit read it.
+    per_key_visits = cut_lineage(
+        paid.groupBy("visitor_id", "t", "utm_source", "utm_medium", "utm_campaign").agg(F.count(F.lit(1)).alias("visits"))
+    )
+    visit_points = per_key_visits.groupBy("visitor_id", "t").agg(F.sum("visits").alias("nv")).select(
         "visitor_id", "t", "nv", F.lit(0).cast("bigint").alias("nl"), F.lit(0).cast("bigint").alias("wa")
     )
     points = (
@@ -106,6 +111,7 @@ def linear_touch_attribution(
         chunk_visits.select("visitor_id", "chunk", "nv_before"), ["visitor_id", "chunk"]
     )
     k = F.col("nv_before") + F.col("nv_in_chunk")
+    # Stored once: the chunk totals and the in-chunk running sums both read it.
     weighted = counted.select(
         "visitor_id",
         "t",
@@ -114,6 +120,7 @@ def linear_touch_attribution(
         F.when((F.col("nl") > 0) & (k > 0), F.col("nl") / k).otherwise(F.lit(0.0)).alias("w_leads"),
         F.when((F.col("nl") > 0) & (k > 0), F.col("wa") / k).otherwise(F.lit(0.0)).alias("w_revenue"),
     )
+    weighted = cut_lineage(weighted)
 
     # A visit's credit: weights of lead instants at or after it, within and after its chunk.
     chunk_weights = weighted.groupBy("visitor_id", "chunk").agg(
@@ -132,9 +139,6 @@ def linear_touch_attribution(
         (F.col("wr_after") + F.col("wr_in_chunk")).alias("share_revenue"),
     )
 
-    per_key_visits = paid.groupBy("visitor_id", "t", "utm_source", "utm_medium", "utm_campaign").agg(
-        F.count(F.lit(1)).alias("visits")
-    )
     return (
         per_key_visits.join(credited, ["visitor_id", "t"])
         .groupBy("utm_source", "utm_medium", "utm_campaign")
