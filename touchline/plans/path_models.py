@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions import expressions as X
-from touchline.operators.joins import first_per_group
+from touchline.sources.storage import cut_lineage
 
 START, CONVERSION, NULL = "(start)", "(conversion)", "(null)"
 # Width in seconds of the time chunks that split one visitor's journey across tasks.
@@ -49,34 +49,44 @@ def journeys(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     )
 
 
-def _visit_order(descending: bool = False):
-    cols = ["t", "source", "medium", "campaign", "channel"]
-    return [F.col(c).desc_nulls_first() if descending else F.col(c).asc_nulls_last() for c in cols]
+def _visit_order():
+    return [F.col(c).asc_nulls_last() for c in ("t", "source", "medium", "campaign", "channel")]
 
 
 def transition_counts(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     """Counts of (from_state, to_state) steps over all journeys.
 
-    Steps inside a (visitor, minute) chunk come from ``lag`` within the chunk;
-    steps across chunks join each chunk's last visit to the next chunk's
-    first, found per visitor over chunk summaries. No window holds a whole
-    journey, however long one visitor's history is.
+    One window pass per (visitor, minute) chunk gives each visit its
+    predecessor inside the chunk and marks the chunk's first and last visits;
+    that pass is stored once in the shared checkpoint folder. Steps across
+    chunks join each chunk's last visit to the next chunk's first, found per
+    visitor over the chunk summaries. No window holds a whole journey,
+    however long one visitor's history is.
     """
     steps = journeys(sessions, leads).withColumn("chunk", F.floor(X.epoch_seconds("t") / F.lit(CHUNK_SECONDS)))
     inner = Window.partitionBy("visitor_id", "chunk").orderBy(*_visit_order())
+    whole_chunk = Window.partitionBy("visitor_id", "chunk")
+    marked = cut_lineage(
+        steps.select(
+            "visitor_id",
+            "chunk",
+            "channel",
+            "converted",
+            F.lag("channel").over(inner).alias("prev"),
+            F.row_number().over(inner).alias("position"),
+            F.count(F.lit(1)).over(whole_chunk).alias("size"),
+        )
+    )
     within = (
-        steps.withColumn("prev", F.lag("channel").over(inner))
-        .where(F.col("prev").isNotNull())
+        marked.where(F.col("prev").isNotNull())
         .groupBy(F.col("prev").alias("from_state"), F.col("channel").alias("to_state"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    firsts = first_per_group(steps, ["visitor_id", "chunk"], _visit_order()).select(
-        "visitor_id", "chunk", F.col("channel").alias("first_channel"), "converted"
-    )
-    lasts = first_per_group(steps, ["visitor_id", "chunk"], _visit_order(descending=True)).select(
-        "visitor_id", "chunk", F.col("channel").alias("last_channel")
+    chunks = marked.where((F.col("position") == 1) | (F.col("position") == F.col("size"))).groupBy("visitor_id", "chunk").agg(
+        F.max(F.when(F.col("position") == 1, F.col("channel"))).alias("first_channel"),
+        F.max(F.when(F.col("position") == F.col("size"), F.col("channel"))).alias("last_channel"),
+        F.max("converted").alias("converted"),
     )
-    chunks = firsts.join(lasts, ["visitor_id", "chunk"])
     by_visitor = Window.partitionBy("visitor_id").orderBy("chunk")
     chunks = chunks.withColumn("prev_last", F.lag("last_channel").over(by_visitor)).withColumn(
         "next_first", F.lead("first_channel").over(by_visitor)
