@@ -134,3 +134,20 @@ def test_compaction_keeps_the_current_table(spark, parts, odd_dir):
     assert any("-snapshot-" in v for v in table._live_versions())
     expected = traffic.visitors_daily(spark.read.parquet(f"{odd_dir}/sessions.parquet"))
     assert sorted(map(tuple, final.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
+def test_exact_counts_on_the_rocksdb_state_store(spark, parts, odd_dir):
+    from touchline.session import ROCKSDB_STATE_STORE
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, ROCKSDB_STATE_STORE)
+    try:
+        root = state_dir(spark)
+        folder = landing(spark, parts, 6)
+        changes = Q.distinct_per_day(read_stream(spark, folder, schemas.SESSIONS), "visit_date", "visitor_id", "visitors_count", "v_date")
+        final = Q.upsert_changes(changes, ChangelogTable(spark, f"{root}/t"), ["v_date"], f"{root}/c")
+    finally:
+        spark.conf.set(key, before)
+    expected = traffic.visitors_daily(spark.read.parquet(f"{odd_dir}/sessions.parquet"))
+    assert sorted(map(tuple, final.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
