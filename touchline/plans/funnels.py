@@ -82,7 +82,11 @@ def organic_source_revenue(sessions: DataFrame, leads: DataFrame) -> DataFrame:
 
     Ordered by revenue, largest first, NULLs last.
     """
-    detail = attribute_leads(sessions, leads, config.ORGANIC_MEDIUMS)
+    return organic_revenue_by_source(attribute_leads(sessions, leads, config.ORGANIC_MEDIUMS))
+
+
+def organic_revenue_by_source(detail: DataFrame) -> DataFrame:
+    """Visitors and summed lead amounts per raw source of an organic attribution detail."""
     return (
         detail.groupBy(F.col("utm_source").alias("source"))
         .agg(

@@ -232,25 +232,32 @@ DASHBOARD_REPORTS = (
 def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the campaign summary once, then recompute and store all twelve reports.
 
-    Mart-based reports read the stored summary, so it is computed one time.
-    Returns one row per report: its name, stored version and row count.
+    Shared inputs are built once and stored: the campaign summary for the
+    spend reports; the distinct (visitor, source, day) triples for the four
+    traffic reports, whose distinct counts they leave unchanged and which are
+    far fewer than visits; and the organic attribution detail for the two
+    organic reports. Returns one row per report: name, stored version, rows.
     """
     inputs = _inputs(spark, data_dir)
     mart_table = stored_table(spark, data_dir, "campaign_mart")
     mart = mart_table.read(mart_table.write(_mart(inputs)))
     s, leads = inputs.sessions, inputs.leads
+    visitor_days = cut_lineage(
+        s.select("visitor_id", "source", F.to_date("visit_date").alias("visit_date")).distinct()
+    )
+    organic = cut_lineage(T.attribute_leads(s, leads, config.ORGANIC_MEDIUMS))
     reports = {
-        "visitors_total": traffic.visitors_total(s),
-        "visitors_daily": traffic.visitors_daily(s),
-        "visitors_by_source_daily": traffic.visitors_by_source_daily(s),
-        "visitors_by_source": traffic.visitors_by_source(s),
+        "visitors_total": traffic.visitors_total(visitor_days),
+        "visitors_daily": traffic.visitors_daily(visitor_days),
+        "visitors_by_source_daily": traffic.visitors_by_source_daily(visitor_days),
+        "visitors_by_source": traffic.visitors_by_source(visitor_days),
         "leads_total": traffic.leads_total(leads),
         "leads_daily": traffic.leads_daily(leads),
         "funnel_paid": funnels.funnel_paid(s, leads),
-        "funnel_organic": funnels.funnel_organic(s, leads),
+        "funnel_organic": funnels.conversion_funnel(organic, "free_click_count"),
         "channel_spend_daily": economics.channel_spend_daily(mart),
         "channel_payback": economics.channel_payback(mart),
-        "organic_source_revenue": funnels.organic_source_revenue(s, leads),
+        "organic_source_revenue": funnels.organic_revenue_by_source(organic),
         "unit_economics": economics.unit_economics(mart),
     }
     summaries = []

@@ -19,6 +19,9 @@ def recommended_conf(shuffle_partitions: int | None = None) -> dict[str, str]:
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Split a skewed join even when the step after it (an aggregate on the
+        # same key) then needs its own shuffle, as in the cohort report.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
     }
     if shuffle_partitions:
