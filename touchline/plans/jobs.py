@@ -34,6 +34,7 @@ def dataset_folder(spark: SparkSession, data_dir: str, *parts: str) -> str:
 
 
 def stored_table(spark: SparkSession, data_dir: str, name: str) -> CommittedTable:
+    """The committed table ``name`` stored for this data folder."""
     return CommittedTable(spark, dataset_folder(spark, data_dir, "tables", name))
 
 
@@ -64,25 +65,30 @@ def last_paid_click_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attribute_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every visitor's last paid visit with each lead created at or after it, or none."""
     inputs = _inputs(spark, data_dir)
     return T.attribute_leads(inputs.sessions, inputs.leads, config.PAID_MEDIUMS)
 
 
 def attribute_leads_organic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every visitor's last organic visit with each lead created at or after it, or none."""
     inputs = _inputs(spark, data_dir)
     return T.attribute_leads(inputs.sessions, inputs.leads, config.ORGANIC_MEDIUMS)
 
 
 def last_touch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visitor's last paid visit, one row per visitor."""
     return T.last_touch(read_sessions(spark, data_dir), config.PAID_MEDIUMS)
 
 
 def attribute_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per paid visitor: last paid visit and its earliest later lead, as day text."""
     inputs = _inputs(spark, data_dir)
     return T.attribute_visitors(inputs.sessions, inputs.leads, config.PAID_MEDIUMS)
 
 
 def daily_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid spend per feed, UTM key and day, both feeds stacked."""
     inputs = _inputs(spark, data_dir)
     return S.daily_ad_spend(inputs.ad_feeds)
 
@@ -108,6 +114,7 @@ def campaign_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild and publish the stored campaign summary from all history."""
     return refresh_campaign_mart(spark, data_dir)
 
 
@@ -128,87 +135,107 @@ def export_campaign_mart_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def visitors_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct visitors over all visits."""
     return traffic.visitors_total(read_sessions(spark, data_dir))
 
 
 def visitors_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct visitors per visit day."""
     return traffic.visitors_daily(read_sessions(spark, data_dir))
 
 
 def visitors_by_source_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct visitors per raw source and day, by day."""
     return traffic.visitors_by_source_daily(read_sessions(spark, data_dir))
 
 
 def visitors_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct visitors per raw source, largest first."""
     return traffic.visitors_by_source(read_sessions(spark, data_dir))
 
 
 def visitors_by_source_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct visitors per lower-cased source and week."""
     return traffic.visitors_by_source_weekly(read_sessions(spark, data_dir))
 
 
 def visitors_by_source_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct visitors per lower-cased source and month."""
     return traffic.visitors_by_source_monthly(read_sessions(spark, data_dir))
 
 
 def leads_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct leads."""
     return traffic.leads_total(read_leads(spark, data_dir))
 
 
 def leads_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct leads per creation day."""
     return traffic.leads_daily(read_leads(spark, data_dir))
 
 
 def funnel_paid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors, leads, sales and conversion rates of last paid clicks."""
     inputs = _inputs(spark, data_dir)
     return funnels.funnel_paid(inputs.sessions, inputs.leads)
 
 
 def funnel_organic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors, leads, sales and conversion rates of last organic visits."""
     inputs = _inputs(spark, data_dir)
     return funnels.funnel_organic(inputs.sessions, inputs.leads)
 
 
 def funnel_paid_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid funnel counts per day of the last paid click."""
     inputs = _inputs(spark, data_dir)
     return funnels.funnel_paid_daily(inputs.sessions, inputs.leads)
 
 
 def funnel_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid funnel counts and rates per lower-cased source."""
     inputs = _inputs(spark, data_dir)
     return funnels.funnel_by_source(inputs.sessions, inputs.leads)
 
 
 def organic_source_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors and lead amounts per raw organic source, largest first."""
     inputs = _inputs(spark, data_dir)
     return funnels.organic_source_revenue(inputs.sessions, inputs.leads)
 
 
 def channel_spend_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attributed cost and revenue per day for each ad platform."""
     return economics.channel_spend_daily(_mart(_inputs(spark, data_dir)))
 
 
 def channel_payback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attributed visitors, cost and revenue per ad platform."""
     return economics.channel_payback(_mart(_inputs(spark, data_dir)))
 
 
 def unit_economics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost per user, lead and paying user, and ROI, over the whole summary."""
     return economics.unit_economics(_mart(_inputs(spark, data_dir)))
 
 
 def channel_unit_economics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost per visitor, lead and paying user, and ROI, per source."""
     return economics.channel_unit_economics(_mart(_inputs(spark, data_dir)))
 
 
 def campaign_roi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attributed cost, revenue and ROI per UTM key."""
     return economics.campaign_roi(_mart(_inputs(spark, data_dir)))
 
 
 def ad_spend_by_source_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full paid spend per day and source, attributed or not."""
     return economics.ad_spend_by_source_daily(_inputs(spark, data_dir).ad_feeds)
 
 
 def unattributed_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid spend keys that no campaign-summary row matches."""
     inputs = _inputs(spark, data_dir)
     return economics.unattributed_spend(_mart(inputs), inputs.ad_feeds)
 
@@ -273,6 +300,7 @@ def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recompute and store all twelve dashboard reports."""
     return refresh_dashboard(spark, data_dir)
 
 
@@ -280,46 +308,56 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_visitors_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct visitors (HyperLogLog++)."""
     return traffic.approx_visitors_total(read_sessions(spark, data_dir))
 
 
 def approx_visitors_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct visitors per visit day."""
     return traffic.approx_visitors_daily(read_sessions(spark, data_dir))
 
 
 def approx_visitors_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct visitors per lower-cased source."""
     return traffic.approx_visitors_by_source(read_sessions(spark, data_dir))
 
 
 def paid_organic_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors with paid visits, organic visits, and both."""
     return traffic.paid_organic_overlap(read_sessions(spark, data_dir))
 
 
 def suspicious_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitor-days with implausibly many visits."""
     return traffic.suspicious_visitors(read_sessions(spark, data_dir))
 
 
 def cohort_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-visit cohorts and their 7- and 30-day lead conversion."""
     inputs = _inputs(spark, data_dir)
     return traffic.cohort_conversion(inputs.sessions, inputs.leads)
 
 
 def lead_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th percentile hours from last paid click to lead, per source."""
     inputs = _inputs(spark, data_dir)
     return funnels.lead_delay_quantiles(inputs.sessions, inputs.leads)
 
 
 def first_paid_click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leads and revenue credited to the first paid click, per UTM key."""
     inputs = _inputs(spark, data_dir)
     return touch_models.first_paid_click_attribution(inputs.sessions, inputs.leads)
 
 
 def linear_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leads and revenue split equally over earlier paid visits, per UTM key."""
     inputs = _inputs(spark, data_dir)
     return touch_models.linear_touch_attribution(inputs.sessions, inputs.leads)
 
 
 def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversions credited by Markov-chain removal effect, per channel."""
     from touchline.plans import path_models
 
     inputs = _inputs(spark, data_dir)
@@ -327,6 +365,7 @@ def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shapley_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversions credited by Shapley value, per channel."""
     from touchline.plans import path_models
 
     inputs = _inputs(spark, data_dir)
@@ -334,6 +373,7 @@ def shapley_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next week's daily spend and attributed revenue per ad platform."""
     from touchline.plans import forecasting
 
     inputs = _inputs(spark, data_dir)
@@ -341,6 +381,7 @@ def spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lead_sale_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Won-sale probability of every open lead."""
     from touchline.plans import propensity
 
     inputs = _inputs(spark, data_dir)
@@ -348,19 +389,23 @@ def lead_sale_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sessions_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL and repeat counts per visits column."""
     return quality.sessions_quality_report(read_sessions(spark, data_dir))
 
 
 def lead_status_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leads whose status and closing reason disagree about a sale."""
     return quality.lead_status_conflicts(read_leads(spark, data_dir))
 
 
 def leads_without_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leads whose visitor has no recorded visit."""
     inputs = _inputs(spark, data_dir)
     return quality.leads_without_visits(inputs.sessions, inputs.leads)
 
 
 def dedup_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits with exact repeats removed."""
     return quality.dedup_sessions(read_sessions(spark, data_dir))
 
 
@@ -374,10 +419,12 @@ def _ingest(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def ingest_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the visits as a typed table and return it."""
     return _ingest(spark, data_dir, "sessions")
 
 
 def ingest_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the leads as a typed table and return it."""
     return _ingest(spark, data_dir, "leads")
 
 

@@ -27,18 +27,22 @@ from touchline.sources.tables import read_leads, read_sessions, read_vk_ads, rea
 
 
 def scan_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visits table read with its declared schema."""
     return read_sessions(spark, data_dir)
 
 
 def scan_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leads table read with its declared schema."""
     return read_leads(spark, data_dir)
 
 
 def scan_vk_ads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first spend feed read with its declared schema."""
     return read_vk_ads(spark, data_dir)
 
 
 def scan_ya_ads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The second spend feed read with its declared schema."""
     return read_ya_ads(spark, data_dir)
 
 
