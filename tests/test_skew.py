@@ -36,3 +36,28 @@ def test_results_do_not_depend_on_partitioning(odd):
     base = M.campaign_mart(inputs.sessions, inputs.leads, inputs.ad_feeds)
     shuffled = M.campaign_mart(inputs.sessions.repartition(13), inputs.leads.repartition(5), inputs.ad_feeds)
     assert sorted(map(tuple, base.collect()), key=str) == sorted(map(tuple, shuffled.collect()), key=str)
+
+
+def test_visitor_with_a_third_of_all_visits(spark, odd_dir):
+    import duckdb
+    from pyspark.sql import functions as F
+
+    from tests.oracle import assert_same
+
+    # Test input: a third of the visits reassigned to one made-up visitor id.
+    raw = spark.read.parquet(f"{odd_dir}/sessions.parquet")
+    hot = raw.withColumn(
+        "visitor_id", F.when(F.abs(F.xxhash64(*raw.columns)) % 3 == 0, F.lit("f" * 40)).otherwise(F.col("visitor_id"))
+    )
+    leads = spark.read.parquet(f"{odd_dir}/leads.parquet")
+    feeds = [spark.read.parquet(f"{odd_dir}/{n}.parquet") for n in ("vk_ads", "ya_ads")]
+    con = duckdb.connect()
+    con.register("sessions", hot.toPandas())
+    for name in ("leads", "vk_ads", "ya_ads"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{odd_dir}/{name}.parquet')")
+    share = hot.where(F.col("visitor_id") == "f" * 40).count() / hot.count()
+    assert 0.3 < share < 0.37
+    touch = T.last_touch(hot)
+    assert "Partial" in touch._jdf.queryExecution().executedPlan().toString()
+    assert_same(M.campaign_mart(hot, leads, feeds), con, reference_sql("campaign_mart"))
+    assert_same(T.attribute_leads(hot, leads), con, reference_sql("paid_attribution_detail"))
