@@ -151,3 +151,13 @@ def test_exact_counts_on_the_rocksdb_state_store(spark, parts, odd_dir):
         spark.conf.set(key, before)
     expected = traffic.visitors_daily(spark.read.parquet(f"{odd_dir}/sessions.parquet"))
     assert sorted(map(tuple, final.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
+def test_registered_stream_jobs_resume_without_double_counting(spark, odd_dir):
+    from touchline.streaming import jobs as stream_jobs
+
+    for job in (stream_jobs.sessions_append, stream_jobs.visitors_daily, stream_jobs.leads_daily):
+        first = sorted(map(tuple, job(spark, odd_dir).collect()), key=str)
+        again = sorted(map(tuple, job(spark, odd_dir).collect()), key=str)
+        assert first == again
+    assert stream_jobs.sessions_append(spark, odd_dir).count() == spark.read.parquet(f"{odd_dir}/sessions.parquet").count()

@@ -1,26 +1,44 @@
 """Streaming jobs taking ``(spark, data_dir)``.
 
 Each job treats ``data_dir`` as the landing folder of its table's files,
-keeps its checkpoint and result under the shared folder, processes all files
-available now and returns the stored result. Every call starts a fresh
-stream; to resume a stream across restarts, call the functions in
-:mod:`touchline.streaming.queries` with a fixed checkpoint folder.
+processes every file available now and returns the stored result. Its
+checkpoint and result live in a fixed folder under the shared folder, so a
+repeated call (after a stop, a crash or new files) resumes where the last one
+stopped and never counts a file twice. The folder name carries a hash of this
+library's code, so a changed version never resumes state written by another.
 """
 
 from __future__ import annotations
 
+import hashlib
+from functools import lru_cache
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
+import touchline
+
 from touchline import config
 from touchline.plans.jobs import dataset_folder
 from touchline.sources import schemas
-from touchline.sources.storage import ChangelogTable, new_run_id
+from touchline.sources.storage import ChangelogTable
 from touchline.streaming import queries as Q
 from touchline.streaming.sources import read_stream
 
 
+@lru_cache(maxsize=1)
+def code_tag() -> str:
+    """Short hash of the library's Python and SQL sources."""
+    digest = hashlib.sha1()
+    root = Path(touchline.__file__).parent
+    for path in sorted([*root.rglob("*.py"), *root.rglob("*.sql")]):
+        digest.update(path.relative_to(root).as_posix().encode("utf-8"))
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:12]
+
+
 def _folder(spark: SparkSession, data_dir: str, name: str) -> str:
-    return dataset_folder(spark, data_dir, "streams", name, new_run_id())
+    return dataset_folder(spark, data_dir, "streams", f"code-{code_tag()}", name)
 
 
 def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
