@@ -63,3 +63,18 @@ def test_committed_table_ignores_unfinished_write(spark):
     second = table.write(spark.range(5))
     assert table.latest_version() == second
     assert table.read().agg(F.sum("id")).first()[0] == 10
+
+
+def test_batch_table_replays_and_snapshots(spark):
+    from touchline.sources.storage import BatchTable
+
+    table = BatchTable(spark, scratch(spark, "batches"))
+    schema = spark.range(1).schema
+    table.append_batch(spark.range(0, 3), 0)
+    table.append_batch(spark.range(3, 5), 1)
+    table.append_batch(spark.range(3, 5), 1)  # a replayed batch: same rows again
+    assert sorted(r.id for r in table.read_all(schema).collect()) == [0, 1, 2, 3, 4]
+    table.compact_rows(schema, 1)
+    table.append_batch(spark.range(5, 6), 2)
+    assert len(table._live_versions()) == 2
+    assert sorted(r.id for r in table.read_all(schema).collect()) == [0, 1, 2, 3, 4, 5]

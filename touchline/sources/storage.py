@@ -107,66 +107,67 @@ class BatchTable(CommittedTable):
     Versions are named by batch id, so they sort in batch order. A batch
     replayed after a failure publishes a second version with the same rows;
     readers keep only the newest version of each batch, so rows are never
-    doubled.
+    doubled. A snapshot version (see :meth:`compact_rows`) holds every row up to
+    its batch and sorts after that batch's versions; reads start from the
+    newest snapshot, so their cost stays bounded however long a stream runs.
     """
 
     def append_batch(self, df: DataFrame, batch_id: int) -> str:
         return self.write(df, f"{batch_id:020d}-{uuid.uuid4().hex[:8]}")
 
-    def _stored(self, schema: T.StructType) -> DataFrame:
+    def _live_versions(self) -> list[str]:
+        if self.latest_version() is None:
+            return []
+        versions = [r.version for r in self.committed_versions().collect()]
+        snapshots = [v for v in versions if "-snapshot-" in v]
+        if snapshots:
+            newest = max(snapshots)
+            versions = [v for v in versions if v >= newest]
+        return versions
+
+    def _read_versions(self, versions: list[str], schema: T.StructType) -> DataFrame:
         with_version = T.StructType([*schema.fields, T.StructField("version", T.StringType())])
-        stored = self.spark.read.schema(with_version).parquet(f"{self.root}/data")
-        one_per_batch = (
-            self.committed_versions()
-            .groupBy(F.substring("version", 1, 20).alias("batch"))
-            .agg(F.max("version").alias("version"))
-            .select("version")
+        return (
+            self.spark.read.schema(with_version)
+            .option("basePath", f"{self.root}/data")
+            .parquet(*[self.version_path(v) for v in versions])
         )
-        return stored.join(one_per_batch, "version", "left_semi")
 
     def read_all(self, schema: T.StructType) -> DataFrame:
         """Every row of every batch, once (empty before the first batch)."""
-        if self.latest_version() is None:
+        newest_per_batch: dict[str, str] = {}
+        for v in self._live_versions():
+            key = v if "-snapshot-" in v else v[:20]
+            newest_per_batch[key] = max(v, newest_per_batch.get(key, v))
+        if not newest_per_batch:
             return self.spark.createDataFrame([], schema)
-        return self._stored(schema).select(*schema.fieldNames())
+        return self._read_versions(sorted(newest_per_batch.values()), schema).select(*schema.fieldNames())
+
+    def compact_rows(self, schema: T.StructType, batch_id: int) -> str:
+        """Publish every row so far as one snapshot taken at ``batch_id``."""
+        return self.write(self.read_all(schema), f"{batch_id:020d}-snapshot-{uuid.uuid4().hex[:8]}")
 
 
 class ChangelogTable(BatchTable):
     """A keyed table kept current from the changed rows of each micro-batch.
 
     The current table takes, per key, the row of the newest published version.
-    :meth:`compact` publishes the current table as a snapshot version; reads
-    start from the newest snapshot, so their cost stays bounded however long
-    the stream runs. A snapshot sorts after every version of the batch it was
-    taken at and before every later batch.
+    :meth:`compact` publishes the current table as a snapshot version, from
+    which later reads start.
     """
 
     def append_change(self, df: DataFrame, order: str) -> str:
         """Publish changed rows under a sortable ``order`` key (a batch id or run id)."""
         return self.write(df, f"{order}-{uuid.uuid4().hex[:8]}")
 
-    def _live_versions(self) -> list[str]:
-        versions = [r.version for r in self.committed_versions().collect()]
-        snapshots = [v for v in versions if "-snapshot-" in v]
-        if snapshots:
-            newest = max(snapshots)
-            versions = [v for v in versions if v >= newest]
-        return versions
-
     def current(self, keys: list[str], schema: T.StructType) -> DataFrame:
         """Newest row per key from the newest snapshot onwards (empty before any write)."""
         from touchline.operators.joins import first_per_group
 
-        live = self._live_versions() if self.latest_version() is not None else []
+        live = self._live_versions()
         if not live:
             return self.spark.createDataFrame([], schema)
-        with_version = T.StructType([*schema.fields, T.StructField("version", T.StringType())])
-        stored = (
-            self.spark.read.schema(with_version)
-            .option("basePath", f"{self.root}/data")
-            .parquet(*[self.version_path(v) for v in live])
-        )
-        newest = first_per_group(stored, keys, [F.col("version").desc()])
+        newest = first_per_group(self._read_versions(live, schema), keys, [F.col("version").desc()])
         return newest.select(*schema.fieldNames())
 
     def compact(self, keys: list[str], schema: T.StructType, order: str) -> str:

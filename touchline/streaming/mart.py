@@ -85,16 +85,21 @@ class StreamingCampaignMart:
         if self.compact_every and self._writes % self.compact_every == 0:
             self.attribution.compact(["visitor_id"], self._attribution_schema, order)
 
+    def _append(self, table: BatchTable, schema, batch: DataFrame, batch_id: int) -> None:
+        table.append_batch(batch, batch_id)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            table.compact_rows(schema, batch_id)
+
     def _on_leads(self, batch: DataFrame, batch_id: int) -> None:
         with self._lock:
-            self.leads.append_batch(batch, batch_id)
+            self._append(self.leads, schemas.LEADS, batch, batch_id)
             self.reattribute(batch)
             self.publish()
 
     def _on_spend(self, table: BatchTable):
         def handle(batch: DataFrame, batch_id: int) -> None:
             with self._lock:
-                table.append_batch(batch, batch_id)
+                self._append(table, schemas.AD_SPEND, batch, batch_id)
                 self.publish()
 
         return handle
