@@ -38,11 +38,13 @@ def stored_table(spark: SparkSession, data_dir: str, name: str) -> CommittedTabl
     return CommittedTable(spark, dataset_folder(spark, data_dir, "tables", name))
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> Inputs:
+def data_inputs(spark: SparkSession, data_dir: str) -> Inputs:
+    """The four input tables of a data folder, read with their declared schemas."""
     return read_inputs(spark, data_dir)
 
 
-def _mart(inputs: Inputs) -> DataFrame:
+def summary_of(inputs: Inputs) -> DataFrame:
+    """The whole campaign summary of the given inputs (not stored)."""
     return M.campaign_mart(inputs.sessions, inputs.leads, inputs.ad_feeds)
 
 
@@ -58,7 +60,7 @@ def _saved_report(spark: SparkSession, data_dir: str, name: str, rows: DataFrame
 
 def last_paid_click_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 10 attributed leads by amount, saved as a CSV report."""
-    inputs = _inputs(spark, data_dir)
+    inputs = data_inputs(spark, data_dir)
     detail = T.attribute_leads(inputs.sessions, inputs.leads, config.PAID_MEDIUMS)
     top = detail.orderBy(*X.detail_order()).limit(config.DETAIL_REPORT_ROWS)
     return _saved_report(spark, data_dir, "last_paid_click", top)
@@ -66,13 +68,13 @@ def last_paid_click_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribute_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every visitor's last paid visit with each lead created at or after it, or none."""
-    inputs = _inputs(spark, data_dir)
+    inputs = data_inputs(spark, data_dir)
     return T.attribute_leads(inputs.sessions, inputs.leads, config.PAID_MEDIUMS)
 
 
 def attribute_leads_organic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every visitor's last organic visit with each lead created at or after it, or none."""
-    inputs = _inputs(spark, data_dir)
+    inputs = data_inputs(spark, data_dir)
     return T.attribute_leads(inputs.sessions, inputs.leads, config.ORGANIC_MEDIUMS)
 
 
@@ -83,13 +85,13 @@ def last_touch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribute_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per paid visitor: last paid visit and its earliest later lead, as day text."""
-    inputs = _inputs(spark, data_dir)
+    inputs = data_inputs(spark, data_dir)
     return T.attribute_visitors(inputs.sessions, inputs.leads, config.PAID_MEDIUMS)
 
 
 def daily_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid spend per feed, UTM key and day, both feeds stacked."""
-    inputs = _inputs(spark, data_dir)
+    inputs = data_inputs(spark, data_dir)
     return S.daily_ad_spend(inputs.ad_feeds)
 
 
@@ -104,7 +106,7 @@ def refresh_campaign_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     a fresh complete one.
     """
     table = stored_table(spark, data_dir, "campaign_mart")
-    version = table.write(_mart(_inputs(spark, data_dir)))
+    version = table.write(summary_of(data_inputs(spark, data_dir)))
     return table.read(version)
 
 
@@ -120,14 +122,14 @@ def campaign_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_campaign_days_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 15 summary rows by revenue, saved as a CSV report."""
-    top = economics.top_campaign_days(_mart(_inputs(spark, data_dir)), config.MART_REPORT_ROWS)
+    top = economics.top_campaign_days(summary_of(data_inputs(spark, data_dir)), config.MART_REPORT_ROWS)
     return _saved_report(spark, data_dir, "aggregate_last_paid_click", top)
 
 
 def export_campaign_mart_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the whole summary as CSV and return the rows read back from the files."""
     path = dataset_folder(spark, data_dir, "reports", "campaign_mart_csv", new_run_id())
-    write_csv_report(_mart(_inputs(spark, data_dir)), path)
+    write_csv_report(summary_of(data_inputs(spark, data_dir)), path)
     return read_csv_report(spark, path, schemas.CAMPAIGN_MART)
 
 
@@ -176,68 +178,68 @@ def leads_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funnel_paid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitors, leads, sales and conversion rates of last paid clicks."""
-    inputs = _inputs(spark, data_dir)
+    inputs = data_inputs(spark, data_dir)
     return funnels.funnel_paid(inputs.sessions, inputs.leads)
 
 
 def funnel_organic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitors, leads, sales and conversion rates of last organic visits."""
-    inputs = _inputs(spark, data_dir)
+    inputs = data_inputs(spark, data_dir)
     return funnels.funnel_organic(inputs.sessions, inputs.leads)
 
 
 def funnel_paid_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid funnel counts per day of the last paid click."""
-    inputs = _inputs(spark, data_dir)
+    inputs = data_inputs(spark, data_dir)
     return funnels.funnel_paid_daily(inputs.sessions, inputs.leads)
 
 
 def funnel_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid funnel counts and rates per lower-cased source."""
-    inputs = _inputs(spark, data_dir)
+    inputs = data_inputs(spark, data_dir)
     return funnels.funnel_by_source(inputs.sessions, inputs.leads)
 
 
 def organic_source_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitors and lead amounts per raw organic source, largest first."""
-    inputs = _inputs(spark, data_dir)
+    inputs = data_inputs(spark, data_dir)
     return funnels.organic_source_revenue(inputs.sessions, inputs.leads)
 
 
 def channel_spend_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attributed cost and revenue per day for each ad platform."""
-    return economics.channel_spend_daily(_mart(_inputs(spark, data_dir)))
+    return economics.channel_spend_daily(summary_of(data_inputs(spark, data_dir)))
 
 
 def channel_payback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attributed visitors, cost and revenue per ad platform."""
-    return economics.channel_payback(_mart(_inputs(spark, data_dir)))
+    return economics.channel_payback(summary_of(data_inputs(spark, data_dir)))
 
 
 def unit_economics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost per user, lead and paying user, and ROI, over the whole summary."""
-    return economics.unit_economics(_mart(_inputs(spark, data_dir)))
+    return economics.unit_economics(summary_of(data_inputs(spark, data_dir)))
 
 
 def channel_unit_economics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost per visitor, lead and paying user, and ROI, per source."""
-    return economics.channel_unit_economics(_mart(_inputs(spark, data_dir)))
+    return economics.channel_unit_economics(summary_of(data_inputs(spark, data_dir)))
 
 
 def campaign_roi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attributed cost, revenue and ROI per UTM key."""
-    return economics.campaign_roi(_mart(_inputs(spark, data_dir)))
+    return economics.campaign_roi(summary_of(data_inputs(spark, data_dir)))
 
 
 def ad_spend_by_source_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full paid spend per day and source, attributed or not."""
-    return economics.ad_spend_by_source_daily(_inputs(spark, data_dir).ad_feeds)
+    return economics.ad_spend_by_source_daily(data_inputs(spark, data_dir).ad_feeds)
 
 
 def unattributed_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid spend keys that no campaign-summary row matches."""
-    inputs = _inputs(spark, data_dir)
-    return economics.unattributed_spend(_mart(inputs), inputs.ad_feeds)
+    inputs = data_inputs(spark, data_dir)
+    return economics.unattributed_spend(summary_of(inputs), inputs.ad_feeds)
 
 
 DASHBOARD_REPORTS = (
@@ -265,9 +267,9 @@ def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     far fewer than visits; and the organic attribution detail for the two
     organic reports. Returns one row per report: name, stored version, rows.
     """
-    inputs = _inputs(spark, data_dir)
+    inputs = data_inputs(spark, data_dir)
     mart_table = stored_table(spark, data_dir, "campaign_mart")
-    mart = mart_table.read(mart_table.write(_mart(inputs)))
+    mart = mart_table.read(mart_table.write(summary_of(inputs)))
     s, leads = inputs.sessions, inputs.leads
     visitor_days = cut_lineage(
         s.select("visitor_id", "source", F.to_date("visit_date").alias("visit_date")).distinct()
@@ -334,25 +336,25 @@ def suspicious_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-visit cohorts and their 7- and 30-day lead conversion."""
-    inputs = _inputs(spark, data_dir)
+    inputs = data_inputs(spark, data_dir)
     return traffic.cohort_conversion(inputs.sessions, inputs.leads)
 
 
 def lead_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and 90th percentile hours from last paid click to lead, per source."""
-    inputs = _inputs(spark, data_dir)
+    inputs = data_inputs(spark, data_dir)
     return funnels.lead_delay_quantiles(inputs.sessions, inputs.leads)
 
 
 def first_paid_click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leads and revenue credited to the first paid click, per UTM key."""
-    inputs = _inputs(spark, data_dir)
+    inputs = data_inputs(spark, data_dir)
     return touch_models.first_paid_click_attribution(inputs.sessions, inputs.leads)
 
 
 def linear_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leads and revenue split equally over earlier paid visits, per UTM key."""
-    inputs = _inputs(spark, data_dir)
+    inputs = data_inputs(spark, data_dir)
     return touch_models.linear_touch_attribution(inputs.sessions, inputs.leads)
 
 
@@ -360,7 +362,7 @@ def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversions credited by Markov-chain removal effect, per channel."""
     from touchline.plans import path_models
 
-    inputs = _inputs(spark, data_dir)
+    inputs = data_inputs(spark, data_dir)
     return path_models.markov_channel_attribution(inputs.sessions, inputs.leads)
 
 
@@ -368,7 +370,7 @@ def shapley_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame
     """Conversions credited by Shapley value, per channel."""
     from touchline.plans import path_models
 
-    inputs = _inputs(spark, data_dir)
+    inputs = data_inputs(spark, data_dir)
     return path_models.shapley_channel_attribution(inputs.sessions, inputs.leads)
 
 
@@ -376,15 +378,15 @@ def spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next week's daily spend and attributed revenue per ad platform."""
     from touchline.plans import forecasting
 
-    inputs = _inputs(spark, data_dir)
-    return forecasting.spend_forecast(_mart(inputs), inputs.ad_feeds)
+    inputs = data_inputs(spark, data_dir)
+    return forecasting.spend_forecast(summary_of(inputs), inputs.ad_feeds)
 
 
 def lead_sale_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Won-sale probability of every open lead."""
     from touchline.plans import propensity
 
-    inputs = _inputs(spark, data_dir)
+    inputs = data_inputs(spark, data_dir)
     return propensity.lead_sale_propensity(inputs.sessions, inputs.leads)
 
 
@@ -400,7 +402,7 @@ def lead_status_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leads_without_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leads whose visitor has no recorded visit."""
-    inputs = _inputs(spark, data_dir)
+    inputs = data_inputs(spark, data_dir)
     return quality.leads_without_visits(inputs.sessions, inputs.leads)
 
 

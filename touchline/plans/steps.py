@@ -17,7 +17,7 @@ from touchline.operators import mart as M
 from touchline.operators import spend as S
 from touchline.operators import touch as T
 from touchline.plans import economics
-from touchline.plans.jobs import _inputs, _mart, dataset_folder
+from touchline.plans.jobs import data_inputs, dataset_folder, summary_of
 from touchline.sources import schemas
 from touchline.sources.reports import read_csv_report, write_csv_report
 from touchline.sources.storage import new_run_id
@@ -49,7 +49,7 @@ def scan_ya_ads(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the top campaign days as CSV and read the files back."""
     path = dataset_folder(spark, data_dir, "reports", "top_campaign_days_csv", new_run_id())
-    write_csv_report(economics.top_campaign_days(_mart(_inputs(spark, data_dir))), path, single_file=True)
+    write_csv_report(economics.top_campaign_days(summary_of(data_inputs(spark, data_dir))), path, single_file=True)
     return read_csv_report(spark, path, schemas.CAMPAIGN_MART)
 
 
@@ -86,7 +86,7 @@ def filter_equals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last paid visits with the leads created at or after them (inclusive, to the microsecond)."""
-    i = _inputs(spark, data_dir)
+    i = data_inputs(spark, data_dir)
     touch = T.last_touch(i.sessions)
     return touch.join(i.leads.select("visitor_id", *T.LEAD_COLUMNS), "visitor_id", "inner").where(
         F.col("visit_date") <= F.col("created_at")
@@ -103,13 +103,13 @@ def literal_coercion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_left_equi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last paid visits left-joined to all leads of the same visitor."""
-    i = _inputs(spark, data_dir)
+    i = data_inputs(spark, data_dir)
     return T.last_touch(i.sessions).join(i.leads.select("visitor_id", *T.LEAD_COLUMNS), "visitor_id", "left")
 
 
 def join_left_temporal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last paid visits left-joined to leads of the visitor created at or after them."""
-    i = _inputs(spark, data_dir)
+    i = data_inputs(spark, data_dir)
     touch = T.last_touch(i.sessions)
     leads = i.leads.select(F.col("visitor_id").alias("lead_visitor_id"), *T.LEAD_COLUMNS)
     cond = (touch["visitor_id"] == leads["lead_visitor_id"]) & (touch["visit_date"] <= leads["created_at"])
@@ -121,13 +121,13 @@ def join_left_temporal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agg_multi_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct visitors and distinct leads of the paid attribution detail in one aggregate."""
-    i = _inputs(spark, data_dir)
+    i = data_inputs(spark, data_dir)
     detail = T.attribute_leads(i.sessions, i.leads)
     return detail.agg(F.count_distinct("visitor_id").alias("visitors"), F.count_distinct("lead_id").alias("leads"))
 
 
 def _attributed(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = _inputs(spark, data_dir)
+    i = data_inputs(spark, data_dir)
     return T.attribute_visitors(i.sessions, i.leads)
 
 
@@ -149,14 +149,14 @@ def agg_sum_conditional(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agg_sum_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Funnel sales: sum of a won-reason flag over the paid detail (NULL on no rows)."""
-    i = _inputs(spark, data_dir)
+    i = data_inputs(spark, data_dir)
     detail = T.attribute_leads(i.sessions, i.leads)
     return detail.agg(F.sum(F.when(X.is_won_reason(), F.lit(1)).otherwise(F.lit(0))).alias("successful_sales_count"))
 
 
 def agg_grand_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The campaign summary's cost, revenue and purchases summed into one row."""
-    return _mart(_inputs(spark, data_dir)).agg(
+    return summary_of(data_inputs(spark, data_dir)).agg(
         F.sum("total_cost").alias("total_cost"),
         F.sum("revenue").alias("total_revenue"),
         F.sum("purchases_count").alias("total_purchases"),
@@ -176,24 +176,24 @@ def window_row_number(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole paid attribution detail in report order."""
-    i = _inputs(spark, data_dir)
+    i = data_inputs(spark, data_dir)
     return T.attribute_leads(i.sessions, i.leads).orderBy(*X.detail_order())
 
 
 def sort_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole campaign summary in report order."""
-    return _mart(_inputs(spark, data_dir)).orderBy(*X.mart_order())
+    return summary_of(data_inputs(spark, data_dir)).orderBy(*X.mart_order())
 
 
 def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest attributed leads, without saving a report."""
-    i = _inputs(spark, data_dir)
+    i = data_inputs(spark, data_dir)
     return T.attribute_leads(i.sessions, i.leads).orderBy(*X.detail_order()).limit(config.DETAIL_REPORT_ROWS)
 
 
 def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid rows of both spend feeds stacked, duplicates kept."""
-    i = _inputs(spark, data_dir)
+    i = data_inputs(spark, data_dir)
     return S.stack([S.paid_spend(i.vk_ads), S.paid_spend(i.ya_ads)])
 
 
@@ -221,7 +221,7 @@ def fn_case_when(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fn_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Click-to-lead percentage per day of the last paid click, as an exact decimal."""
-    i = _inputs(spark, data_dir)
+    i = data_inputs(spark, data_dir)
     detail = T.attribute_leads(i.sessions, i.leads)
     counts = detail.groupBy(X.day_text("visit_date").alias("v_date")).agg(
         F.count_distinct("visitor_id").alias("click_count"), F.count_distinct("lead_id").alias("lead_count")
@@ -231,7 +231,7 @@ def fn_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fn_relative_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return on cost of every campaign-summary row with spend, in percent (may be negative)."""
-    mart = _mart(_inputs(spark, data_dir))
+    mart = summary_of(data_inputs(spark, data_dir))
     return mart.select(
         *M.MART_KEY,
         "total_cost",
