@@ -60,6 +60,7 @@ class StreamingCampaignMart:
         self.compact_every = compact_every
         self._lock = threading.Lock()
         self._writes = 0
+        self.queries: list = []
 
     @property
     def _attribution_schema(self):
@@ -124,7 +125,8 @@ class StreamingCampaignMart:
 
         With ``available_now`` the streams process what has arrived, one after
         another, and stop; otherwise they run concurrently on a timer, their
-        batches applied one at a time.
+        batches applied one at a time, and stay in ``self.queries`` for the
+        caller to await or stop.
         """
         plans = [
             (leads.writeStream.foreachBatch(self._on_leads), "leads"),
@@ -143,6 +145,7 @@ class StreamingCampaignMart:
             writer = writer.option("checkpointLocation", f"{self.root}/_checkpoints/{name}")
             writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
             query = writer.start()
+            self.queries.append(query)
             if available_now:
                 query.awaitTermination()
                 if query.exception() is not None:
