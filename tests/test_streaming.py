@@ -161,3 +161,22 @@ def test_registered_stream_jobs_resume_without_double_counting(spark, odd_dir):
         again = sorted(map(tuple, job(spark, odd_dir).collect()), key=str)
         assert first == again
     assert stream_jobs.sessions_append(spark, odd_dir).count() == spark.read.parquet(f"{odd_dir}/sessions.parquet").count()
+
+
+def test_streaming_summary_with_concurrent_timed_streams(spark, parts, odd_dir):
+    from touchline.streaming.mart import StreamingCampaignMart
+
+    root = state_dir(spark)
+    folder = landing(spark, parts, 6)
+    feeds = {name: read_stream(spark, odd_dir, schemas.AD_SPEND, f"{name}.parquet") for name in ("vk_ads", "ya_ads")}
+    mart = StreamingCampaignMart(spark, f"{root}/state")
+    mart.run(read_stream(spark, folder, schemas.SESSIONS), read_stream(spark, odd_dir, schemas.LEADS, "leads.parquet"),
+             feeds, available_now=False, processing_time="1 second")
+    try:
+        for query in mart.queries:
+            query.processAllAvailable()
+    finally:
+        for query in mart.queries:
+            query.stop()
+    mart.publish()
+    assert_same(mart.summary.read(), duck(odd_dir), reference_sql("campaign_mart"))
