@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit --py-files touchline.zip -m touchline campaign_mart s3://bucket/attribution
+    spark-submit --py-files touchline.zip touchline/__main__.py campaign_mart s3://bucket/attribution
     python -m touchline visitors_daily /data/attribution --show 20
     python -m touchline funnel_paid /data/attribution --output s3://bucket/reports/funnel_paid
 
