@@ -11,15 +11,14 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions import expressions as X
+from touchline.operators.joins import first_per_group
+from touchline.operators.timelines import previous_values
 from touchline.sources.storage import cut_lineage
 
 START, CONVERSION, NULL = "(start)", "(conversion)", "(null)"
-# Width in seconds of the time chunks that split one visitor's journey across tasks.
-CHUNK_SECONDS = 60
 
 
 def journeys(sessions: DataFrame, leads: DataFrame) -> DataFrame:
@@ -49,57 +48,42 @@ def journeys(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     )
 
 
-def _visit_order():
-    return [F.col(c).asc_nulls_last() for c in ("t", "source", "medium", "campaign", "channel")]
+def _visit_order(descending: bool = False):
+    """Journey order: time, then source, medium and campaign, NULLs last (or its exact reverse)."""
+    cols = ("t", "source", "medium", "campaign", "channel")
+    return [F.col(c).desc_nulls_first() if descending else F.col(c).asc_nulls_last() for c in cols]
 
 
 def transition_counts(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     """Counts of (from_state, to_state) steps over all journeys.
 
-    One window pass per (visitor, minute) chunk gives each visit its
-    predecessor inside the chunk and marks the chunk's first and last visits;
-    that pass is stored once in the shared checkpoint folder. Steps across
-    chunks join each chunk's last visit to the next chunk's first, found per
-    visitor over the chunk summaries. No window holds a whole journey,
-    however long one visitor's history is.
+    Identical steps at one instant are first collapsed with their count (a
+    run of n gives n - 1 self-steps), so an instant holds at most one row per
+    distinct UTM key. Each remaining row's predecessor comes from
+    :func:`touchline.operators.timelines.previous_values`, and each journey's
+    last row from a partial top-1, so no window holds a whole journey.
     """
-    steps = journeys(sessions, leads).withColumn("chunk", F.floor(X.epoch_seconds("t") / F.lit(CHUNK_SECONDS)))
-    inner = Window.partitionBy("visitor_id", "chunk").orderBy(*_visit_order())
-    whole_chunk = Window.partitionBy("visitor_id", "chunk")
-    marked = cut_lineage(
-        steps.select(
-            "visitor_id",
-            "chunk",
-            "channel",
-            "converted",
-            F.lag("channel").over(inner).alias("prev"),
-            F.row_number().over(inner).alias("position"),
-            F.count(F.lit(1)).over(whole_chunk).alias("size"),
-        )
+    steps = cut_lineage(
+        journeys(sessions, leads)
+        .groupBy("visitor_id", "t", "source", "medium", "campaign", "channel")
+        .agg(F.count(F.lit(1)).alias("n"), F.max("converted").alias("converted"))
     )
-    within = (
-        marked.where(F.col("prev").isNotNull())
-        .groupBy(F.col("prev").alias("from_state"), F.col("channel").alias("to_state"))
-        .agg(F.count(F.lit(1)).alias("n"))
+    with_prev = previous_values(steps, ["visitor_id"], "t", _visit_order(), "channel")
+    repeats = steps.where(F.col("n") > 1).select(
+        F.col("channel").alias("from_state"), F.col("channel").alias("to_state"), (F.col("n") - 1).alias("n")
     )
-    chunks = marked.where((F.col("position") == 1) | (F.col("position") == F.col("size"))).groupBy("visitor_id", "chunk").agg(
-        F.max(F.when(F.col("position") == 1, F.col("channel"))).alias("first_channel"),
-        F.max(F.when(F.col("position") == F.col("size"), F.col("channel"))).alias("last_channel"),
-        F.max("converted").alias("converted"),
+    entering = with_prev.select(
+        F.coalesce(F.col("prev_channel"), F.lit(START)).alias("from_state"),
+        F.col("channel").alias("to_state"),
+        F.lit(1).cast("bigint").alias("n"),
     )
-    by_visitor = Window.partitionBy("visitor_id").orderBy("chunk")
-    chunks = chunks.withColumn("prev_last", F.lag("last_channel").over(by_visitor)).withColumn(
-        "next_first", F.lead("first_channel").over(by_visitor)
-    )
-    entering = chunks.select(
-        F.coalesce(F.col("prev_last"), F.lit(START)).alias("from_state"), F.col("first_channel").alias("to_state")
-    )
-    leaving = chunks.where(F.col("next_first").isNull()).select(
-        F.col("last_channel").alias("from_state"),
+    last = first_per_group(steps, ["visitor_id"], _visit_order(descending=True))
+    leaving = last.select(
+        F.col("channel").alias("from_state"),
         F.when(F.col("converted"), F.lit(CONVERSION)).otherwise(F.lit(NULL)).alias("to_state"),
+        F.lit(1).cast("bigint").alias("n"),
     )
-    across = entering.unionByName(leaving).groupBy("from_state", "to_state").agg(F.count(F.lit(1)).alias("n"))
-    return within.unionByName(across).groupBy("from_state", "to_state").agg(F.sum("n").alias("n"))
+    return repeats.unionByName(entering).unionByName(leaving).groupBy("from_state", "to_state").agg(F.sum("n").alias("n"))
 
 
 def removal_effects(counts: pd.DataFrame) -> pd.DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline import config
 from touchline.functions import expressions as X
+from touchline.operators.timelines import running_sums
 from touchline.operators.touch import first_touch
 from touchline.sources.storage import cut_lineage
 
@@ -42,20 +43,6 @@ def first_paid_click_attribution(
     )
 
 
-# Width in seconds of the time chunks that split one visitor's timeline across tasks.
-CHUNK_SECONDS = 60
-
-
-def _running(df: DataFrame, value: str, keys: list[str], order: str, descending: bool, name: str,
-             include_current: bool = True) -> DataFrame:
-    from pyspark.sql import Window
-
-    ordered = F.col(order).desc() if descending else F.col(order).asc()
-    frame = (Window.unboundedPreceding, Window.currentRow if include_current else -1)
-    window = Window.partitionBy(*keys).orderBy(ordered).rowsBetween(*frame)
-    return df.withColumn(name, F.coalesce(F.sum(value).over(window), F.lit(0)))
-
-
 def linear_touch_attribution(
     sessions: DataFrame, leads: DataFrame, mediums: Iterable[str] = config.PAID_MEDIUMS
 ) -> DataFrame:
@@ -68,10 +55,12 @@ def linear_touch_attribution(
 
     No visit-by-lead pairs are formed. Visits and leads are first collapsed to
     counts per visitor and instant. k at each lead instant is a running count
-    of visits, and a visit's credit is a running sum, from the end, of 1/k over
-    later lead instants. Both running sums are computed per (visitor, minute)
-    chunk and offset by per-visitor totals of the earlier (or later) chunks, so
-    no window ever holds one visitor's whole history.
+    of visits, and a visit's credit is a running sum, from the end of the
+    time line, of 1/k over lead instants at or after it. Both running sums use
+    :mod:`touchline.operators.timelines`, so no window holds a whole history.
+    Each running sum reads its input twice (in-second sums and per-second
+    totals), so the inputs are stored once in the shared checkpoint folder
+    and the visits are scanned once.
     """
     paid = (
         sessions.where(X.in_set("medium", mediums) & F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
@@ -97,48 +86,29 @@ def linear_touch_attribution(
     visit_points = per_key_visits.groupBy("visitor_id", "t").agg(F.sum("visits").alias("nv")).select(
         "visitor_id", "t", "nv", F.lit(0).cast("bigint").alias("nl"), F.lit(0).cast("bigint").alias("wa")
     )
-    points = (
+    points = cut_lineage(
         visit_points.unionByName(lead_points)
         .groupBy("visitor_id", "t")
         .agg(F.sum("nv").alias("nv"), F.sum("nl").alias("nl"), F.sum("wa").alias("wa"))
-        .withColumn("chunk", F.floor(X.epoch_seconds("t") / F.lit(CHUNK_SECONDS)))
     )
 
-    # k: visits at or before each instant = visits of earlier chunks + running count in the chunk.
-    chunk_visits = points.groupBy("visitor_id", "chunk").agg(F.sum("nv").alias("chunk_nv"))
-    chunk_visits = _running(chunk_visits, "chunk_nv", ["visitor_id"], "chunk", False, "nv_before", include_current=False)
-    counted = _running(points, "nv", ["visitor_id", "chunk"], "t", False, "nv_in_chunk").join(
-        chunk_visits.select("visitor_id", "chunk", "nv_before"), ["visitor_id", "chunk"]
-    )
-    k = F.col("nv_before") + F.col("nv_in_chunk")
-    # Stored once: the chunk totals and the in-chunk running sums both read it.
-    weighted = counted.select(
-        "visitor_id",
-        "t",
-        "chunk",
-        "nv",
-        F.when((F.col("nl") > 0) & (k > 0), F.col("nl") / k).otherwise(F.lit(0.0)).alias("w_leads"),
-        F.when((F.col("nl") > 0) & (k > 0), F.col("wa") / k).otherwise(F.lit(0.0)).alias("w_revenue"),
-    )
-    weighted = cut_lineage(weighted)
-
-    # A visit's credit: weights of lead instants at or after it, within and after its chunk.
-    chunk_weights = weighted.groupBy("visitor_id", "chunk").agg(
-        F.sum("w_leads").alias("chunk_wl"), F.sum("w_revenue").alias("chunk_wr")
+    # k: visits at or before each instant.
+    counted = running_sums(points, ["visitor_id"], "t", [F.col("t").asc()], ["nv"])
+    k = F.col("cum_nv")
+    weighted = cut_lineage(
+        counted.select(
+            "visitor_id",
+            "t",
+            "nv",
+            F.when((F.col("nl") > 0) & (k > 0), F.col("nl") / k).otherwise(F.lit(0.0)).alias("w_leads"),
+            F.when((F.col("nl") > 0) & (k > 0), F.col("wa") / k).otherwise(F.lit(0.0)).alias("w_revenue"),
+        )
     )
-    chunk_weights = _running(chunk_weights, "chunk_wl", ["visitor_id"], "chunk", True, "wl_after", include_current=False)
-    chunk_weights = _running(chunk_weights, "chunk_wr", ["visitor_id"], "chunk", True, "wr_after", include_current=False)
-    credited = _running(weighted, "w_leads", ["visitor_id", "chunk"], "t", True, "wl_in_chunk")
-    credited = _running(credited, "w_revenue", ["visitor_id", "chunk"], "t", True, "wr_in_chunk")
-    credited = credited.where(F.col("nv") > 0).join(
-        chunk_weights.select("visitor_id", "chunk", "wl_after", "wr_after"), ["visitor_id", "chunk"]
-    ).select(
-        "visitor_id",
-        "t",
-        (F.col("wl_after") + F.col("wl_in_chunk")).alias("share_leads"),
-        (F.col("wr_after") + F.col("wr_in_chunk")).alias("share_revenue"),
+    # A visit's credit: weights of lead instants at or after it.
+    credited = running_sums(weighted, ["visitor_id"], "t", [F.col("t").desc()], ["w_leads", "w_revenue"], backwards=True)
+    credited = credited.where(F.col("nv") > 0).select(
+        "visitor_id", "t", F.col("cum_w_leads").alias("share_leads"), F.col("cum_w_revenue").alias("share_revenue")
     )
-
     return (
         per_key_visits.join(credited, ["visitor_id", "t"])
         .groupBy("utm_source", "utm_medium", "utm_campaign")
