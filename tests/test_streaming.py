@@ -57,8 +57,8 @@ def test_running_distinct_visitors_survive_restart(spark, parts, odd_dir):
     table = ChangelogTable(spark, f"{root}/t")
 
     def run():
-        changes = Q.distinct_per_day(read_stream(spark, folder, schemas.SESSIONS), "visit_date", "visitor_id", "visitors_count", "v_date")
-        return Q.upsert_changes(changes, table, ["v_date"], f"{root}/c")
+        stream = read_stream(spark, folder, schemas.SESSIONS)
+        return Q.run_distinct_per_day(stream, "visit_date", "visitor_id", "visitors_count", "v_date", table, f"{root}/c")
 
     run()
     landing(spark, parts, 6, folder)
@@ -127,10 +127,8 @@ def test_compaction_keeps_the_current_table(spark, parts, odd_dir):
     root = state_dir(spark)
     folder = landing(spark, parts, 6)
     table = ChangelogTable(spark, f"{root}/t")
-    changes = Q.distinct_per_day(
-        read_stream(spark, folder, schemas.SESSIONS, max_files_per_trigger=1), "visit_date", "visitor_id", "visitors_count", "v_date"
-    )
-    final = Q.upsert_changes(changes, table, ["v_date"], f"{root}/c", compact_every=2)
+    stream = read_stream(spark, folder, schemas.SESSIONS, max_files_per_trigger=1)
+    final = Q.run_distinct_per_day(stream, "visit_date", "visitor_id", "visitors_count", "v_date", table, f"{root}/c", compact_every=2)
     assert any("-snapshot-" in v for v in table._live_versions())
     expected = traffic.visitors_daily(spark.read.parquet(f"{odd_dir}/sessions.parquet"))
     assert sorted(map(tuple, final.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
@@ -145,8 +143,8 @@ def test_exact_counts_on_the_rocksdb_state_store(spark, parts, odd_dir):
     try:
         root = state_dir(spark)
         folder = landing(spark, parts, 6)
-        changes = Q.distinct_per_day(read_stream(spark, folder, schemas.SESSIONS), "visit_date", "visitor_id", "visitors_count", "v_date")
-        final = Q.upsert_changes(changes, ChangelogTable(spark, f"{root}/t"), ["v_date"], f"{root}/c")
+        stream = read_stream(spark, folder, schemas.SESSIONS)
+        final = Q.run_distinct_per_day(stream, "visit_date", "visitor_id", "visitors_count", "v_date", ChangelogTable(spark, f"{root}/t"), f"{root}/c")
     finally:
         spark.conf.set(key, before)
     expected = traffic.visitors_daily(spark.read.parquet(f"{odd_dir}/sessions.parquet"))

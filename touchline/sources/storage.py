@@ -115,10 +115,13 @@ class BatchTable(CommittedTable):
     def append_batch(self, df: DataFrame, batch_id: int) -> str:
         return self.write(df, f"{batch_id:020d}-{uuid.uuid4().hex[:8]}")
 
-    def _live_versions(self) -> list[str]:
+    def _live_versions(self, before: str | None = None) -> list[str]:
+        """Versions to read: from the newest snapshot on, all sorting before ``before`` if given."""
         if self.latest_version() is None:
             return []
         versions = [r.version for r in self.committed_versions().collect()]
+        if before is not None:
+            versions = [v for v in versions if v < before]
         snapshots = [v for v in versions if "-snapshot-" in v]
         if snapshots:
             newest = max(snapshots)
@@ -160,11 +163,15 @@ class ChangelogTable(BatchTable):
         """Publish changed rows under a sortable ``order`` key (a batch id or run id)."""
         return self.write(df, f"{order}-{uuid.uuid4().hex[:8]}")
 
-    def current(self, keys: list[str], schema: T.StructType) -> DataFrame:
-        """Newest row per key from the newest snapshot onwards (empty before any write)."""
+    def current(self, keys: list[str], schema: T.StructType, before: str | None = None) -> DataFrame:
+        """Newest row per key from the newest snapshot onwards (empty before any write).
+
+        With ``before``, only versions sorting before it count: the table as it
+        stood before that batch, which a replayed batch needs to redo its work.
+        """
         from touchline.operators.joins import first_per_group
 
-        live = self._live_versions()
+        live = self._live_versions(before)
         if not live:
             return self.spark.createDataFrame([], schema)
         newest = first_per_group(self._read_versions(live, schema), keys, [F.col("version").desc()])

@@ -58,8 +58,10 @@ def sessions_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def visitors_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running exact distinct visitors per visit day."""
     root = _folder(spark, data_dir, "visitors_daily")
-    changes = Q.distinct_per_day(_sessions(spark, data_dir), "visit_date", "visitor_id", "visitors_count", "v_date")
-    return Q.upsert_changes(changes, ChangelogTable(spark, f"{root}/table"), ["v_date"], f"{root}/checkpoint")
+    return Q.run_distinct_per_day(
+        _sessions(spark, data_dir), "visit_date", "visitor_id", "visitors_count", "v_date",
+        ChangelogTable(spark, f"{root}/table"), f"{root}/checkpoint",
+    )
 
 
 def approx_visitors_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +74,10 @@ def approx_visitors_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def leads_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running exact distinct leads per creation day."""
     root = _folder(spark, data_dir, "leads_daily")
-    changes = Q.distinct_per_day(_leads(spark, data_dir), "created_at", "lead_id", "lead_count", "created_date")
-    return Q.upsert_changes(changes, ChangelogTable(spark, f"{root}/table"), ["created_date"], f"{root}/checkpoint")
+    return Q.run_distinct_per_day(
+        _leads(spark, data_dir), "created_at", "lead_id", "lead_count", "created_date",
+        ChangelogTable(spark, f"{root}/table"), f"{root}/checkpoint",
+    )
 
 
 def last_paid_touch(spark: SparkSession, data_dir: str) -> DataFrame:

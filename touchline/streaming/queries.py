@@ -7,7 +7,8 @@ rerunning with the same folder resumes where the last run stopped, and input
 taken before is never counted again.
 
 Exact distinct counts keep one state entry per (day, id) pair and never drop
-late rows; on large streams use the RocksDB state store
+late rows; the pairs are a streaming aggregation, combined map-side every
+batch. On large streams use the RocksDB state store
 (``spark.sql.streaming.stateStore.providerClass``).
 """
 
@@ -77,12 +78,59 @@ def upsert_changes(
     return table.current(keys, schema)
 
 
-def distinct_per_day(stream: DataFrame, day_column: str, id_column: str, count_name: str, day_name: str) -> DataFrame:
-    """Running exact count of distinct non-NULL ids per day text."""
-    pairs = stream.select(X.day_text(day_column).alias(day_name), F.col(id_column).alias("_id")).dropDuplicates(
-        [day_name, "_id"]
+def first_seen_pairs(stream: DataFrame, day_column: str, id_column: str, day_name: str) -> DataFrame:
+    """Streaming state of one row per (day, id), with the batch time it was first seen.
+
+    A streaming aggregation combines each batch map-side before its shuffle,
+    so an id holding a large share of a batch sends one row per task. (A
+    streaming ``dropDuplicates`` has no such partial step.) ``batch_time`` is
+    the time of the batch that last touched the pair, so a pair is new in a
+    batch exactly when its first-seen time equals it.
+    """
+    stamped = stream.select(
+        X.day_text(day_column).alias(day_name), F.col(id_column).alias("_id"), F.current_timestamp().alias("_seen")
     )
-    return pairs.groupBy(day_name).agg(F.count("_id").alias(count_name))
+    return stamped.groupBy(day_name, "_id").agg(F.min("_seen").alias("first_seen"), F.max("_seen").alias("batch_time"))
+
+
+def run_distinct_per_day(
+    stream: DataFrame,
+    day_column: str,
+    id_column: str,
+    count_name: str,
+    day_name: str,
+    table: ChangelogTable,
+    checkpoint: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+    compact_every: int = COMPACT_EVERY,
+) -> DataFrame:
+    """Keep exact counts of distinct non-NULL ids per day, as ``(day_name, count_name)`` rows.
+
+    Each micro-batch adds its newly seen (day, id) pairs to the counts the
+    table held before that batch, so replaying a batch writes the same counts
+    again instead of adding twice. A day seen only with NULL ids counts 0.
+    """
+    schema = T.StructType([T.StructField(day_name, T.StringType()), T.StructField(count_name, T.LongType())])
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        added = (
+            batch.where(F.col("first_seen") == F.col("batch_time"))
+            .groupBy(day_name)
+            .agg(F.count("_id").alias("_added"))
+        )
+        before = table.current([day_name], schema, before=f"{batch_id:020d}").withColumnRenamed(day_name, "_day")
+        counts = added.join(before, F.col(day_name).eqNullSafe(F.col("_day")), "left").select(
+            day_name, (F.coalesce(F.col(count_name), F.lit(0)) + F.col("_added")).cast("bigint").alias(count_name)
+        )
+        table.append_batch(counts, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            table.compact([day_name], schema, f"{batch_id:020d}")
+
+    pairs = first_seen_pairs(stream, day_column, id_column, day_name)
+    writer = pairs.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    _run(writer, available_now, processing_time)
+    return table.current([day_name], schema)
 
 
 def approx_distinct_per_day(
