@@ -78,3 +78,20 @@ def test_batch_table_replays_and_snapshots(spark):
     table.append_batch(spark.range(5, 6), 2)
     assert len(table._live_versions()) == 2
     assert sorted(r.id for r in table.read_all(schema).collect()) == [0, 1, 2, 3, 4, 5]
+
+
+def test_changelog_current_for_some_keys(spark):
+    from touchline.sources.storage import ChangelogTable
+
+    table = ChangelogTable(spark, scratch(spark, "changelog"))
+    schema = spark.createDataFrame([], "k string, v bigint").schema
+    table.append_change(spark.createDataFrame([("a", 1), ("b", 1), (None, 1), ("c", 1)], schema), "0001")
+    table.append_change(spark.createDataFrame([("a", 2), (None, 2), ("c", 2)], schema), "0002")
+    wanted = spark.createDataFrame([("a",), (None,), ("b",), ("b",), ("z",)], "k string")
+    some = table.current(["k"], schema, only=wanted)
+    assert sorted(map(tuple, some.collect()), key=str) == [("a", 2), ("b", 1), (None, 2)]
+    full = {r.k: r.v for r in table.current(["k"], schema).collect()}
+    assert {r.k: r.v for r in some.collect()} == {k: full[k] for k in ("a", "b", None)}
+    # The keys are picked out before the newest-row ranking, not after it.
+    plan = some._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Window") < plan.index("LeftSemi")

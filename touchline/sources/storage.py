@@ -15,7 +15,9 @@ one complete write: never partial, never doubled.
 from __future__ import annotations
 
 import datetime as _dt
+import operator
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -163,18 +165,34 @@ class ChangelogTable(BatchTable):
         """Publish changed rows under a sortable ``order`` key (a batch id or run id)."""
         return self.write(df, f"{order}-{uuid.uuid4().hex[:8]}")
 
-    def current(self, keys: list[str], schema: T.StructType, before: str | None = None) -> DataFrame:
+    def current(
+        self,
+        keys: list[str],
+        schema: T.StructType,
+        before: str | None = None,
+        only: DataFrame | None = None,
+    ) -> DataFrame:
         """Newest row per key from the newest snapshot onwards (empty before any write).
 
         With ``before``, only versions sorting before it count: the table as it
         stood before that batch, which a replayed batch needs to redo its work.
+        With ``only`` (a frame holding the key columns), just those keys are
+        returned, NULL matching NULL. Their rows are picked out before the
+        newest-row ranking, so a micro-batch that touches a few keys shuffles
+        and ranks only their rows, not the whole table; Spark does not move
+        such a filter below the ranking on its own.
         """
         from touchline.operators.joins import first_per_group
 
         live = self._live_versions(before)
         if not live:
             return self.spark.createDataFrame([], schema)
-        newest = first_per_group(self._read_versions(live, schema), keys, [F.col("version").desc()])
+        rows = self._read_versions(live, schema)
+        if only is not None:
+            wanted = only.select(*[F.col(k).alias(f"_only_{k}") for k in keys]).distinct()
+            match = [rows[k].eqNullSafe(wanted[f"_only_{k}"]) for k in keys]
+            rows = rows.join(wanted, reduce(operator.and_, match), "left_semi")
+        newest = first_per_group(rows, keys, [F.col("version").desc()])
         return newest.select(*schema.fieldNames())
 
     def compact(self, keys: list[str], schema: T.StructType, order: str) -> str:

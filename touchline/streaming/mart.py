@@ -23,7 +23,6 @@ import threading
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from touchline import config
 from touchline.operators.mart import campaign_mart_from
@@ -77,8 +76,7 @@ class StreamingCampaignMart:
     def reattribute(self, visitors: DataFrame) -> None:
         """Recompute the attribution of the given visitor ids (NULL included) and publish it."""
         ids = visitors.select("visitor_id").distinct()
-        touch = self.touches.current(["visitor_id"], TOUCH_SCHEMA).select(*SESSION_COLUMNS)
-        touch = touch.join(ids.withColumnRenamed("visitor_id", "_id"), F.col("visitor_id").eqNullSafe(F.col("_id")), "left_semi")
+        touch = self.touches.current(["visitor_id"], TOUCH_SCHEMA, only=ids).select(*SESSION_COLUMNS)
         leads = self.leads.read_all(schemas.LEADS).join(ids, "visitor_id", "left_semi")
         order = new_run_id()
         self.attribution.append_change(attribute_touches(touch, leads), order)
