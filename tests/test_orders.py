@@ -5,13 +5,13 @@ from touchline.plans import jobs, steps
 from touchline.plans.sql import reference_sql
 
 
-def test_top_reports_follow_reference_order(spark, odd_dir):
+def test_top_reports_follow_sql_order(spark, odd_dir):
     con = duck(odd_dir)
     for job, sql in [(jobs.last_paid_click_report, "top_paid_leads"), (jobs.top_campaign_days_report, "top_campaign_days")]:
         assert spark_rows(job(spark, odd_dir)) == sql_rows(con, reference_sql(sql))[1]
 
 
-def test_full_sorts_follow_reference_order(spark, odd_dir):
+def test_full_sorts_follow_sql_order(spark, odd_dir):
     con = duck(odd_dir)
     mart_sql = reference_sql("campaign_mart") + (
         " ORDER BY revenue DESC NULLS LAST, visit_date ASC NULLS LAST, visitors_count DESC NULLS LAST,"

@@ -52,7 +52,7 @@ spend_rows = st.lists(
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(sessions=session_rows, leads=lead_rows, vk=spend_rows, ya=spend_rows)
-def test_random_tables_match_reference(spark, sessions, leads, vk, ya):
+def test_random_tables_match_sql(spark, sessions, leads, vk, ya):
     # Made-up tables with heavy ties, NULL ids, NULL times and repeated keys.
     s = spark.createDataFrame(sessions, schemas.SESSIONS)
     le = spark.createDataFrame(leads, schemas.LEADS)

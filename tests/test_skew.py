@@ -16,14 +16,14 @@ def odd(spark, odd_dir):
 
 
 @pytest.mark.parametrize("threshold", [1, 2])
-def test_split_detail_join_matches_reference(odd, threshold):
+def test_split_detail_join_matches_sql(odd, threshold):
     inputs, con = odd
     detail = T.attribute_leads(inputs.sessions, inputs.leads, hot_key_rows=threshold)
     assert_same(detail, con, reference_sql("paid_attribution_detail"))
 
 
 @pytest.mark.parametrize("threshold", [1, 2])
-def test_split_visitor_join_matches_reference(odd, threshold):
+def test_split_visitor_join_matches_sql(odd, threshold):
     inputs, con = odd
     attributed = T.attribute_visitors(inputs.sessions, inputs.leads, hot_key_rows=threshold)
     assert_same(attributed, con, reference_sql("attributed_visitors"))
