@@ -31,6 +31,15 @@ def test_split_visitor_join_matches_sql(odd, threshold):
     assert_same(mart, con, reference_sql("campaign_mart"))
 
 
+@pytest.mark.parametrize("threshold", [1, 2])
+def test_split_cohort_join_matches_sql(odd, threshold):
+    from touchline.plans import traffic
+
+    inputs, con = odd
+    cohorts = traffic.cohort_conversion(inputs.sessions, inputs.leads, hot_key_rows=threshold)
+    assert_same(cohorts, con, reference_sql("cohort_conversion"))
+
+
 def test_results_do_not_depend_on_partitioning(odd):
     inputs, _ = odd
     base = M.campaign_mart(inputs.sessions, inputs.leads, inputs.ad_feeds)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from touchline import config
 from touchline.functions import expressions as X
+from touchline.operators.joins import HOT_KEY_ROWS, hot_keys, split_left_join
 
 # Relative standard deviation of the approximate distinct counts. At 1% the
 # error stays under 5% of the exact count with better than 99% confidence.
@@ -124,11 +125,21 @@ def suspicious_visitors(sessions: DataFrame, threshold: int = config.SUSPICIOUS_
     return per_day.where(F.col("visits") >= threshold)
 
 
-def cohort_conversion(sessions: DataFrame, leads: DataFrame, windows: tuple[int, int] = (7, 30)) -> DataFrame:
+def cohort_conversion(
+    sessions: DataFrame,
+    leads: DataFrame,
+    windows: tuple[int, int] = (7, 30),
+    hot_key_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
     """Visitors per first-visit day, and how many left a lead within 7 and 30 days.
 
     A visitor converts within d days when a lead was created at or after the
     first visit and less than d x 24 hours later.
+
+    Each visitor's first visit is joined to their leads. Visitors with more
+    than ``hot_key_rows`` leads are split over several join tasks (see
+    :func:`split_left_join`); the per-visitor flags after the join combine
+    map-side, so the split copies fold back before the next shuffle.
     """
     short, long_ = windows
     first = (
@@ -137,10 +148,14 @@ def cohort_conversion(sessions: DataFrame, leads: DataFrame, windows: tuple[int,
         .agg(F.min("visit_date").alias("first_visit"))
     )
     lead_times = leads.select("visitor_id", "created_at").where(F.col("created_at").isNotNull())
+    hot = hot_keys(lead_times, "visitor_id", hot_key_rows)
+    if hot is None:
+        pairs = first.join(lead_times, "visitor_id", "inner")
+    else:
+        pairs = split_left_join(first, lead_times, "visitor_id", hot).where(F.col("_matched").isNotNull())
     delay_ok = F.col("created_at") >= F.col("first_visit")
     converted = (
-        first.join(lead_times, "visitor_id", "inner")
-        .where(delay_ok & (F.col("created_at") < F.col("first_visit") + F.make_dt_interval(F.lit(long_))))
+        pairs.where(delay_ok & (F.col("created_at") < F.col("first_visit") + F.make_dt_interval(F.lit(long_))))
         .groupBy("visitor_id")
         .agg(
             F.max(F.col("created_at") < F.col("first_visit") + F.make_dt_interval(F.lit(short))).alias("in_short"),
