@@ -94,3 +94,9 @@ def test_shapley_matches_permutation_enumeration(spark):
     assert got.keys() == expected.keys()
     for channel, value in expected.items():
         assert math.isclose(got[channel], value)
+
+
+def test_markov_refuses_more_channels_than_it_can_solve(odd_frames):
+    sessions, leads = odd_frames[0], odd_frames[1]
+    with pytest.raises(P.TooManyChannelsError):
+        P.markov_channel_attribution(sessions, leads, max_channels=1)

@@ -129,15 +129,35 @@ def removal_effects(counts: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"channel": channels, "removal_effect": effects, "credited_conversions": credited})
 
 
-def markov_channel_attribution(sessions: DataFrame, leads: DataFrame) -> DataFrame:
+# Most channels whose chain is solved on the driver. The dense matrix of the
+# chain and its inverse take about 400 MB at this size; the solve is cubic.
+MAX_CHANNELS = 5_000
+
+
+class TooManyChannelsError(ValueError):
+    """The journeys hold more distinct channels than the driver-side solve accepts."""
+
+
+def markov_channel_attribution(
+    sessions: DataFrame, leads: DataFrame, max_channels: int = MAX_CHANNELS
+) -> DataFrame:
     """Conversions credited to channels by their removal effect in a first-order chain.
 
     The Spark job reduces all journeys to transition counts, one row per pair
     of states (bounded by the number of channels squared); only that table is
-    brought to the driver to solve the small absorbing chain.
+    brought to the driver to solve the small absorbing chain. The table is
+    stored once, and a bounded count of its channels runs before it is
+    collected: more than ``max_channels`` stops the job with an error rather
+    than overloading the driver, and no channel is ever left out.
     """
-    counts = transition_counts(sessions, leads).toPandas()
-    result = removal_effects(counts)
+    counts = cut_lineage(transition_counts(sessions, leads))
+    states = counts.select(F.col("from_state").alias("state")).union(counts.select("to_state")).distinct()
+    channels = states.where(~F.col("state").isin(START, CONVERSION, NULL)).limit(max_channels + 1).count()
+    if channels > max_channels:
+        raise TooManyChannelsError(
+            f"more than {max_channels} channels; group sources into coarser channels before attributing"
+        )
+    result = removal_effects(counts.toPandas())
     spark = sessions.sparkSession
     return spark.createDataFrame(result, "channel string, removal_effect double, credited_conversions double")
 
