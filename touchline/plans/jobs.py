@@ -11,6 +11,7 @@ folder so that two data sets never mix.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -258,6 +259,12 @@ DASHBOARD_REPORTS = (
 )
 
 
+# Reports of the dashboard stored at the same time. The report jobs are small
+# next to the shared inputs, so running a few side by side keeps the cluster's
+# cores busy where one report alone would leave most of them idle.
+DASHBOARD_WRITERS = 4
+
+
 def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the campaign summary once, then recompute and store all twelve reports.
 
@@ -265,16 +272,24 @@ def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     spend reports; the distinct (visitor, source, day) triples for the four
     traffic reports, whose distinct counts they leave unchanged and which are
     far fewer than visits; and the organic attribution detail for the two
-    organic reports. Returns one row per report: name, stored version, rows.
+    organic reports. The three shared inputs are built concurrently, then the
+    reports are stored ``DASHBOARD_WRITERS`` at a time; each is still one
+    Spark job published on its own. Returns one row per report: name, stored
+    version, rows.
     """
     inputs = data_inputs(spark, data_dir)
-    mart_table = stored_table(spark, data_dir, "campaign_mart")
-    mart = mart_table.read(mart_table.write(summary_of(inputs)))
     s, leads = inputs.sessions, inputs.leads
-    visitor_days = cut_lineage(
-        s.select("visitor_id", "source", F.to_date("visit_date").alias("visit_date")).distinct()
-    )
-    organic = cut_lineage(T.attribute_leads(s, leads, config.ORGANIC_MEDIUMS))
+    mart_table = stored_table(spark, data_dir, "campaign_mart")
+    shared = {
+        "mart": lambda: mart_table.read(mart_table.write(summary_of(inputs))),
+        "visitor_days": lambda: cut_lineage(
+            s.select("visitor_id", "source", F.to_date("visit_date").alias("visit_date")).distinct()
+        ),
+        "organic": lambda: cut_lineage(T.attribute_leads(s, leads, config.ORGANIC_MEDIUMS)),
+    }
+    with ThreadPoolExecutor(max_workers=len(shared)) as pool:
+        built = dict(zip(shared, pool.map(lambda build: build(), shared.values())))
+    mart, visitor_days, organic = built["mart"], built["visitor_days"], built["organic"]
     reports = {
         "visitors_total": traffic.visitors_total(visitor_days),
         "visitors_daily": traffic.visitors_daily(visitor_days),
@@ -289,15 +304,16 @@ def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
         "organic_source_revenue": funnels.organic_revenue_by_source(organic),
         "unit_economics": economics.unit_economics(mart),
     }
-    summaries = []
-    for name in DASHBOARD_REPORTS:
+
+    def store(name: str) -> DataFrame:
         table = CommittedTable(spark, dataset_folder(spark, data_dir, "dashboard", name))
         version = table.write(reports[name])
-        summaries.append(
-            table.read(version).agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(name).alias("report"), F.lit(version).alias("version"), "rows"
-            )
+        return table.read(version).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("report"), F.lit(version).alias("version"), "rows"
         )
+
+    with ThreadPoolExecutor(max_workers=DASHBOARD_WRITERS) as pool:
+        summaries = list(pool.map(store, DASHBOARD_REPORTS))
     return S.stack(summaries)
 
 
