@@ -178,3 +178,33 @@ def test_streaming_summary_with_concurrent_timed_streams(spark, parts, odd_dir):
             query.stop()
     mart.publish()
     assert_same(mart.summary.read(), duck(odd_dir), reference_sql("campaign_mart"))
+
+
+def test_signed_summary_equals_summary_of_current_rows(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from touchline.operators import mart as M
+
+    sessions = spark.read.parquet(f"{odd_dir}/sessions.parquet")
+    leads = spark.read.parquet(f"{odd_dir}/leads.parquet")
+    rows = T.attribute_visitors(sessions, leads).withColumn("_half", F.abs(F.xxhash64("visitor_id")) % 2 == 0)
+    first = rows.drop("_half")
+    moved_before = rows.where("_half").drop("_half")
+    # The moved visitors' rows shifted to another day and campaign, as a later visit would.
+    moved_after = moved_before.withColumn("visit_date", F.lit("2099-01-01")).withColumn("utm_campaign", F.lit("later"))
+    kept = rows.where(~F.col("_half")).drop("_half")
+
+    def signed(df, sign):
+        return df.withColumn("sign", F.lit(sign))
+
+    log = (
+        signed(first, 1)
+        .unionByName(signed(moved_before, -1))
+        .unionByName(signed(moved_after, 1))
+        .unionByName(signed(kept, -1))
+        .unionByName(signed(kept, 1))
+    )
+    want = M.summarise_visitors(kept.unionByName(moved_after))
+    got = M.summarise_signed(log).select(*want.columns)
+    assert got.dtypes == want.dtypes
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)

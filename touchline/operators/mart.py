@@ -45,17 +45,54 @@ def summarise_visitors(attributed: DataFrame) -> DataFrame:
     )
 
 
-def campaign_mart_from(attributed: DataFrame, spend: DataFrame) -> DataFrame:
+def summarise_signed(changes: DataFrame) -> DataFrame:
+    """:func:`summarise_visitors` of a table kept as a log of signed attribution rows.
+
+    Each row carries ``sign``: +1 adds a visitor's attribution, -1 takes back
+    one added earlier. Every measure is a sum of per-row terms, so the log's
+    signed sums equal the measures of the rows currently added; a key whose
+    rows all cancel has no row. Revenue stays NULL when every one of its terms
+    is NULL (won leads without an amount), as in the plain summary. The sums
+    combine map-side, so the shuffle carries one row per key and task, never
+    one per visitor.
+    """
+    sign = F.col("sign")
+    term = F.when(X.is_won_status(), F.col("amount")).otherwise(F.lit(0))
+    sums = changes.groupBy(*MART_KEY).agg(
+        F.sum(sign).alias("_rows"),
+        F.sum(F.when(F.col("visitor_id").isNotNull(), sign).otherwise(F.lit(0))).alias("visitors_count"),
+        F.sum(F.when(F.col("lead_id").isNotNull(), sign).otherwise(F.lit(0))).alias("leads_count"),
+        F.sum(F.when(X.is_purchase(), sign).otherwise(F.lit(0))).alias("purchases_count"),
+        F.sum(sign * F.coalesce(term, F.lit(0))).alias("_revenue"),
+        F.sum(F.when(term.isNotNull(), sign).otherwise(F.lit(0))).alias("_revenue_terms"),
+    )
+    return sums.where(F.col("_rows") > 0).select(
+        *MART_KEY,
+        F.col("visitors_count").cast("bigint").alias("visitors_count"),
+        F.col("leads_count").cast("bigint").alias("leads_count"),
+        F.col("purchases_count").cast("bigint").alias("purchases_count"),
+        F.when(F.col("_revenue_terms") > 0, F.col("_revenue")).cast("bigint").alias("revenue"),
+    )
+
+
+def attach_spend(summary: DataFrame, spend: DataFrame) -> DataFrame:
     """Attach each key's spend (NULL when none matches) to the visitor summary.
 
-    Visitors are aggregated before the spend join, so the join works on
-    summary rows, not on visitors. The spend side has one row per day and key
-    and is broadcast when its checked size allows.
+    The spend side has one row per day and key and is broadcast when its
+    checked size allows.
     """
-    summary = summarise_visitors(attributed)
     return summary.join(broadcast_if_small(spend), list(MART_KEY), "left").select(*MART_COLUMNS)
 
 
+def campaign_mart_from(attributed: DataFrame, spend: DataFrame) -> DataFrame:
+    """The summary of attributed visitors with their spend.
+
+    Visitors are aggregated before the spend join, so the join works on
+    summary rows, not on visitors.
+    """
+    return attach_spend(summarise_visitors(attributed), spend)
+
+
 def campaign_mart(sessions: DataFrame, leads: DataFrame, feeds: Sequence[DataFrame]) -> DataFrame:
     """The whole daily campaign summary from the raw tables."""
     return campaign_mart_from(attribute_visitors(sessions, leads), spend_by_key(feeds))

@@ -19,7 +19,7 @@ import operator
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -171,6 +171,7 @@ class ChangelogTable(BatchTable):
         schema: T.StructType,
         before: str | None = None,
         only: DataFrame | None = None,
+        where: Column | None = None,
     ) -> DataFrame:
         """Newest row per key from the newest snapshot onwards (empty before any write).
 
@@ -180,7 +181,8 @@ class ChangelogTable(BatchTable):
         returned, NULL matching NULL. Their rows are picked out before the
         newest-row ranking, so a micro-batch that touches a few keys shuffles
         and ranks only their rows, not the whole table; Spark does not move
-        such a filter below the ranking on its own.
+        such a filter below the ranking on its own. With ``where``, only rows
+        meeting it take part in the ranking.
         """
         from touchline.operators.joins import first_per_group
 
@@ -188,6 +190,8 @@ class ChangelogTable(BatchTable):
         if not live:
             return self.spark.createDataFrame([], schema)
         rows = self._read_versions(live, schema)
+        if where is not None:
+            rows = rows.where(where)
         if only is not None:
             wanted = only.select(*[F.col(k).alias(f"_only_{k}") for k in keys]).distinct()
             match = [rows[k].eqNullSafe(wanted[f"_only_{k}"]) for k in keys]
@@ -195,6 +199,13 @@ class ChangelogTable(BatchTable):
         newest = first_per_group(rows, keys, [F.col("version").desc()])
         return newest.select(*schema.fieldNames())
 
-    def compact(self, keys: list[str], schema: T.StructType, order: str) -> str:
-        """Publish the current table as a snapshot taken at ``order``."""
-        return self.write(self.current(keys, schema), f"{order}-snapshot-{uuid.uuid4().hex[:8]}")
+    def changes(self, schema: T.StructType) -> DataFrame:
+        """Every row of every version from the newest snapshot on, each version once as written."""
+        live = self._live_versions()
+        if not live:
+            return self.spark.createDataFrame([], schema)
+        return self._read_versions(live, schema).select(*schema.fieldNames())
+
+    def compact(self, keys: list[str], schema: T.StructType, order: str, where: Column | None = None) -> str:
+        """Publish the current table (rows meeting ``where``, if given) as a snapshot taken at ``order``."""
+        return self.write(self.current(keys, schema, where=where), f"{order}-snapshot-{uuid.uuid4().hex[:8]}")

@@ -5,16 +5,21 @@ State kept under one folder:
 * each visitor's last paid visit, as streaming aggregation state whose changed
   rows are published per micro-batch (a later visit replaces the earlier one);
 * the leads and each spend feed, appended once per micro-batch;
-* each visitor's attribution (last paid visit and chosen lead), recomputed
-  only for the visitors a micro-batch touches;
+* each visitor's attribution (last paid visit and chosen lead) as a log of
+  signed rows: after a batch, the visitors it touches are re-attributed, and
+  one version holds their earlier rows with sign -1 and their new rows with
+  sign +1;
 * the published summary, a committed table replaced as a whole.
 
-After a batch of visits or leads, only the visitors in that batch are
-re-attributed; the summary is then re-aggregated from the per-visitor
-attribution (one row per visitor, never the raw visits) and joined to the
-spend. A visitor whose last paid visit moves leaves its earlier summary row,
-and a late lead or spend row is credited as soon as it arrives. Replaying a
-batch recomputes the same rows from the same state, so nothing is doubled.
+The summary is the signed sum of the log per click day and UTM key, joined to
+the spend. The sums combine map-side, so publishing shuffles one row per key
+and task, never one per visitor. A visitor whose last paid visit moves leaves
+its earlier summary row, and a late lead or spend row is credited as soon as
+it arrives. A replayed batch reads the rows its first attempt added as the
+earlier ones, so it writes -new and +new, which cancel: nothing is doubled,
+and a first attempt that never published its version is simply redone.
+Compaction publishes, every few batches, one +1 row per visitor as a snapshot
+from which later reads start.
 """
 
 from __future__ import annotations
@@ -23,9 +28,10 @@ import threading
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline import config
-from touchline.operators.mart import campaign_mart_from
+from touchline.operators.mart import attach_spend, summarise_signed
 from touchline.operators.spend import spend_by_key
 from touchline.operators.touch import SESSION_COLUMNS, attribute_touches
 from touchline.sources import schemas
@@ -33,10 +39,16 @@ from touchline.sources.storage import BatchTable, ChangelogTable, CommittedTable
 from touchline.streaming.queries import COMPACT_EVERY, last_visit_state
 
 TOUCH_SCHEMA = schemas.SESSIONS
-ATTRIBUTION_SCHEMA = (
+ATTRIBUTION_COLUMNS = (
     "visitor_id string, visit_date string, utm_source string, utm_medium string, utm_campaign string, "
     "lead_id string, created_at string, amount bigint, closing_reason string, status_id bigint"
 )
+ATTRIBUTION_SCHEMA = f"{ATTRIBUTION_COLUMNS}, sign int"
+
+
+def _added():
+    """Rows that add an attribution (sign +1), as opposed to taking one back."""
+    return F.col("sign") > 0
 
 
 class StreamingCampaignMart:
@@ -65,10 +77,14 @@ class StreamingCampaignMart:
     def _attribution_schema(self):
         return self.spark.createDataFrame([], ATTRIBUTION_SCHEMA).schema
 
+    def current_attribution(self, only: DataFrame | None = None) -> DataFrame:
+        """Each visitor's newest added attribution row (of the visitors in ``only``, if given)."""
+        return self.attribution.current(["visitor_id"], self._attribution_schema, only=only, where=_added())
+
     def current_summary(self) -> DataFrame:
-        attributed = self.attribution.current(["visitor_id"], self._attribution_schema)
+        summary = summarise_signed(self.attribution.changes(self._attribution_schema))
         feeds = [table.read_all(schemas.AD_SPEND) for table in self.feeds.values()]
-        return campaign_mart_from(attributed, spend_by_key(feeds))
+        return attach_spend(summary, spend_by_key(feeds))
 
     def publish(self) -> str:
         return self.summary.write(self.current_summary())
@@ -78,11 +94,13 @@ class StreamingCampaignMart:
         ids = visitors.select("visitor_id").distinct()
         touch = self.touches.current(["visitor_id"], TOUCH_SCHEMA, only=ids).select(*SESSION_COLUMNS)
         leads = self.leads.read_all(schemas.LEADS).join(ids, "visitor_id", "left_semi")
+        earlier = self.current_attribution(only=ids).withColumn("sign", F.lit(-1))
+        added = attribute_touches(touch, leads).withColumn("sign", F.lit(1))
         order = new_run_id()
-        self.attribution.append_change(attribute_touches(touch, leads), order)
+        self.attribution.append_change(earlier.unionByName(added), order)
         self._writes += 1
         if self.compact_every and self._writes % self.compact_every == 0:
-            self.attribution.compact(["visitor_id"], self._attribution_schema, order)
+            self.attribution.compact(["visitor_id"], self._attribution_schema, new_run_id(), where=_added())
 
     def _append(self, table: BatchTable, schema, batch: DataFrame, batch_id: int) -> None:
         table.append_batch(batch, batch_id)
