@@ -94,7 +94,7 @@ def test_approximate_daily_visitors_within_five_percent(spark, parts, odd_dir):
         assert abs(approx[day] - n) <= 0.05 * n
 
 
-@pytest.mark.parametrize("compact_every", [16, 1])
+@pytest.mark.parametrize("compact_every", [16, 2, 1])
 def test_streaming_summary_moves_visitors_and_survives_restart(spark, parts, odd_dir, compact_every):
     from touchline.operators import mart as M
     from touchline.streaming.mart import StreamingCampaignMart
@@ -208,3 +208,22 @@ def test_signed_summary_equals_summary_of_current_rows(spark, odd_dir):
     got = M.summarise_signed(log).select(*want.columns)
     assert got.dtypes == want.dtypes
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_streaming_summary_reads_whole_log_when_snapshot_totals_are_missing(spark, parts, odd_dir):
+    from pyspark.sql import functions as F
+
+    from touchline.streaming.mart import StreamingCampaignMart
+
+    root = state_dir(spark)
+    folder = landing(spark, parts, 6)
+    feeds = {name: read_stream(spark, odd_dir, schemas.AD_SPEND, f"{name}.parquet") for name in ("vk_ads", "ya_ads")}
+    mart = StreamingCampaignMart(spark, f"{root}/state", compact_every=2)
+    mart.run(read_stream(spark, folder, schemas.SESSIONS, max_files_per_trigger=2),
+             read_stream(spark, odd_dir, schemas.LEADS, "leads.parquet"), feeds)
+    snapshot, _ = mart.attribution.snapshot_split()
+    assert snapshot is not None and mart.totals.latest_version() == snapshot
+    # A run stopped after writing a snapshot but before storing its totals.
+    mart.attribution.compact(["visitor_id"], mart._attribution_schema, "99990101T000000000000Z", where=F.col("sign") > 0)
+    assert mart.totals.latest_version() != mart.attribution.snapshot_split()[0]
+    assert_same(mart.current_summary(), duck(odd_dir), reference_sql("campaign_mart"))

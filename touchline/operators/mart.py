@@ -8,6 +8,7 @@ of that day and key. Revenue is booked on the click day, not the lead day.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,36 +46,55 @@ def summarise_visitors(attributed: DataFrame) -> DataFrame:
     )
 
 
-def summarise_signed(changes: DataFrame) -> DataFrame:
-    """:func:`summarise_visitors` of a table kept as a log of signed attribution rows.
-
-    Each row carries ``sign``: +1 adds a visitor's attribution, -1 takes back
-    one added earlier. Every measure is a sum of per-row terms, so the log's
-    signed sums equal the measures of the rows currently added; a key whose
-    rows all cancel has no row. Revenue stays NULL when every one of its terms
-    is NULL (won leads without an amount), as in the plain summary. The sums
-    combine map-side, so the shuffle carries one row per key and task, never
-    one per visitor.
+# Per-key signed sums kept for a log of signed attribution rows; see signed_totals.
+SIGNED_TOTALS = ("_rows", "_visitors", "_leads", "_purchases", "_revenue", "_revenue_terms")
+
+
+def signed_totals(changes: DataFrame) -> DataFrame:
+    """Per click day and UTM key, the signed sums behind the summary's measures.
+
+    ``changes`` is a log of attribution rows carrying ``sign``: +1 adds a
+    visitor's attribution, -1 takes back one added earlier. Every measure is a
+    sum of per-row terms, so the log's signed sums equal the sums over the rows
+    currently added. Totals of two parts of a log add up (:func:`merge_totals`),
+    and they combine map-side: the shuffle carries one row per key and task.
     """
     sign = F.col("sign")
     term = F.when(X.is_won_status(), F.col("amount")).otherwise(F.lit(0))
-    sums = changes.groupBy(*MART_KEY).agg(
+    return changes.groupBy(*MART_KEY).agg(
         F.sum(sign).alias("_rows"),
-        F.sum(F.when(F.col("visitor_id").isNotNull(), sign).otherwise(F.lit(0))).alias("visitors_count"),
-        F.sum(F.when(F.col("lead_id").isNotNull(), sign).otherwise(F.lit(0))).alias("leads_count"),
-        F.sum(F.when(X.is_purchase(), sign).otherwise(F.lit(0))).alias("purchases_count"),
+        F.sum(F.when(F.col("visitor_id").isNotNull(), sign).otherwise(F.lit(0))).alias("_visitors"),
+        F.sum(F.when(F.col("lead_id").isNotNull(), sign).otherwise(F.lit(0))).alias("_leads"),
+        F.sum(F.when(X.is_purchase(), sign).otherwise(F.lit(0))).alias("_purchases"),
         F.sum(sign * F.coalesce(term, F.lit(0))).alias("_revenue"),
         F.sum(F.when(term.isNotNull(), sign).otherwise(F.lit(0))).alias("_revenue_terms"),
     )
-    return sums.where(F.col("_rows") > 0).select(
+
+
+def merge_totals(*totals: DataFrame) -> DataFrame:
+    """Signed totals of several parts of one log, added per key (NULL keys group)."""
+    stacked = reduce(DataFrame.unionByName, [t.select(*MART_KEY, *SIGNED_TOTALS) for t in totals])
+    return stacked.groupBy(*MART_KEY).agg(*[F.sum(c).alias(c) for c in SIGNED_TOTALS])
+
+
+def summary_from_totals(totals: DataFrame) -> DataFrame:
+    """The visitor summary from signed totals: keys whose rows all cancel have no row,
+    and revenue stays NULL when every one of its terms is NULL, as in
+    :func:`summarise_visitors`."""
+    return totals.where(F.col("_rows") > 0).select(
         *MART_KEY,
-        F.col("visitors_count").cast("bigint").alias("visitors_count"),
-        F.col("leads_count").cast("bigint").alias("leads_count"),
-        F.col("purchases_count").cast("bigint").alias("purchases_count"),
+        F.col("_visitors").cast("bigint").alias("visitors_count"),
+        F.col("_leads").cast("bigint").alias("leads_count"),
+        F.col("_purchases").cast("bigint").alias("purchases_count"),
         F.when(F.col("_revenue_terms") > 0, F.col("_revenue")).cast("bigint").alias("revenue"),
     )
 
 
+def summarise_signed(changes: DataFrame) -> DataFrame:
+    """:func:`summarise_visitors` of the rows a signed attribution log currently adds."""
+    return summary_from_totals(signed_totals(changes))
+
+
 def attach_spend(summary: DataFrame, spend: DataFrame) -> DataFrame:
     """Attach each key's spend (NULL when none matches) to the visitor summary.
 

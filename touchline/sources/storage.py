@@ -199,6 +199,21 @@ class ChangelogTable(BatchTable):
         newest = first_per_group(rows, keys, [F.col("version").desc()])
         return newest.select(*schema.fieldNames())
 
+    def snapshot_split(self) -> tuple[str | None, list[str]]:
+        """The newest snapshot version (None before the first) and the live versions after it."""
+        live = self._live_versions()
+        snapshots = [v for v in live if "-snapshot-" in v]
+        if not snapshots:
+            return None, live
+        newest = max(snapshots)
+        return newest, [v for v in live if v != newest]
+
+    def rows_of(self, versions: list[str], schema: T.StructType) -> DataFrame:
+        """Every row of the given versions, each version once as written."""
+        if not versions:
+            return self.spark.createDataFrame([], schema)
+        return self._read_versions(versions, schema).select(*schema.fieldNames())
+
     def changes(self, schema: T.StructType) -> DataFrame:
         """Every row of every version from the newest snapshot on, each version once as written."""
         live = self._live_versions()

@@ -19,7 +19,8 @@ it arrives. A replayed batch reads the rows its first attempt added as the
 earlier ones, so it writes -new and +new, which cancel: nothing is doubled,
 and a first attempt that never published its version is simply redone.
 Compaction publishes, every few batches, one +1 row per visitor as a snapshot
-from which later reads start.
+from which later reads start, and stores that snapshot's signed sums per key,
+so a publish reads those sums plus the changes made since the snapshot.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline import config
-from touchline.operators.mart import attach_spend, summarise_signed
+from touchline.operators.mart import attach_spend, merge_totals, signed_totals, summary_from_totals
 from touchline.operators.spend import spend_by_key
 from touchline.operators.touch import SESSION_COLUMNS, attribute_touches
 from touchline.sources import schemas
@@ -67,6 +68,7 @@ class StreamingCampaignMart:
         self.attribution = ChangelogTable(spark, f"{self.root}/attribution")
         self.leads = BatchTable(spark, f"{self.root}/leads")
         self.feeds = {name: BatchTable(spark, f"{self.root}/spend/{name}") for name in feeds}
+        self.totals = CommittedTable(spark, f"{self.root}/attribution_totals")
         self.summary = CommittedTable(spark, f"{self.root}/campaign_mart")
         self.compact_every = compact_every
         self._lock = threading.Lock()
@@ -82,9 +84,26 @@ class StreamingCampaignMart:
         return self.attribution.current(["visitor_id"], self._attribution_schema, only=only, where=_added())
 
     def current_summary(self) -> DataFrame:
-        summary = summarise_signed(self.attribution.changes(self._attribution_schema))
+        """The summary from the attribution log and the spend stored so far.
+
+        When the newest attribution snapshot has its signed totals stored, only
+        the changes after it are read; otherwise (no snapshot yet, or a run
+        stopped between writing a snapshot and its totals) the whole live log is.
+        """
+        schema = self._attribution_schema
+        snapshot, later = self.attribution.snapshot_split()
+        if snapshot is not None and self.totals.latest_version() == snapshot:
+            totals = merge_totals(self.totals.read(snapshot), signed_totals(self.attribution.rows_of(later, schema)))
+        else:
+            totals = signed_totals(self.attribution.changes(schema))
         feeds = [table.read_all(schemas.AD_SPEND) for table in self.feeds.values()]
-        return attach_spend(summary, spend_by_key(feeds))
+        return attach_spend(summary_from_totals(totals), spend_by_key(feeds))
+
+    def compact_attribution(self) -> str:
+        """Snapshot one +1 row per visitor, then store that snapshot's signed totals."""
+        snapshot = self.attribution.compact(["visitor_id"], self._attribution_schema, new_run_id(), where=_added())
+        self.totals.write(signed_totals(self.attribution.read(snapshot)), snapshot)
+        return snapshot
 
     def publish(self) -> str:
         return self.summary.write(self.current_summary())
@@ -100,7 +119,7 @@ class StreamingCampaignMart:
         self.attribution.append_change(earlier.unionByName(added), order)
         self._writes += 1
         if self.compact_every and self._writes % self.compact_every == 0:
-            self.attribution.compact(["visitor_id"], self._attribution_schema, new_run_id(), where=_added())
+            self.compact_attribution()
 
     def _append(self, table: BatchTable, schema, batch: DataFrame, batch_id: int) -> None:
         table.append_batch(batch, batch_id)
