@@ -17,6 +17,10 @@ WON_REASON: str = "Успешная продажа"
 # CRM status code of a won lead.
 WON_STATUS: int = 142
 
+# CRM status code of a lost (closed, not won) lead: the CRM's standard code,
+# used only to pick training rows for the sale-propensity model.
+LOST_STATUS: int = 143
+
 # utm_source values of the two ad platforms whose spend feeds are loaded.
 AD_SOURCES: tuple[str, ...] = ("yandex", "vk")
 

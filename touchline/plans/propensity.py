@@ -14,7 +14,7 @@ from touchline.functions import expressions as X
 from touchline.operators.touch import last_touch
 
 CATEGORICAL = ("touch_source", "touch_medium", "touch_campaign")
-CLOSED_STATUSES = (config.WON_STATUS, 143)
+CLOSED_STATUSES = (config.WON_STATUS, config.LOST_STATUS)
 
 
 def lead_features(sessions: DataFrame, leads: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def closed_leads(features: DataFrame) -> DataFrame:
 
 
 def lead_sale_propensity(sessions: DataFrame, leads: DataFrame) -> DataFrame:
-    """Fit on closed leads (won 142, lost 143) and score every open lead.
+    """Fit on closed leads (won or lost status) and score every open lead.
 
     Training and scoring run as distributed Spark ML jobs; only the fitted
     coefficients live on the driver.
