@@ -216,10 +216,7 @@ class ChangelogTable(BatchTable):
 
     def changes(self, schema: T.StructType) -> DataFrame:
         """Every row of every version from the newest snapshot on, each version once as written."""
-        live = self._live_versions()
-        if not live:
-            return self.spark.createDataFrame([], schema)
-        return self._read_versions(live, schema).select(*schema.fieldNames())
+        return self.rows_of(self._live_versions(), schema)
 
     def compact(self, keys: list[str], schema: T.StructType, order: str, where: Column | None = None) -> str:
         """Publish the current table (rows meeting ``where``, if given) as a snapshot taken at ``order``."""
