@@ -39,12 +39,15 @@ def first_per_group(df: DataFrame, keys: Iterable[str], order: Iterable[Column])
 
 
 # A key with more rows than this on the many side of a join is split over
-# several join tasks.
+# several join tasks, about this many rows per bucket.
 HOT_KEY_ROWS = 1_000_000
-# Upper bound on the number of hot keys marked by broadcast, and on the buckets
-# one hot key is split into.
+# Upper bound on the number of hot keys marked by broadcast.
 MAX_HOT_KEYS = 100_000
-MAX_SPLIT = 1024
+# Upper bound on the buckets one hot key is split into. A key gets one bucket
+# per HOT_KEY_ROWS of its rows, so a key holding a third of 10^12 rows still
+# gets buckets of about a million rows; the one-row side is copied once per
+# bucket, at most rows / HOT_KEY_ROWS copies over all keys together.
+MAX_SPLIT = 1 << 20
 
 
 def hot_keys(df: DataFrame, key: str, threshold: int = HOT_KEY_ROWS) -> DataFrame | None:
