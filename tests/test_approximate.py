@@ -2,10 +2,11 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from touchline.plans import jobs, traffic
-from touchline.sources.tables import read_sessions
+from touchline.plans import funnels, jobs, traffic
+from touchline.sources.tables import read_leads, read_sessions
 
 
 def test_approx_distinct_visitors_within_five_percent(spark, odd_dir):
@@ -24,7 +25,8 @@ def test_approx_distinct_visitors_within_five_percent(spark, odd_dir):
             assert abs(got[k] - n) <= 0.05 * n, (k, got[k], n)
 
 
-def test_delay_quantiles_within_one_percent_of_rank(spark, odd_dir):
+@pytest.mark.parametrize("threshold", [None, 1, 2])
+def test_delay_quantiles_within_one_percent_of_rank(spark, odd_dir, threshold):
     s = pd.read_parquet(f"{odd_dir}/sessions.parquet")
     leads = pd.read_parquet(f"{odd_dir}/leads.parquet")
     paid = s[s.medium.isin(["cpc", "cpm", "cpa", "youtube", "cpp", "tg", "social"])]
@@ -37,7 +39,12 @@ def test_delay_quantiles_within_one_percent_of_rank(spark, odd_dir):
     joined = joined[joined.created_at >= joined.visit_date]
     joined["hours"] = (joined.created_at - joined.visit_date).dt.total_seconds() / 3600
     joined["source_l"] = joined.source.str.lower()
-    got = {r.utm_source: r for r in jobs.lead_delay_quantiles(spark, odd_dir).collect()}
+    if threshold is None:
+        result = jobs.lead_delay_quantiles(spark, odd_dir)
+    else:
+        result = funnels.lead_delay_quantiles(read_sessions(spark, odd_dir), read_leads(spark, odd_dir), hot_key_rows=threshold)
+    got = {r.utm_source: r for r in result.collect()}
+    assert len(got) == joined.groupby("source_l", dropna=False).ngroups
     for source, g in joined.groupby("source_l", dropna=False):
         key = None if pd.isna(source) else source
         row = got[key]

@@ -40,6 +40,15 @@ def test_split_cohort_join_matches_sql(odd, threshold):
     assert_same(cohorts, con, reference_sql("cohort_conversion"))
 
 
+@pytest.mark.parametrize("threshold", [1, 2])
+def test_split_first_click_join_matches_sql(odd, threshold):
+    from touchline.plans import touch_models
+
+    inputs, con = odd
+    credited = touch_models.first_paid_click_attribution(inputs.sessions, inputs.leads, hot_key_rows=threshold)
+    assert_same(credited, con, reference_sql("first_paid_click_attribution"))
+
+
 def test_results_do_not_depend_on_partitioning(odd):
     inputs, _ = odd
     base = M.campaign_mart(inputs.sessions, inputs.leads, inputs.ad_feeds)

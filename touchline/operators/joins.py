@@ -108,3 +108,21 @@ def split_left_join(
     if extra_condition is not None:
         condition = condition & extra_condition(left, right)
     return left.join(right, condition, "left").drop(right_key, "_bucket", "_bucket_r")
+
+
+def split_inner_join(
+    unique_side: DataFrame, many_side: DataFrame, key: str, hot_key_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Inner join on ``key`` where ``unique_side`` has one row per key and ``many_side`` may have hot keys.
+
+    Keys of ``many_side`` with more than ``hot_key_rows`` rows (found by
+    :func:`hot_keys`) are spread over several join tasks by
+    :func:`split_left_join`; without any, this is the plain join. Output: the
+    key, then the other columns of ``unique_side``, then those of ``many_side``.
+    """
+    columns = [key, *[c for c in unique_side.columns if c != key], *[c for c in many_side.columns if c != key]]
+    hot = hot_keys(many_side, key, hot_key_rows)
+    if hot is None:
+        return unique_side.join(many_side, key, "inner").select(*columns)
+    joined = split_left_join(unique_side, many_side, key, hot)
+    return joined.where(F.col("_matched").isNotNull()).select(*columns)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from touchline import config
 from touchline.functions import expressions as X
+from touchline.operators.joins import HOT_KEY_ROWS, split_inner_join
 from touchline.operators.touch import attribute_leads, last_touch
 
 
@@ -107,16 +108,19 @@ def lead_delay_quantiles(
     leads: DataFrame,
     mediums: Iterable[str] = config.PAID_MEDIUMS,
     quantiles: tuple[float, float] = (0.5, 0.9),
+    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Median and 90th percentile of hours from the last paid click to each lead.
 
     Per lower-cased source of the click; only known times, lead at or after the
     click; repeated lead rows count each time. Quantiles come from Spark's
-    mergeable percentile sketch, so no group is ever gathered in one place.
+    mergeable percentile sketch, so no group is ever gathered in one place,
+    and visitors with more than ``hot_key_rows`` leads are split over several
+    join tasks (:func:`split_inner_join`).
     """
     touch = last_touch(sessions, mediums).where(F.col("visit_date").isNotNull())
     delays = (
-        touch.join(leads.select("visitor_id", "created_at"), "visitor_id", "inner")
+        split_inner_join(touch, leads.select("visitor_id", "created_at"), "visitor_id", hot_key_rows)
         .where(F.col("created_at").isNotNull() & (F.col("created_at") >= F.col("visit_date")))
         .select(F.lower("source").alias("utm_source"), X.hours_between("visit_date", "created_at").alias("hours"))
     )

@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 
 from touchline import config
 from touchline.functions import expressions as X
+from touchline.operators.joins import HOT_KEY_ROWS, split_inner_join
 from touchline.operators.timelines import running_sums
 from touchline.operators.touch import first_touch
 from touchline.sources.storage import cut_lineage
 
 
 def first_paid_click_attribution(
-    sessions: DataFrame, leads: DataFrame, mediums: Iterable[str] = config.PAID_MEDIUMS
+    sessions: DataFrame,
+    leads: DataFrame,
+    mediums: Iterable[str] = config.PAID_MEDIUMS,
+    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Leads credited to the visitor's first paid visit at or before the lead.
 
@@ -23,13 +27,15 @@ def first_paid_click_attribution(
     visit overall whenever that one is not after the lead, so one ranking per
     visitor (a partial top-1 before the shuffle) replaces a visit-by-lead join.
     Leads with no such visit are dropped; repeated lead rows count each time.
+    Visitors with more than ``hot_key_rows`` leads are split over several
+    join tasks (:func:`split_inner_join`).
     """
     first = first_touch(sessions, mediums)
-    credited = (
-        leads.where(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull())
-        .select("visitor_id", "created_at", "amount", "status_id")
-        .join(first, "visitor_id", "inner")
-        .where(F.col("visit_date") <= F.col("created_at"))
+    lead_rows = leads.where(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull()).select(
+        "visitor_id", "created_at", "amount", "status_id"
+    )
+    credited = split_inner_join(first, lead_rows, "visitor_id", hot_key_rows).where(
+        F.col("visit_date") <= F.col("created_at")
     )
     won = X.is_won_status()
     return credited.groupBy(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from touchline import config
 from touchline.functions import expressions as X
-from touchline.operators.joins import HOT_KEY_ROWS, hot_keys, split_left_join
+from touchline.operators.joins import HOT_KEY_ROWS, split_inner_join
 
 # Relative standard deviation of the approximate distinct counts. At 1% the
 # error stays under 5% of the exact count with better than 99% confidence.
@@ -138,7 +138,7 @@ def cohort_conversion(
 
     Each visitor's first visit is joined to their leads. Visitors with more
     than ``hot_key_rows`` leads are split over several join tasks (see
-    :func:`split_left_join`); the per-visitor flags after the join combine
+    :func:`split_inner_join`); the per-visitor flags after the join combine
     map-side, so the split copies fold back before the next shuffle.
     """
     short, long_ = windows
@@ -148,11 +148,7 @@ def cohort_conversion(
         .agg(F.min("visit_date").alias("first_visit"))
     )
     lead_times = leads.select("visitor_id", "created_at").where(F.col("created_at").isNotNull())
-    hot = hot_keys(lead_times, "visitor_id", hot_key_rows)
-    if hot is None:
-        pairs = first.join(lead_times, "visitor_id", "inner")
-    else:
-        pairs = split_left_join(first, lead_times, "visitor_id", hot).where(F.col("_matched").isNotNull())
+    pairs = split_inner_join(first, lead_times, "visitor_id", hot_key_rows)
     delay_ok = F.col("created_at") >= F.col("first_visit")
     converted = (
         pairs.where(delay_ok & (F.col("created_at") < F.col("first_visit") + F.make_dt_interval(F.lit(long_))))
