@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
 from touchline.operators import mart as M
@@ -64,3 +65,16 @@ def test_propensity_scores_every_open_lead_once(spark, odd_dir):
     rows = scored.collect()
     assert len(rows) == open_count
     assert all(0.0 <= r.won_probability <= 1.0 for r in rows)
+
+
+@pytest.mark.parametrize("threshold", [1, 2])
+def test_lead_features_same_with_hot_visitors_split(spark, odd_dir, threshold):
+    import collections
+
+    sessions = spark.read.parquet(f"{odd_dir}/sessions.parquet")
+    leads = spark.read.parquet(f"{odd_dir}/leads.parquet")
+    plain = propensity.lead_features(sessions, leads)
+    split = propensity.lead_features(sessions, leads, hot_key_rows=threshold)
+    assert split.columns == plain.columns
+    assert collections.Counter(map(tuple, split.collect())) == collections.Counter(map(tuple, plain.collect()))
+    assert split.count() == leads.count()

@@ -126,3 +126,30 @@ def split_inner_join(
         return unique_side.join(many_side, key, "inner").select(*columns)
     joined = split_left_join(unique_side, many_side, key, hot)
     return joined.where(F.col("_matched").isNotNull()).select(*columns)
+
+
+def split_lookup_join(
+    many_side: DataFrame, unique_side: DataFrame, key: str, hot_key_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Left join keeping every row of ``many_side``, looking up ``unique_side``'s one row per key.
+
+    Rows of keys with more than ``hot_key_rows`` rows on ``many_side`` find
+    their lookup row through a broadcast of just those keys' rows of
+    ``unique_side`` (one per hot key, and only when :func:`hot_keys` confirms
+    the list is short), so a hot key is never gathered into one join task;
+    the other rows take the plain shuffle join. Without hot keys, or with too
+    many to broadcast, this is the plain join. Output: ``many_side``'s columns,
+    then ``unique_side``'s other columns.
+    """
+    columns = [*many_side.columns, *[c for c in unique_side.columns if c != key]]
+    hot = hot_keys(many_side, key, hot_key_rows)
+    if hot is None:
+        return many_side.join(unique_side, key, "left").select(*columns)
+    found = hot.select(key)
+    if found.limit(MAX_HOT_KEYS + 1).count() > MAX_HOT_KEYS:
+        return many_side.join(unique_side, key, "left").select(*columns)
+    hot_list = F.broadcast(found)
+    hot_lookup = F.broadcast(unique_side.join(hot_list, key, "left_semi"))
+    hot_rows = many_side.join(hot_list, key, "left_semi").join(hot_lookup, key, "left").select(*columns)
+    cold_rows = many_side.join(hot_list, key, "left_anti").join(unique_side, key, "left").select(*columns)
+    return hot_rows.unionByName(cold_rows)

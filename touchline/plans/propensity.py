@@ -11,17 +11,20 @@ from pyspark.sql import functions as F
 
 from touchline import config
 from touchline.functions import expressions as X
+from touchline.operators.joins import HOT_KEY_ROWS, split_lookup_join
 from touchline.operators.touch import last_touch
 
 CATEGORICAL = ("touch_source", "touch_medium", "touch_campaign")
 CLOSED_STATUSES = (config.WON_STATUS, config.LOST_STATUS)
 
 
-def lead_features(sessions: DataFrame, leads: DataFrame) -> DataFrame:
+def lead_features(sessions: DataFrame, leads: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Each lead with its visitor's last paid touch: channel, and hours from touch to lead.
 
     A visitor without a paid visit, or whose last paid visit came after the
     lead, gets the category ``(none)`` and a delay of 0 with ``touched`` 0.
+    Leads of visitors with more than ``hot_key_rows`` leads look up their
+    touch through a broadcast (:func:`split_lookup_join`).
     """
     touch = last_touch(sessions).select(
         "visitor_id",
@@ -30,7 +33,7 @@ def lead_features(sessions: DataFrame, leads: DataFrame) -> DataFrame:
         F.coalesce(F.col("medium"), F.lit("(none)")).alias("touch_medium"),
         F.coalesce(F.col("campaign"), F.lit("(none)")).alias("touch_campaign"),
     )
-    joined = leads.join(touch, "visitor_id", "left")
+    joined = split_lookup_join(leads, touch, "visitor_id", hot_key_rows)
     before = F.col("touch_time").isNotNull() & F.col("created_at").isNotNull() & (F.col("touch_time") <= F.col("created_at"))
     return joined.select(
         "visitor_id",
