@@ -27,9 +27,9 @@ def test_named_licenses_and_clean_text():
 
 def test_table_with_odd_rows(spark):
     line = "Licensed under CC BY-NC 4.0."
-    rows = [(1, line, "x"), (2, None, None), (3, "", "y"), (1, line, "x"), (None, f"é {line}", "z"), (4, "word " * 50_000 + line, "")]
+    rows = [(1, line, "x"), (2, None, None), (3, "", "y"), (1, line, "x"), (None, f"é. {line}", "z"), (4, "word " * 50_000 + line, "")]
     found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id int, text string, licenses string")).collect()
     got = sorted((r.doc_id or 0, [(m.license, m.start) for m in r.licenses]) for r in found)
     one = [("CC-BY-NC-4.0", 0)]
-    assert got[:5] == [(0, [("CC-BY-NC-4.0", 2)]), (1, one), (1, one), (2, []), (3, [])]
+    assert got[:5] == [(0, [("CC-BY-NC-4.0", 3)]), (1, one), (1, one), (2, []), (3, [])]
     assert licenses.scan_licenses(spark.createDataFrame([], "doc_id int, text string")).count() == 0

@@ -56,7 +56,7 @@ _LINE = re.compile(r"[^\n]+")
 
 def normalized(sentence: str) -> str:
     """Lower-case words and numbers, single-spaced, without bullets or comment marks."""
-    return " ".join(re.findall(r"[a-z0-9]+", sentence.lower()))
+    return " ".join(re.findall(r"[^\W_]+", sentence.lower()))
 
 
 @dataclass(frozen=True)

@@ -41,8 +41,9 @@ def peak_entropy(value: Column, window: int = WINDOW) -> Column:
     )
 
     def step(state: Column, pair: Column) -> Column:
-        entering, leaving = F.get(state.counts, pair.new), F.get(state.counts, pair.old)
-        gain = of(entering + 1) - of(entering) + F.coalesce(of(leaving - 1) - of(leaving), F.lit(0.0))
+        # While nothing leaves, a count of 1 stands in: its weight is 0, as is that of 0.
+        entering, leaving = F.get(state.counts, pair.new), F.coalesce(F.get(state.counts, pair.old), F.lit(1))
+        gain = of(entering + 1) - of(entering) + of(leaving - 1) - of(leaving)
         total = state.sum + F.when(pair.new.eqNullSafe(pair.old), 0.0).otherwise(gain)
         counts = F.transform(
             state.counts, lambda c, i: c + (i == pair.new).cast("int") - F.coalesce((i == pair.old).cast("int"), F.lit(0))
