@@ -53,7 +53,7 @@ def test_languages_of_held_out_documents(spark, data_root):
 
 
 def test_language_of_odd_texts(spark):
-    known = spark.createDataFrame([("en", "the old house by the river"), ("de", "das alte haus am fluss"), (None, "x"), ("fr", None)], "lang string, text string")
+    known = spark.createDataFrame([(1, "en", "the old house by the river"), (2, "de", "das alte haus am fluss"), (3, None, "x"), (4, "fr", None)], "doc_id int, lang string, text string")
     model = language.learn_languages(known)
     texts = [None, "", "123 !?", "das haus am fluss", "the river house", "das haus am fluss", "the river " * 30_000, "жук"]
     docs = spark.createDataFrame([(i, t, 0.5) for i, t in enumerate(texts)] + [(None, "das haus", 1.0)], "doc_id bigint, text string, score double")
@@ -77,12 +77,14 @@ def test_quality_of_held_out_documents(spark, data_root):
 
 def test_quality_of_odd_texts(spark):
     rows = [(f"a calm line about boats {i}", 1) for i in range(40)] + [(f"BUY!!! $$$ NOW!!! {i}", 0) for i in range(40)]
-    model = quality.learn_quality(spark.createDataFrame([*rows, (None, 1), ("x", None), ("y", 7)], "text string, quality int"))
+    rows = [(i, *row) for i, row in enumerate([*rows, (None, 1), ("x", None), ("y", 7)])]
+    marked = spark.createDataFrame(rows, "doc_id int, text string, quality int")
+    model = quality.learn_quality(marked.drop("quality"), marked.drop("text"))
     texts = [None, "", "a calm line about water", "BUY $$$ NOW!!!", "boats " * 50_000, "a calm line about water"]
     docs = spark.createDataFrame([(i, t, "old") for i, t in enumerate(texts)], "doc_id bigint, text string, score string")
     scored = quality.score_quality(F.col("text"), docs, model)
     got = [r.score for r in scored.orderBy("doc_id").collect()]
     assert all(0 <= s <= 1 for s in got) and got[2] == pytest.approx(got[5])
     assert got[2] > 0.5 > got[3]
-    assert quality.learn_quality(spark.createDataFrame([("a", 1)], "text string, quality int")) is None
+    assert quality.learn_quality(marked.drop("quality"), marked.where("quality = 1")) is None
     assert quality.score_quality(F.col("text"), docs.limit(0), model).count() == 0

@@ -145,17 +145,21 @@ def learn(samples: dict[str, str]) -> LanguageModel:
     return LanguageModel(model.languages, codes, np.concatenate(tables).astype(np.int32), np.array(starts), np.array(bits))
 
 
-def learn_languages(labelled: DataFrame, lang_column: str = "lang", text_column: str = "text") -> LanguageModel | None:
+def learn_languages(
+    labelled: DataFrame, id_column: str = "doc_id", lang_column: str = "lang", text_column: str = "text"
+) -> LanguageModel | None:
     """A model of every language named in ``labelled``; None if there is no usable row.
 
-    Learns from a bounded sample: up to ``SAMPLE_TEXTS`` whole texts a language of
-    at most ``SAMPLE_TEXT_CHARACTERS`` characters each, until they have
+    Learns from a bounded sample: of ``SAMPLE_TEXTS`` whole texts a language, those
+    of at most ``SAMPLE_TEXT_CHARACTERS`` characters, until they have
     ``SAMPLE_CHARACTERS`` characters together.
     """
-    lang, text = F.col(lang_column).alias("lang"), F.col(text_column).cast("string").alias("text")
-    usable = labelled.select(lang, text).where(F.length("text").between(1, SAMPLE_TEXT_CHARACTERS))
+    named = labelled.select(
+        F.col(id_column).alias("id"), F.col(lang_column).alias("lang"), F.col(text_column).cast("string").alias("text")
+    )
+    sample = sample_per_label(named, "lang", SAMPLE_TEXTS, "id").where(F.length("text").between(1, SAMPLE_TEXT_CHARACTERS))
     samples: dict[str, str] = {}
-    for row in sample_per_label(usable, "lang", SAMPLE_TEXTS, F.col("text")).collect():
+    for row in sample.orderBy("lang", F.xxhash64("id"), "text").collect():
         if len(samples.get(row.lang, "")) < SAMPLE_CHARACTERS and any(map(str.isalpha, row.text)):
             samples[row.lang] = samples.get(row.lang, "") + row.text + "\n"
     return learn(samples) if samples else None

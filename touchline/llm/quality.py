@@ -117,15 +117,20 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 0) -> QualityModel:
     return QualityModel((embeddings @ difference).astype(np.float32), float(bias[1] - bias[0]))
 
 
-def learn_quality(labelled: DataFrame, label: str = "quality", text_column: str = "text") -> QualityModel | None:
-    """A model from rows with a text and a label 0 or 1; None unless both labels occur.
-
-    Learns from a bounded sample: up to ``SAMPLE_TEXTS`` whole texts a label, of at
-    most ``SAMPLE_TEXT_CHARACTERS`` characters each.
+def learn_quality(
+    docs: DataFrame, labels: DataFrame, label: str = "quality", id_column: str = "doc_id", text_column: str = "text"
+) -> QualityModel | None:
+    """A model from the documents that ``labels`` marks 0 or 1; None unless both labels occur.
+
+    Learns from a bounded sample: of the documents of ``SAMPLE_TEXTS`` rows of
+    ``labels`` for each value, the whole texts of at most
+    ``SAMPLE_TEXT_CHARACTERS`` characters.
     """
-    rows = labelled.select(F.col(text_column).cast("string").alias("text"), F.col(label).cast("int").alias("label"))
-    usable = rows.where(F.col("label").isin(0, 1) & F.length("text").between(1, SAMPLE_TEXT_CHARACTERS))
-    sample = sorted((row.text, row.label) for row in sample_per_label(usable, "label", SAMPLE_TEXTS, F.col("text")).collect())
+    marked = labels.select(F.col(id_column).alias("id"), F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
+    chosen = F.broadcast(sample_per_label(marked, "label", SAMPLE_TEXTS, "id"))
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    found = texts.join(chosen, "id").where(F.length("text").between(1, SAMPLE_TEXT_CHARACTERS))
+    sample = sorted((row.text, row.label) for row in found.select("text", "label").collect())
     labels = np.array([label for _, label in sample], int)
     return train([text for text, _ in sample], labels) if len(set(labels.tolist())) == 2 else None
 

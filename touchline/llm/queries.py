@@ -86,8 +86,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> quality.QualityModel | None:
     """A quality model from the labels whose fold isn't held out."""
-    labels = read(spark, data_dir, "labels").where(fold("doc_id", 3) != 1).select("doc_id", "quality")
-    return quality.learn_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return quality.learn_quality(docs, read(spark, data_dir, "labels").where(fold("doc_id", 3) != 1))
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

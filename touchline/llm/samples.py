@@ -1,17 +1,26 @@
-"""Bounded samples of labelled documents to learn from."""
+"""Bounded samples of labelled rows to learn from."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sample_per_label(rows: DataFrame, label: str, most: int, *key: Column) -> DataFrame:
+def sample_per_label(rows: DataFrame, label: str, most: int, key: str) -> DataFrame:
     """At most ``most`` rows of each non-null value of ``label``, those whose ``key`` has the smallest hash.
 
-    The same rows always give the same sample. Spark keeps no more than ``most``
-    rows a label and task before the shuffle.
+    The same rows always give the same sample. The cut in the hashes is found
+    first, from the label and the key alone, so that other columns are read only
+    for rows that are taken.
     """
-    order = Window.partitionBy(label).orderBy(F.xxhash64(*key), *key)
-    picked = rows.where(F.col(label).isNotNull()).withColumn("_place", F.row_number().over(order))
-    return picked.where(F.col("_place") <= most).drop("_place")
+    labelled = rows.where(F.col(label).isNotNull()).withColumn("_hash", F.xxhash64(key))
+    order = Window.partitionBy(label).orderBy("_hash")
+    place = F.row_number().over(order)
+    first = labelled.select(label, "_hash").withColumn("_place", place).where(F.col("_place") <= most)
+    cuts = first.groupBy(label).agg(F.max("_hash").alias("cut")).collect()
+    if not cuts:
+        return rows.limit(0)
+    cut = F.create_map(*[F.lit(value) for row in cuts for value in row])
+    below = labelled.where(F.col("_hash") <= F.try_element_at(cut, F.col(label)))
+    # Rows that repeat a key share its hash, so the number is checked again.
+    return below.withColumn("_place", place).where(F.col("_place") <= most).drop("_hash", "_place")
