@@ -12,6 +12,7 @@ from touchline.plans import traffic
 from touchline.plans.sql import reference_sql
 from touchline.sources import schemas
 from touchline.sources.storage import ChangelogTable, shared_folder
+from touchline.streaming import jobs as streams
 from touchline.streaming import queries as Q
 from touchline.streaming.sources import read_stream
 
@@ -227,3 +228,23 @@ def test_streaming_summary_reads_whole_log_when_snapshot_totals_are_missing(spar
     mart.attribution.compact(["visitor_id"], mart._attribution_schema, "99990101T000000000000Z", where=F.col("sign") > 0)
     assert mart.totals.latest_version() != mart.attribution.snapshot_split()[0]
     assert_same(mart.current_summary(), duck(odd_dir), reference_sql("campaign_mart"))
+
+
+def test_jobs_read_folders_of_part_files_and_later_files(spark, odd_dir):
+    """Each registered stream over tables in parts equals the batch result, also after another file arrives."""
+    folder = os.path.join(shared_folder(spark), "tests", "tables-" + os.path.basename(tempfile.mkdtemp()))
+    sessions = spark.read.parquet(f"{odd_dir}/sessions.parquet").repartition(4, "visit_date").cache()
+    early, late = sessions.where("crc32(visitor_id) % 3 > 0"), sessions.where("coalesce(crc32(visitor_id) % 3 = 0, true)")
+    early.write.parquet(f"{folder}/sessions.parquet")
+    for name in ("leads", "vk_ads", "ya_ads"):
+        spark.read.parquet(f"{odd_dir}/{name}.parquet").repartition(2).write.parquet(f"{folder}/{name}.parquet")
+    assert streams.sessions_append(spark, folder).count() == early.count()
+    streams.last_paid_touch(spark, folder)
+    late.coalesce(1).write.parquet(f"{folder}/sessions-2.parquet")
+    con = duck(odd_dir)
+    assert_same(streams.sessions_append(spark, folder), con, reference_sql("all_sessions"))
+    assert_same(streams.last_paid_touch(spark, folder), con, reference_sql("paid_last_touch"))
+    assert_same(streams.visitors_daily(spark, folder), con, reference_sql("distinct_visitors_daily"))
+    assert_same(streams.leads_daily(spark, folder), con, reference_sql("distinct_leads_daily"))
+    assert_same(streams.campaign_mart(spark, folder), con, reference_sql("campaign_mart"))
+    assert streams.approx_visitors_daily(spark, folder).count() > 0

@@ -4,19 +4,14 @@ Each job treats ``data_dir`` as the landing folder of its table's files,
 processes every file available now and returns the stored result. Its
 checkpoint and result live in a fixed folder under the shared folder, so a
 repeated call (after a stop, a crash or new files) resumes where the last one
-stopped and never counts a file twice. The folder name carries a hash of this
-library's code, so a changed version never resumes state written by another.
+stopped and never counts a file twice. The folder name carries the version of
+the stream's state, so state of another layout is never resumed.
 """
 
 from __future__ import annotations
 
-import hashlib
-from functools import lru_cache
-from pathlib import Path
-
 from pyspark.sql import DataFrame, SparkSession
-
-import touchline
+from pyspark.sql.types import StructType
 
 from touchline import config
 from touchline.plans.jobs import dataset_folder
@@ -26,27 +21,34 @@ from touchline.streaming import queries as Q
 from touchline.streaming.sources import read_stream
 
 
-@lru_cache(maxsize=1)
-def code_tag() -> str:
-    """Short hash of the library's Python and SQL sources."""
-    digest = hashlib.sha1()
-    root = Path(touchline.__file__).parent
-    for path in sorted([*root.rglob("*.py"), *root.rglob("*.sql")]):
-        digest.update(path.relative_to(root).as_posix().encode("utf-8"))
-        digest.update(path.read_bytes())
-    return digest.hexdigest()[:12]
+# Raised for a stream when the layout of its state or stored result changes; it then starts anew.
+STATE_VERSIONS = {
+    "sessions_append": 1,
+    "visitors_daily": 1,
+    "approx_visitors_daily": 1,
+    "leads_daily": 1,
+    "last_paid_touch": 1,
+    "campaign_mart": 1,
+}
+# Files of one micro-batch, so that a first run over a long history proceeds in parts.
+FILES_PER_BATCH = 1_000
 
 
 def _folder(spark: SparkSession, data_dir: str, name: str) -> str:
-    return dataset_folder(spark, data_dir, "streams", f"code-{code_tag()}", name)
+    return dataset_folder(spark, data_dir, "streams", f"{name}-v{STATE_VERSIONS[name]}")
+
+
+def _arriving(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
+    """Files of a table as they arrive: ``<name>*.parquet``, each a file or a folder of part files."""
+    return read_stream(spark, f"{data_dir.rstrip('/')}/{name}*.parquet", schema, max_files_per_trigger=FILES_PER_BATCH)
 
 
 def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_stream(spark, data_dir, schemas.SESSIONS, "sessions.parquet")
+    return _arriving(spark, data_dir, "sessions", schemas.SESSIONS)
 
 
 def _leads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_stream(spark, data_dir, schemas.LEADS, "leads.parquet")
+    return _arriving(spark, data_dir, "leads", schemas.LEADS)
 
 
 def sessions_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,5 +94,5 @@ def campaign_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     from touchline.streaming.mart import StreamingCampaignMart
 
     root = _folder(spark, data_dir, "campaign_mart")
-    feeds = {name: read_stream(spark, data_dir, schemas.AD_SPEND, f"{name}.parquet") for name in ("vk_ads", "ya_ads")}
+    feeds = {name: _arriving(spark, data_dir, name, schemas.AD_SPEND) for name in ("vk_ads", "ya_ads")}
     return StreamingCampaignMart(spark, root).run(_sessions(spark, data_dir), _leads(spark, data_dir), feeds)

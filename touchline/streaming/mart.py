@@ -72,7 +72,6 @@ class StreamingCampaignMart:
         self.summary = CommittedTable(spark, f"{self.root}/campaign_mart")
         self.compact_every = compact_every
         self._lock = threading.Lock()
-        self._writes = 0
         self.queries: list = []
 
     @property
@@ -117,8 +116,7 @@ class StreamingCampaignMart:
         added = attribute_touches(touch, leads).withColumn("sign", F.lit(1))
         order = new_run_id()
         self.attribution.append_change(earlier.unionByName(added), order)
-        self._writes += 1
-        if self.compact_every and self._writes % self.compact_every == 0:
+        if self.compact_every and len(self.attribution.snapshot_split()[1]) >= self.compact_every:
             self.compact_attribution()
 
     def _append(self, table: BatchTable, schema, batch: DataFrame, batch_id: int) -> None:
