@@ -95,3 +95,20 @@ def test_changelog_current_for_some_keys(spark):
     # The keys are picked out before the newest-row ranking, not after it.
     plan = some._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Window") < plan.index("LeftSemi")
+
+
+@pytest.mark.parametrize("change", ["renamed", "retyped", "extra", "missing"])
+def test_a_bad_second_file_is_rejected(spark, change):
+    folder = tempfile.mkdtemp(dir=os.path.join(shared_folder(spark)).removeprefix("file:"))
+    good = spark.createDataFrame([(dt.date(2024, 1, 1), "vk", "cpc", "a", 5)], schemas.AD_SPEND).coalesce(1)
+    bad = {
+        "renamed": good.withColumnRenamed("daily_spent", "spent"),
+        "retyped": good.withColumn("daily_spent", F.col("daily_spent").cast("string")),
+        "extra": good.withColumn("note", F.lit("x")),
+        "missing": good.drop("daily_spent"),
+    }[change]
+    good.write.mode("append").parquet(f"{folder}/t")
+    assert read_parquet_table(spark, f"{folder}/t", schemas.AD_SPEND).count() == 1
+    bad.write.mode("append").parquet(f"{folder}/t")
+    with pytest.raises(SchemaMismatchError):
+        read_parquet_table(spark, f"{folder}/t", schemas.AD_SPEND)

@@ -1,13 +1,14 @@
 """Reading the input tables with their declared schemas.
 
 A table lives at ``<data_dir>/<name>.parquet`` (a file or a folder of part
-files). Before reading, the file's own schema is checked against the declared
+files). Before reading, every file's own schema is checked against the declared
 one, so a renamed, missing, extra or retyped column fails the job instead of
 silently turning into NULLs.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,9 @@ from pyspark.sql import types as T
 from touchline.sources import schemas
 
 
+FOOTERS_AT_ONCE = 16
+
+
 class SchemaMismatchError(ValueError):
     """The stored columns or types differ from the declared schema."""
 
@@ -36,9 +40,16 @@ def check_schema(actual: T.StructType, declared: T.StructType, what: str) -> Non
 
 
 def read_parquet_table(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
-    """Read a Parquet table with a declared schema after validating its footer schema."""
-    check_schema(spark.read.parquet(path).schema, declared, path)
-    return spark.read.schema(declared).parquet(path)
+    """Read a Parquet table with a declared schema after validating the schema of each file.
+
+    Only file footers are read for that, several at a time.
+    """
+    table = spark.read.schema(declared).parquet(path)
+    check = lambda file: check_schema(spark.read.parquet(file).schema, declared, file)
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        for _ in pool.map(check, table.inputFiles()):
+            pass
+    return table
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
