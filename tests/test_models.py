@@ -15,22 +15,39 @@ from touchline.sources import schemas
 from touchline.sources.tables import read_inputs
 
 
-def test_spend_forecast_matches_polyfit(spark, odd_dir):
+def test_forecast_matches_polyfit_for_every_source(spark, odd_dir):
     inputs = read_inputs(spark, odd_dir)
-    got = forecasting.spend_forecast(M.campaign_mart(inputs.sessions, inputs.leads, inputs.ad_feeds), inputs.ad_feeds)
-    got = {(r.utm_source, r.forecast_date): r.spend_forecast for r in got.collect()}
+    summary = M.campaign_mart(inputs.sessions, inputs.leads, inputs.ad_feeds)
+    got = {(r.utm_source, r.forecast_date): r for r in forecasting.spend_forecast(summary, inputs.ad_feeds).collect()}
     ads = pd.concat([pd.read_parquet(f"{odd_dir}/{n}.parquet") for n in ("vk_ads", "ya_ads")])
-    ads = ads[ads.utm_medium.isin(["cpc", "cpm", "cpa", "youtube", "cpp", "tg", "social"]) & ads.utm_source.isin(["yandex", "vk"])]
-    ads = ads.dropna(subset=["campaign_date"])
-    for source, g in ads.groupby("utm_source"):
-        daily = g.groupby("campaign_date")["daily_spent"].sum(min_count=1).fillna(0)
-        x = np.array([(pd.Timestamp(d) - pd.Timestamp("1970-01-01")).days for d in daily.index], dtype=float)
-        slope, intercept = np.polyfit(x, daily.values.astype(float), 1)
-        last = max(daily.index)
-        for ahead in range(1, 8):
-            day = pd.Timestamp(last) + pd.Timedelta(days=ahead)
-            want = max(0.0, intercept + slope * (day - pd.Timestamp("1970-01-01")).days)
-            assert math.isclose(got[(source, day.strftime("%Y-%m-%d"))], want, rel_tol=1e-6, abs_tol=1e-6)
+    ads = ads[ads.utm_medium.isin(["cpc", "cpm", "cpa", "youtube", "cpp", "tg", "social"])].dropna(subset=["campaign_date"])
+    earned = pd.DataFrame([(r.utm_source, r.visit_date, r.revenue) for r in summary.collect()], columns=["utm_source", "day", "value"])
+    series = {"spend": ads.rename(columns={"campaign_date": "day", "daily_spent": "value"}), "revenue": earned}
+    last, number = max(ads.campaign_date), lambda d: (pd.Timestamp(d) - pd.Timestamp("1970-01-01")).days
+    sources = set()
+    for name, frame in series.items():
+        frame = frame.dropna(subset=["utm_source", "day"])
+        for source, group in frame.groupby(frame.utm_source.str.lower()):
+            sources.add(source)
+            daily = group.groupby("day")["value"].sum(min_count=1).fillna(0).astype(float)
+            x = np.array([number(d) for d in daily.index], float)
+            slope, intercept = np.polyfit(x, daily.values, 1) if len(x) > 1 else (0.0, daily.values[0])
+            for ahead in range(1, 8):
+                day = pd.Timestamp(last) + pd.Timedelta(days=ahead)
+                value = got[(source, day.strftime("%Y-%m-%d"))][f"{name}_forecast"]
+                assert math.isclose(value, max(0.0, intercept + slope * number(day)), rel_tol=1e-6, abs_tol=1e-4)
+    assert {source for source, _ in got} == sources and len(got) == 7 * len(sources)
+
+
+def test_forecast_of_a_source_without_revenue_is_unknown(spark):
+    day = dt.date(2024, 1, 1)
+    # Made-up spend of one source under two spellings, and no attributed click at all.
+    feed = spark.createDataFrame([(day, "VK", "cpc", "a", 10), (day + dt.timedelta(1), "vk", "cpc", "a", 20)], schemas.AD_SPEND)
+    empty = M.campaign_mart(spark.createDataFrame([], schemas.SESSIONS), spark.createDataFrame([], schemas.LEADS), [feed])
+    rows = forecasting.spend_forecast(empty, [feed], horizon_days=2).orderBy("forecast_date").collect()
+    assert [(r.utm_source, r.forecast_date, round(r.spend_forecast, 6), r.revenue_forecast) for r in rows] == [
+        ("vk", "2024-01-03", 30.0, None), ("vk", "2024-01-04", 40.0, None)
+    ]
 
 
 def test_propensity_learns_a_planted_signal(spark):
@@ -60,10 +77,10 @@ def test_propensity_learns_a_planted_signal(spark):
 
 def test_propensity_scores_every_open_lead_once(spark, odd_dir):
     scored = jobs.lead_sale_propensity(spark, odd_dir)
-    raw = spark.read.parquet(f"{odd_dir}/leads.parquet")
-    open_count = raw.where("status_id IS NULL OR status_id NOT IN (142, 143)").count()
+    current = {r.lead_id: r.status_id for r in jobs.upsert_leads(spark, odd_dir).collect() if r.lead_id is not None}
     rows = scored.collect()
-    assert len(rows) == open_count
+    ids = [r.lead_id for r in rows if r.lead_id is not None]
+    assert sorted(ids) == sorted(lead for lead, status in current.items() if status not in (142, 143))
     assert all(0.0 <= r.won_probability <= 1.0 for r in rows)
 
 

@@ -73,6 +73,27 @@ def unit_economics(
     )
 
 
+def unit_economics_of_totals(mart: DataFrame, sessions: DataFrame, leads: DataFrame) -> DataFrame:
+    """The summary's cost, purchases and revenue over all distinct visitors and leads.
+
+    One row with the totals and the ratios of :func:`unit_economics`, NULL where
+    a divisor is 0 or an operand is missing.
+    """
+    totals = mart.agg(
+        F.sum("purchases_count").alias("purchases_count"), F.sum("total_cost").alias("total_cost"), F.sum("revenue").alias("revenue")
+    )
+    visitors = sessions.agg(F.count_distinct("visitor_id").alias("visitors_count"))
+    distinct_leads = leads.agg(F.count_distinct("lead_id").alias("leads_count"))
+    # Each side is one row.
+    return visitors.crossJoin(distinct_leads).crossJoin(totals).select(
+        "*",
+        X.rounded_ratio("total_cost", "visitors_count").alias("cpu"),
+        X.rounded_ratio("total_cost", "leads_count").alias("cpl"),
+        X.rounded_ratio("total_cost", "purchases_count").alias("cppu"),
+        X.rounded_ratio(F.col("revenue") - F.col("total_cost"), "total_cost", 100).alias("roi"),
+    )
+
+
 def channel_unit_economics(mart: DataFrame) -> DataFrame:
     """Cost per visitor, lead and paying user and ROI per source (NULL a group)."""
     totals = mart.groupBy("utm_source").agg(

@@ -2,70 +2,60 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline import config
 from touchline.functions import expressions as X
 from touchline.operators.spend import paid_spend, stack
+from touchline.sources.storage import cut_lineage
+
+
+def _day_number(day: Column) -> Column:
+    return F.datediff(day, F.lit("1970-01-01").cast("date")).cast("double")
 
 
 def _trend(series: DataFrame, value: str) -> DataFrame:
-    """Least-squares line value = a + b * day per utm_source, from grouped sums only."""
-    x = F.datediff(F.col("day"), F.lit("1970-01-01").cast("date")).cast("double")
-    y = F.col(value).cast("double")
-    sums = series.groupBy("utm_source").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(x).alias("sx"),
-        F.sum(y).alias("sy"),
-        F.sum(x * y).alias("sxy"),
-        F.sum(x * x).alias("sxx"),
-        F.max("day").alias("last_day"),
-    )
-    denominator = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denominator != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denominator).otherwise(0.0)
-    return sums.select(
-        "utm_source",
-        "last_day",
-        slope.alias(f"{value}_slope"),
-        ((F.col("sy") - slope * F.col("sx")) / F.col("n")).alias(f"{value}_intercept"),
+    """Least-squares line value = a + b * day per utm_source; a flat one through a single day."""
+    x, y = _day_number(F.col("day")), F.col(value).cast("double")
+    return series.groupBy("utm_source").agg(
+        F.coalesce(F.regr_slope(y, x), F.lit(0.0)).alias(f"{value}_slope"),
+        F.coalesce(F.regr_intercept(y, x), F.avg(y)).alias(f"{value}_intercept"),
+        F.max("day").alias(f"{value}_last_day"),
     )
 
 
-def spend_forecast(
-    mart: DataFrame,
-    feeds: Sequence[DataFrame],
-    horizon_days: int = 7,
-    sources: Iterable[str] = config.AD_SOURCES,
-) -> DataFrame:
+def spend_forecast(mart: DataFrame, feeds: Sequence[DataFrame], horizon_days: int = 7) -> DataFrame:
     """Daily spend and attributed revenue for the ``horizon_days`` after the history.
 
     Spend is the full paid spend of both feeds per day and source; revenue is
-    the campaign summary's revenue per click day and source. Each series gets
-    its own least-squares trend line; forecasts below zero are reported as 0.
-    Days without data are not filled in.
+    the campaign summary's revenue per click day and source. Sources are
+    lower-cased, and each one with any history is forecast, from the day after
+    the last day of spend of any source. Each series gets its own least-squares
+    trend line; forecasts below zero are reported as 0, and a series without
+    history as NULL. Days without data are not filled in.
     """
-    sources = list(sources)
+    source = F.lower("utm_source").alias("utm_source")
     spend = (
         stack([paid_spend(f).select("campaign_date", "utm_source", "daily_spent") for f in feeds])
-        .where(X.in_set("utm_source", sources) & F.col("campaign_date").isNotNull())
-        .groupBy(F.col("campaign_date").alias("day"), "utm_source")
+        .where(F.col("campaign_date").isNotNull() & F.col("utm_source").isNotNull())
+        .groupBy(F.col("campaign_date").alias("day"), source)
         .agg(F.coalesce(F.sum("daily_spent"), F.lit(0)).alias("spend"))
     )
     revenue = (
-        mart.where(X.in_set("utm_source", sources) & F.col("visit_date").isNotNull())
-        .groupBy(F.to_date("visit_date").alias("day"), "utm_source")
+        mart.where(F.col("visit_date").isNotNull() & F.col("utm_source").isNotNull())
+        .groupBy(F.to_date("visit_date").alias("day"), source)
         .agg(F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue"))
     )
-    lines = _trend(spend, "spend").join(_trend(revenue, "revenue").drop("last_day"), "utm_source", "full")
+    lines = cut_lineage(_trend(spend, "spend").join(_trend(revenue, "revenue"), "utm_source", "full"))
+    last_day = lines.agg(F.coalesce(F.max("spend_last_day"), F.max("revenue_last_day"))).first()[0]
+    day = F.date_add(F.lit(last_day).cast("date"), F.col("ahead"))
+    at_least_zero = lambda value: F.when(value < 0, 0.0).otherwise(value)
     ahead = lines.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("ahead"))
-    day = F.date_add(F.col("last_day"), F.col("ahead"))
-    x = F.datediff(day, F.lit("1970-01-01").cast("date")).cast("double")
-    return ahead.where(F.col("last_day").isNotNull()).select(
+    return ahead.select(
         "utm_source",
         X.day_text(day).alias("forecast_date"),
-        F.greatest(F.lit(0.0), F.col("spend_intercept") + F.col("spend_slope") * x).alias("spend_forecast"),
-        F.greatest(F.lit(0.0), F.col("revenue_intercept") + F.col("revenue_slope") * x).alias("revenue_forecast"),
+        at_least_zero(F.col("spend_intercept") + F.col("spend_slope") * _day_number(day)).alias("spend_forecast"),
+        at_least_zero(F.col("revenue_intercept") + F.col("revenue_slope") * _day_number(day)).alias("revenue_forecast"),
     )

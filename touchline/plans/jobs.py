@@ -183,6 +183,12 @@ def funnel_paid(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnels.funnel_paid(inputs.sessions, inputs.leads)
 
 
+def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The general funnel over the paid attribution detail."""
+    inputs = data_inputs(spark, data_dir)
+    return funnels.conversion_funnel(T.attribute_leads(inputs.sessions, inputs.leads, config.PAID_MEDIUMS))
+
+
 def funnel_organic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitors, leads, sales and conversion rates of last organic visits."""
     inputs = data_inputs(spark, data_dir)
@@ -222,6 +228,20 @@ def unit_economics(spark: SparkSession, data_dir: str) -> DataFrame:
     return economics.unit_economics(summary_of(data_inputs(spark, data_dir)))
 
 
+def unit_economics_own_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit economics divided by the data's own visitor and lead totals."""
+    inputs = data_inputs(spark, data_dir)
+    return economics.unit_economics_of_totals(summary_of(inputs), inputs.sessions, inputs.leads)
+
+
+def visitor_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered paid and organic touches of each converting visitor up to the first lead."""
+    inputs = data_inputs(spark, data_dir)
+    from touchline.plans import path_models
+
+    return path_models.visitor_journeys(inputs.sessions, inputs.leads)
+
+
 def channel_unit_economics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost per visitor, lead and paying user, and ROI, per source."""
     return economics.channel_unit_economics(summary_of(data_inputs(spark, data_dir)))
@@ -391,7 +411,7 @@ def shapley_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next week's daily spend and attributed revenue per ad platform."""
+    """Next week's daily spend and attributed revenue per ad source."""
     from touchline.plans import forecasting
 
     inputs = data_inputs(spark, data_dir)
@@ -400,10 +420,11 @@ def spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lead_sale_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Won-sale probability of every open lead."""
+    from touchline.operators.leads import in_export_order, upsert_leads as merge
     from touchline.plans import propensity
 
-    inputs = data_inputs(spark, data_dir)
-    return propensity.lead_sale_propensity(inputs.sessions, inputs.leads)
+    leads = merge(None, in_export_order(read_leads(spark, data_dir)))
+    return propensity.lead_sale_propensity(read_sessions(spark, data_dir), leads)
 
 
 def sessions_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -448,11 +469,11 @@ def ingest_leads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the leads export into the stored current-leads table and publish it whole."""
-    from touchline.operators.leads import upsert_leads as merge
+    from touchline.operators.leads import in_export_order, upsert_leads as merge
 
     table = stored_table(spark, data_dir, "leads_current")
     current = table.read() if table.latest_version() else None
-    return table.read(table.write(merge(current, read_leads(spark, data_dir))))
+    return table.read(table.write(merge(current, in_export_order(read_leads(spark, data_dir)))))
 
 
 def ingest_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:

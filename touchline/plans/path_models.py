@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline import config
+from touchline.functions import expressions as X
 from touchline.operators.joins import first_per_group
 from touchline.operators.timelines import previous_values
 from touchline.sources.storage import cut_lineage
@@ -183,3 +185,29 @@ def shapley_channel_attribution(sessions: DataFrame, leads: DataFrame) -> DataFr
         F.count_if(F.col("converted")).alias("converting_visitors"),
         F.sum(F.when(F.col("converted"), F.col("share")).otherwise(F.lit(0.0))).alias("shapley_conversions"),
     )
+
+
+def visitor_journeys(sessions: DataFrame, leads: DataFrame) -> DataFrame:
+    """Every paid and organic touch of converting visitors up to their first lead, numbered in order.
+
+    A touch needs a visit time at or before the visitor's earliest lead. Ties in
+    time go by lower-cased source, medium and campaign, NULLs last. Journeys are
+    numbered after the join, so only converting visitors' touches are sorted.
+    """
+    converted = (
+        leads.where(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull())
+        .groupBy("visitor_id")
+        .agg(F.min("created_at").alias("converted_at"))
+    )
+    touch_type = F.when(X.in_set("medium", config.PAID_MEDIUMS), "paid").when(F.col("medium") == "organic", "organic")
+    touches = sessions.select(
+        "visitor_id", "visit_date", touch_type.alias("touch_type"), F.lower("source").alias("utm_source"),
+        F.col("medium").alias("utm_medium"), F.col("campaign").alias("utm_campaign"),
+    ).where(F.col("touch_type").isNotNull())
+    order = [F.col(c).asc_nulls_last() for c in ("visit_date", "utm_source", "utm_medium", "utm_campaign")]
+    step = F.row_number().over(Window.partitionBy("visitor_id").orderBy(*order)).cast("bigint")
+    return (
+        touches.join(converted, "visitor_id")
+        .where(F.col("visit_date") <= F.col("converted_at"))
+        .select("visitor_id", step.alias("step"), "visit_date", "touch_type", "utm_source", "utm_medium", "utm_campaign", "converted_at")
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +13,11 @@ from touchline import config
 from touchline.functions import expressions as X
 from touchline.operators.joins import HOT_KEY_ROWS, split_lookup_join
 from touchline.operators.touch import last_touch
+from touchline.sources.storage import cut_lineage
 
 CATEGORICAL = ("touch_source", "touch_medium", "touch_campaign")
 CLOSED_STATUSES = (config.WON_STATUS, config.LOST_STATUS)
+HASHED_FEATURES = 1 << 14
 
 
 def lead_features(sessions: DataFrame, leads: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
@@ -46,12 +48,13 @@ def lead_features(sessions: DataFrame, leads: DataFrame, hot_key_rows: int = HOT
 
 
 def sale_model() -> Pipeline:
-    """One-hot channel features plus delay, into a regularised logistic regression."""
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + ["touched", "log_delay_hours"], outputCol="features")
+    """Hashed channel features plus delay, into a regularised logistic regression.
+
+    Hashing bounds the number of features, however many campaign names there are.
+    """
+    hasher = FeatureHasher(inputCols=[*CATEGORICAL, "touched", "log_delay_hours"], outputCol="features", numFeatures=HASHED_FEATURES)
     regression = LogisticRegression(featuresCol="features", labelCol="won", regParam=0.01, maxIter=50)
-    return Pipeline(stages=[*indexers, encoder, assembler, regression])
+    return Pipeline(stages=[hasher, regression])
 
 
 def closed_leads(features: DataFrame) -> DataFrame:
@@ -63,10 +66,11 @@ def closed_leads(features: DataFrame) -> DataFrame:
 def lead_sale_propensity(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     """Fit on closed leads (won or lost status) and score every open lead.
 
+    ``leads`` has one current row per lead (see :mod:`touchline.operators.leads`).
     Training and scoring run as distributed Spark ML jobs; only the fitted
     coefficients live on the driver.
     """
-    features = lead_features(sessions, leads)
+    features = cut_lineage(lead_features(sessions, leads))
     model = sale_model().fit(closed_leads(features))
     open_leads = features.where(~F.col("status_id").isin(*CLOSED_STATUSES) | F.col("status_id").isNull())
     scored = model.transform(open_leads)
