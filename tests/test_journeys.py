@@ -36,3 +36,17 @@ def test_own_totals(spark):
     assert tuple(row) == (3, 3, 2, 100, 250, Decimal("33.33"), Decimal("33.33"), Decimal("50.00"), Decimal("150.00"))
     (row,) = economics.unit_economics_of_totals(summary.limit(0), sessions.limit(0), leads.limit(0)).collect()
     assert tuple(row) == (0, 0, None, None, None, None, None, None, None)
+
+
+def test_spend_coverage(spark):
+    day = dt.date(2024, 1, 1)
+    # Made-up spend: one key as clicked, one spelt otherwise, one never clicked, one without a campaign.
+    feed = spark.createDataFrame(
+        [(day, "vk", "cpc", "a", 60), (day, "VK", "cpc", "A ", 30), (day, "vk", "cpc", "b", 5), (day, "vk", "cpc", None, None), (day, "vk", "email", "a", 9)],
+        schemas.AD_SPEND,
+    )
+    summary = spark.createDataFrame([("2024-01-01", "vk", "cpc", "a"), ("2024-01-01", "vk", "cpc", None)], "visit_date string, utm_source string, utm_medium string, utm_campaign string")
+    rows = economics.campaign_spend_coverage(summary, [feed]).orderBy("utm_campaign").collect()
+    assert [tuple(r)[3:] for r in rows] == [
+        (None, None, 0, None, False), ("a", 90, 60, Decimal("66.67"), True), ("b", 5, 0, Decimal("0.00"), False)
+    ]

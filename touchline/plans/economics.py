@@ -143,3 +143,27 @@ def unattributed_spend(mart: DataFrame, feeds: Sequence[DataFrame]) -> DataFrame
     return keys.join(matched, ["visit_date", *UTM_KEY], "left_anti").select(
         "campaign_date", *UTM_KEY, "total_spent"
     )
+
+
+def campaign_spend_coverage(mart: DataFrame, feeds: Sequence[DataFrame]) -> DataFrame:
+    """How much of each campaign day's paid spend the summary attributes.
+
+    The summary takes spend whose day and UTM key equal those of a click. Here
+    spend is grouped by the key in plain spelling (source and campaign
+    lower-cased and trimmed), and ``spelling_mismatch`` marks groups in which
+    some spend is missed although a click has the same plain key.
+    """
+    key, plain = ["campaign_date", "utm_source", "utm_medium", "utm_campaign"], lambda c: F.trim(F.lower(c))
+    spelled = {"utm_source": plain("utm_source"), "utm_campaign": plain("utm_campaign")}
+    spend = stack([paid_spend(feed).select(*key, "daily_spent") for feed in feeds]).groupBy(*key).agg(F.sum("daily_spent").alias("spent"))
+    clicks = mart.select(F.to_date("visit_date").alias("campaign_date"), *key[1:]).dropna()
+    exact = clicks.distinct().withColumn("attributed", F.lit(True))
+    similar = clicks.withColumns(spelled).distinct().withColumn("clicked", F.lit(True))
+    joined = spend.join(exact, key, "left").withColumns(spelled).join(similar, key, "left")
+    totals = joined.groupBy(*key).agg(
+        F.sum("spent").alias("total_spent"),
+        F.coalesce(F.sum(F.when(F.col("attributed"), F.col("spent"))), F.lit(0)).alias("attributed_spent"),
+        F.coalesce(F.bool_or(F.col("attributed").isNull() & F.col("clicked").isNotNull()), F.lit(False)).alias("spelling_mismatch"),
+    )
+    coverage = X.rounded_ratio("attributed_spent", "total_spent", 100)
+    return totals.select(*key, "total_spent", "attributed_spent", coverage.alias("coverage"), "spelling_mismatch")

@@ -234,6 +234,12 @@ def unit_economics_own_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return economics.unit_economics_of_totals(summary_of(inputs), inputs.sessions, inputs.leads)
 
 
+def campaign_spend_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each campaign day's paid spend that the summary attributes."""
+    inputs = data_inputs(spark, data_dir)
+    return economics.campaign_spend_coverage(summary_of(inputs), inputs.ad_feeds)
+
+
 def visitor_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered paid and organic touches of each converting visitor up to the first lead."""
     inputs = data_inputs(spark, data_dir)

@@ -22,6 +22,8 @@ def recommended_conf(shuffle_partitions: int | None = None) -> dict[str, str]:
         # Split a skewed join even when the step after it (an aggregate on the
         # same key) then needs its own shuffle, as in the cohort report.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Delete intermediate results once no DataFrame refers to them.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
     }
     if shuffle_partitions:
