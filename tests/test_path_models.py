@@ -1,13 +1,16 @@
 """Path-based attribution against direct computations on small data."""
 
+import datetime as dt
 import itertools
 import math
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from touchline.plans import path_models as P
+from touchline.sources import schemas
 
 
 @pytest.fixture(scope="module")
@@ -38,29 +41,72 @@ def test_transition_counts_match_ordered_paths(odd_frames, odd_dir):
     assert got == expected
 
 
-def test_removal_effects_match_one_solve_per_channel(odd_frames):
-    counts = P.transition_counts(*odd_frames).toPandas()
-    fast = P.removal_effects(counts).set_index("channel")
-    states = [P.START, *fast.index]
-    idx = {s: i for i, s in enumerate(states)}
-    totals = counts.groupby("from_state")["n"].sum()
-
-    def conversion_probability(removed):
-        q = np.zeros((len(states), len(states)))
-        r = np.zeros(len(states))
-        for row in counts.itertuples(index=False):
-            p = row.n / totals[row.from_state]
-            if row.to_state == P.CONVERSION:
-                r[idx[row.from_state]] += p
-            elif row.to_state in idx and row.to_state != removed:
-                q[idx[row.from_state], idx[row.to_state]] += p
+def removal_effects_by_solving(counts):
+    """Each channel's removal effect from one linear solve with and one without it."""
+    states = [P.START, *sorted({s for s, _ in counts} - {P.START})]
+    totals = {s: sum(n for (a, _), n in counts.items() if a == s) for s in states}
+
+    def conversion_probability(removed=None):
+        q, r = np.zeros((len(states), len(states))), np.zeros(len(states))
+        for (a, b), n in counts.items():
+            if b == P.CONVERSION:
+                r[states.index(a)] += n / totals[a]
+            elif b in states and b != removed:
+                q[states.index(a), states.index(b)] += n / totals[a]
         return np.linalg.solve(np.eye(len(states)) - q, r)[0]
 
-    base = conversion_probability(None)
-    for channel in fast.index:
-        assert math.isclose(fast.loc[channel, "removal_effect"], max(0.0, 1 - conversion_probability(channel) / base), abs_tol=1e-9)
-    conversions = counts.loc[counts.to_state == P.CONVERSION, "n"].sum()
-    assert math.isclose(fast["credited_conversions"].sum(), conversions)
+    base = conversion_probability()
+    return {c: 1 - conversion_probability(c) / base for c in states[1:]}
+
+
+def check_removal_effects(spark, counts):
+    table = spark.createDataFrame([(a, b, n) for (a, b), n in counts.items()], "from_state string, to_state string, n bigint")
+    got = {r.channel: r for r in P.removal_effects(table).collect()}
+    expected = removal_effects_by_solving(counts)
+    assert got.keys() == expected.keys()
+    for channel, effect in expected.items():
+        assert math.isclose(got[channel].removal_effect, effect, abs_tol=1e-9)
+    conversions = sum(n for (_, b), n in counts.items() if b == P.CONVERSION)
+    assert math.isclose(sum(r.credited_conversions for r in got.values()), conversions)
+
+
+def test_removal_effects_match_one_solve_per_channel(spark, odd_frames):
+    check_removal_effects(spark, {(r.from_state, r.to_state): r.n for r in P.transition_counts(*odd_frames).collect()})
+
+
+def test_removal_effects_of_long_journeys(spark):
+    """Journeys of thousands of steps, a channel that mostly follows itself, and one that never converts."""
+    check_removal_effects(spark, {
+        (P.START, "a"): 8, (P.START, "b"): 2, ("a", "a"): 90_000, ("a", "b"): 30_000, ("b", "a"): 29_995, ("b", "c"): 4,
+        ("a", P.CONVERSION): 3, ("b", P.NULL): 3, ("c", P.NULL): 4,
+    })
+
+
+def test_removal_effects_without_conversions(spark, odd_frames):
+    sessions, leads = odd_frames
+    rows = P.markov_channel_attribution(sessions, leads.limit(0)).collect()
+    assert rows and all(r.removal_effect == 0 and r.credited_conversions == 0 for r in rows)
+    assert P.markov_channel_attribution(sessions.limit(0), leads).count() == 0
+
+
+def test_a_visitor_with_a_third_of_all_visits_is_not_gathered(spark):
+    """The visits of a hot visitor stay in the tasks that read them."""
+    t = dt.datetime(2024, 1, 1, 9)
+    # Made-up visits: every third one is by the same visitor.
+    visits = [("hot" if i % 3 == 0 else f"v{i}", t + dt.timedelta(minutes=i), "vk", "cpc", None) for i in range(600)]
+    sessions = spark.createDataFrame(visits, schemas.SESSIONS).repartition(4)
+    leads = spark.createDataFrame([("hot", "1", t + dt.timedelta(minutes=300), 1, None, 142)], schemas.LEADS)
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        hot = P.journeys(sessions, leads, hot_key_rows=50).where("visitor_id = 'hot'")
+        per_task = hot.groupBy(F.spark_partition_id()).count().collect()
+        steps = {(r.visitor_id, r.step) for r in P.visitor_journeys(sessions, leads, hot_key_rows=50).collect()}
+    finally:
+        spark.conf.set(key, before)
+    assert sum(r["count"] for r in per_task) == 101 and len(per_task) > 1
+    assert steps == {("hot", step) for step in range(1, 102)}
 
 
 def shapley_by_permutations(sets):
@@ -78,10 +124,6 @@ def shapley_by_permutations(sets):
 
 
 def test_shapley_matches_permutation_enumeration(spark):
-    import datetime as dt
-
-    from touchline.sources import schemas
-
     t = dt.datetime(2024, 1, 1, 9)
     # Made-up visitors: a converts after vk and yandex, b after vk only, c after three channels, d never.
     visits = [("a", t, "vk", "cpc", None), ("a", t, "Yandex", "cpc", None), ("b", t, "vk", "cpc", None),
@@ -94,9 +136,3 @@ def test_shapley_matches_permutation_enumeration(spark):
     assert got.keys() == expected.keys()
     for channel, value in expected.items():
         assert math.isclose(got[channel], value)
-
-
-def test_markov_refuses_more_channels_than_it_can_solve(odd_frames):
-    sessions, leads = odd_frames[0], odd_frames[1]
-    with pytest.raises(P.TooManyChannelsError):
-        P.markov_channel_attribution(sessions, leads, max_channels=1)

@@ -7,22 +7,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Row bound under which a side is broadcast to every executor (about 20 MB for
-# the narrow spend-key rows this is used with).
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark df for broadcast only if it has at most max_rows rows.
-
-    The check runs a bounded count (it stops after max_rows + 1 rows), so a
-    side that unexpectedly grows falls back to a shuffle join instead of
-    overflowing executor memory.
-    """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
-
-
 def first_per_group(df: DataFrame, keys: Iterable[str], order: Iterable[Column]) -> DataFrame:
     """The first row of each key group under the given order.
 

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions import expressions as X
-from touchline.operators.joins import broadcast_if_small
 from touchline.operators.spend import UTM_KEY, spend_by_key
 from touchline.operators.touch import attribute_visitors
 
@@ -98,10 +97,10 @@ def summarise_signed(changes: DataFrame) -> DataFrame:
 def attach_spend(summary: DataFrame, spend: DataFrame) -> DataFrame:
     """Attach each key's spend (NULL when none matches) to the visitor summary.
 
-    The spend side has one row per day and key and is broadcast when its
-    checked size allows.
+    The spend side has one row per day and key; Spark chooses the join from
+    its size at run time.
     """
-    return summary.join(broadcast_if_small(spend), list(MART_KEY), "left").select(*MART_COLUMNS)
+    return summary.join(spend, list(MART_KEY), "left").select(*MART_COLUMNS)
 
 
 def campaign_mart_from(attributed: DataFrame, spend: DataFrame) -> DataFrame:

@@ -42,6 +42,19 @@ def last_touch(sessions: DataFrame, mediums: Iterable[str] = config.PAID_MEDIUMS
     return first_per_group(touches(sessions, mediums), ["visitor_id"], X.last_visit_order())
 
 
+def last_click_keys(sessions: DataFrame, mediums: Iterable[str] = config.PAID_MEDIUMS) -> DataFrame:
+    """The click days and UTM keys of the daily campaign summary, one row per visitor.
+
+    They depend only on each visitor's last visit, so leads are not read.
+    """
+    return last_touch(sessions, mediums).select(
+        X.day_text("visit_date").alias("visit_date"),
+        F.lower("source").alias("utm_source"),
+        F.col("medium").alias("utm_medium"),
+        F.col("campaign").alias("utm_campaign"),
+    )
+
+
 def first_touch(sessions: DataFrame, mediums: Iterable[str] = config.PAID_MEDIUMS) -> DataFrame:
     """Each visitor's first visit with a known time among those in ``mediums``."""
     known = touches(sessions, mediums).where(F.col("visit_date").isNotNull())

@@ -133,30 +133,31 @@ def ad_spend_by_source_daily(feeds: Sequence[DataFrame], mediums: Iterable[str]
     return rows.groupBy("campaign_date", "utm_source").agg(F.sum("daily_spent").alias("total_spent"))
 
 
-def unattributed_spend(mart: DataFrame, feeds: Sequence[DataFrame]) -> DataFrame:
+def unattributed_spend(clicks: DataFrame, feeds: Sequence[DataFrame]) -> DataFrame:
     """Paid spend keys that no summary row matches (or that have a NULL part).
 
-    An anti join keeps keys with a NULL part, since NULL never equals anything.
+    ``clicks`` holds the summary's click days and UTM keys, repeated or not. An anti join keeps keys with a NULL part, since NULL never equals anything.
     """
     keys = spend_keys(feeds).withColumn("visit_date", X.day_text("campaign_date"))
-    matched = mart.select("visit_date", *UTM_KEY).distinct()
+    matched = clicks.select("visit_date", *UTM_KEY).distinct()
     return keys.join(matched, ["visit_date", *UTM_KEY], "left_anti").select(
         "campaign_date", *UTM_KEY, "total_spent"
     )
 
 
-def campaign_spend_coverage(mart: DataFrame, feeds: Sequence[DataFrame]) -> DataFrame:
+def campaign_spend_coverage(click_keys: DataFrame, feeds: Sequence[DataFrame]) -> DataFrame:
     """How much of each campaign day's paid spend the summary attributes.
 
     The summary takes spend whose day and UTM key equal those of a click. Here
     spend is grouped by the key in plain spelling (source and campaign
     lower-cased and trimmed), and ``spelling_mismatch`` marks groups in which
-    some spend is missed although a click has the same plain key.
+    some spend is missed although a click has the same plain key. ``click_keys``
+    holds the summary's click days and UTM keys, repeated or not.
     """
     key, plain = ["campaign_date", "utm_source", "utm_medium", "utm_campaign"], lambda c: F.trim(F.lower(c))
     spelled = {"utm_source": plain("utm_source"), "utm_campaign": plain("utm_campaign")}
     spend = stack([paid_spend(feed).select(*key, "daily_spent") for feed in feeds]).groupBy(*key).agg(F.sum("daily_spent").alias("spent"))
-    clicks = mart.select(F.to_date("visit_date").alias("campaign_date"), *key[1:]).dropna()
+    clicks = click_keys.select(F.to_date("visit_date").alias("campaign_date"), *key[1:]).dropna()
     exact = clicks.distinct().withColumn("attributed", F.lit(True))
     similar = clicks.withColumns(spelled).distinct().withColumn("clicked", F.lit(True))
     joined = spend.join(exact, key, "left").withColumns(spelled).join(similar, key, "left")

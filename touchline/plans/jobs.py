@@ -237,7 +237,7 @@ def unit_economics_own_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_spend_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each campaign day's paid spend that the summary attributes."""
     inputs = data_inputs(spark, data_dir)
-    return economics.campaign_spend_coverage(summary_of(inputs), inputs.ad_feeds)
+    return economics.campaign_spend_coverage(T.last_click_keys(inputs.sessions), inputs.ad_feeds)
 
 
 def visitor_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,7 +266,7 @@ def ad_spend_by_source_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def unattributed_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid spend keys that no campaign-summary row matches."""
     inputs = data_inputs(spark, data_dir)
-    return economics.unattributed_spend(summary_of(inputs), inputs.ad_feeds)
+    return economics.unattributed_spend(T.last_click_keys(inputs.sessions), inputs.ad_feeds)
 
 
 DASHBOARD_REPORTS = (

@@ -9,28 +9,27 @@ visits and end without conversion.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline import config
 from touchline.functions import expressions as X
-from touchline.operators.joins import first_per_group
-from touchline.operators.timelines import previous_values
+from touchline.operators.joins import HOT_KEY_ROWS, first_per_group, split_lookup_join
+from touchline.operators.timelines import previous_values, running_sums
 from touchline.sources.storage import cut_lineage
 
 START, CONVERSION, NULL = "(start)", "(conversion)", "(null)"
 
 
-def journeys(sessions: DataFrame, leads: DataFrame) -> DataFrame:
-    """Journey visits: visitor_id, t, channel, tie-break columns, converted flag."""
-    first_lead = (
-        leads.where(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull())
-        .groupBy("visitor_id")
-        .agg(F.min("created_at").alias("first_lead"))
-    )
-    visits = sessions.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()).select(
+def first_leads(leads: DataFrame) -> DataFrame:
+    """Each known visitor's earliest lead time."""
+    known = leads.where(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull())
+    return known.groupBy("visitor_id").agg(F.min("created_at").alias("first_lead"))
+
+
+def channel_visits(sessions: DataFrame) -> DataFrame:
+    """Visits of known visitors at known times, labelled with their channel."""
+    return sessions.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()).select(
         "visitor_id",
         F.col("visit_date").alias("t"),
         F.coalesce(F.lower("source"), F.lit("(none)")).alias("channel"),
@@ -38,7 +37,15 @@ def journeys(sessions: DataFrame, leads: DataFrame) -> DataFrame:
         "medium",
         "campaign",
     )
-    joined = visits.join(first_lead, "visitor_id", "left")
+
+
+def journeys(sessions: DataFrame, leads: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Journey visits: visitor_id, t, channel, tie-break columns, converted flag.
+
+    Visitors with more than ``hot_key_rows`` visits look up their first lead by
+    broadcast, so their visits stay spread over the tasks that read them.
+    """
+    joined = split_lookup_join(channel_visits(sessions), first_leads(leads), "visitor_id", hot_key_rows)
     return joined.where(F.col("first_lead").isNull() | (F.col("t") <= F.col("first_lead"))).select(
         "visitor_id",
         "t",
@@ -56,7 +63,7 @@ def _visit_order(descending: bool = False):
     return [F.col(c).desc_nulls_first() if descending else F.col(c).asc_nulls_last() for c in cols]
 
 
-def transition_counts(sessions: DataFrame, leads: DataFrame) -> DataFrame:
+def transition_counts(sessions: DataFrame, leads: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Counts of (from_state, to_state) steps over all journeys.
 
     Identical steps at one instant are first collapsed with their count (a
@@ -66,7 +73,7 @@ def transition_counts(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     last row from a partial top-1, so no window holds a whole journey.
     """
     steps = cut_lineage(
-        journeys(sessions, leads)
+        journeys(sessions, leads, hot_key_rows)
         .groupBy("visitor_id", "t", "source", "medium", "campaign", "channel")
         .agg(F.count(F.lit(1)).alias("n"), F.max("converted").alias("converted"))
     )
@@ -88,80 +95,83 @@ def transition_counts(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     return repeats.unionByName(entering).unionByName(leaving).groupBy("from_state", "to_state").agg(F.sum("n").alias("n"))
 
 
-def removal_effects(counts: pd.DataFrame) -> pd.DataFrame:
+# The expected visits are complete once no more than this share of journeys is still under way.
+UNFINISHED = 1e-15
+
+
+def expected_visits(chances: DataFrame) -> DataFrame:
+    """How often a journey now in ``from_state`` is expected to enter ``to_state``, its present state included.
+
+    ``chances`` holds the chance ``p`` of every step between states of an
+    absorbing chain. The expected visits are the sum of all powers of the steps
+    between states that don't absorb. Each pass multiplies both the sum so far
+    and the latest power by that power, which doubles the number of steps
+    covered, so the passes grow with the logarithm of the longest journeys.
+    """
+    inner = chances.where(~F.col("to_state").isin(CONVERSION, NULL))
+    states = chances.select("from_state").distinct()
+    table = cut_lineage(
+        states.select(F.lit(True).alias("summed"), "from_state", F.col("from_state").alias("to_state"), F.lit(1.0).alias("p"))
+        .unionByName(inner.select(F.lit(False).alias("summed"), "from_state", "to_state", "p"))
+    )
+    while True:
+        power = table.where(~F.col("summed"))
+        under_way = power.groupBy("from_state").agg(F.sum("p").alias("p")).agg(F.max("p")).first()[0]
+        if not under_way or under_way < UNFINISHED:
+            return table.where("summed").select("from_state", "to_state", "p")
+        onward = power.select(F.col("from_state").alias("via"), F.col("to_state").alias("next"), F.col("p").alias("q"))
+        products = table.join(onward, F.col("to_state") == F.col("via")).select(
+            "summed", "from_state", F.col("next").alias("to_state"), (F.col("p") * F.col("q")).alias("p")
+        )
+        added = products.unionByName(table.where("summed")).groupBy("summed", "from_state", "to_state")
+        table = cut_lineage(added.agg(F.sum("p").alias("p")).where(F.col("p") > 0))
+
+
+def removal_effects(counts: DataFrame) -> DataFrame:
     """Removal effect and credited conversions per channel from transition counts.
 
-    The chain's transient states are the start and the channels; conversion
-    and null absorb. p is the probability of reaching conversion from the
-    start; removing a channel redirects every step into it to null. Each
-    removal is a rank-one change of (I - Q), so all of them follow from one
-    inverse (Sherman-Morrison) instead of one solve per channel.
+    The chain's inner states are the start and the channels; conversion and null
+    absorb. Removing a channel redirects every step into it to null, which loses
+    the journeys that would have reached the channel and then converted. The
+    chance of ever reaching a channel is its expected visits from the start over
+    those from itself. Steps from a channel to itself only delay the next step
+    and are left out.
     """
-    seen = set(counts["from_state"]) | set(counts["to_state"])
-    channels = sorted(seen - {START, CONVERSION, NULL})
-    states = [START, *channels]
-    index = {s: i for i, s in enumerate(states)}
-    n = len(states)
-    q = np.zeros((n, n))
-    r = np.zeros(n)
-    totals = counts.groupby("from_state")["n"].sum()
-    for row in counts.itertuples(index=False):
-        if row.from_state not in index:
-            continue
-        p = row.n / totals[row.from_state]
-        if row.to_state == CONVERSION:
-            r[index[row.from_state]] += p
-        elif row.to_state in index:
-            q[index[row.from_state], index[row.to_state]] += p
-    conversions = float(counts.loc[counts["to_state"] == CONVERSION, "n"].sum())
-    if not channels or conversions == 0:
-        return pd.DataFrame({"channel": channels, "removal_effect": [0.0] * len(channels), "credited_conversions": [0.0] * len(channels)})
-    inverse = np.linalg.inv(np.eye(n) - q)
-    x = inverse @ r
-    base = x[index[START]]
-    y = inverse[index[START]] @ q
-    m = np.einsum("ij,ji->i", inverse, q)
-    effects = []
-    for c in channels:
-        i = index[c]
-        without = base - y[i] * x[i] / (1.0 + m[i])
-        effects.append(max(0.0, 1.0 - without / base) if base > 0 else 0.0)
-    total = sum(effects)
-    credited = [conversions * e / total if total > 0 else 0.0 for e in effects]
-    return pd.DataFrame({"channel": channels, "removal_effect": effects, "credited_conversions": credited})
-
-
-# Most channels whose chain is solved on the driver. The dense matrix of the
-# chain and its inverse take about 400 MB at this size; the solve is cubic.
-MAX_CHANNELS = 5_000
-
-
-class TooManyChannelsError(ValueError):
-    """The journeys hold more distinct channels than the driver-side solve accepts."""
-
-
-def markov_channel_attribution(
-    sessions: DataFrame, leads: DataFrame, max_channels: int = MAX_CHANNELS
-) -> DataFrame:
+    moves = counts.where(F.col("from_state") != F.col("to_state"))
+    totals = moves.groupBy("from_state").agg(F.sum("n").alias("total"))
+    chances = cut_lineage(moves.join(totals, "from_state").select("from_state", "to_state", (F.col("n") / F.col("total")).alias("p")))
+    visits = expected_visits(chances)
+
+    last_step = chances.where(F.col("to_state") == CONVERSION).select(F.col("from_state").alias("to_state"), F.col("p").alias("q"))
+    converting = visits.join(last_step, "to_state").groupBy("from_state").agg(F.sum(F.col("p") * F.col("q")).alias("converting"))
+    base = converting.where(F.col("from_state") == START).select("converting").first()
+    from_start = F.sum(F.when(F.col("from_state") == START, F.col("p")))
+    from_itself = F.sum(F.when(F.col("from_state") == F.col("to_state"), F.col("p")))
+    reached = (
+        visits.where((F.col("from_state") == START) | (F.col("from_state") == F.col("to_state")))
+        .where(F.col("to_state") != START)
+        .groupBy(F.col("to_state").alias("from_state"))
+        .agg((from_start / from_itself).alias("reached"))
+    )
+    lost = F.col("reached") * F.col("converting") / F.lit(base[0] if base else None).cast("double")
+    effects = cut_lineage(
+        reached.join(converting, "from_state", "left").select(
+            F.col("from_state").alias("channel"), F.coalesce(lost, F.lit(0.0)).alias("removal_effect")
+        )
+    )
+    conversions = counts.where(F.col("to_state") == CONVERSION).agg(F.sum("n")).first()[0] or 0
+    total = effects.agg(F.sum("removal_effect")).first()[0] or 1.0
+    return effects.withColumn("credited_conversions", F.col("removal_effect") * F.lit(conversions / total))
+
+
+def markov_channel_attribution(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     """Conversions credited to channels by their removal effect in a first-order chain.
 
-    The Spark job reduces all journeys to transition counts, one row per pair
-    of states (bounded by the number of channels squared); only that table is
-    brought to the driver to solve the small absorbing chain. The table is
-    stored once, and a bounded count of its channels runs before it is
-    collected: more than ``max_channels`` stops the job with an error rather
-    than overloading the driver, and no channel is ever left out.
+    All journeys are reduced to transition counts, one row per pair of states,
+    and the chain is solved by joins and sums over that table, whatever the
+    number of channels.
     """
-    counts = cut_lineage(transition_counts(sessions, leads))
-    states = counts.select(F.col("from_state").alias("state")).union(counts.select("to_state")).distinct()
-    channels = states.where(~F.col("state").isin(START, CONVERSION, NULL)).limit(max_channels + 1).count()
-    if channels > max_channels:
-        raise TooManyChannelsError(
-            f"more than {max_channels} channels; group sources into coarser channels before attributing"
-        )
-    result = removal_effects(counts.toPandas())
-    spark = sessions.sparkSession
-    return spark.createDataFrame(result, "channel string, removal_effect double, credited_conversions double")
+    return removal_effects(cut_lineage(transition_counts(sessions, leads)))
 
 
 def shapley_channel_attribution(sessions: DataFrame, leads: DataFrame) -> DataFrame:
@@ -171,11 +181,16 @@ def shapley_channel_attribution(sessions: DataFrame, leads: DataFrame) -> DataFr
     whose whole set of touched channels lies inside T. It is a sum of
     unanimity games, one per converting visitor, so the exact Shapley value
     gives each channel of a converting visitor's set 1/|set| of that
-    conversion. Each visitor's set holds at most one entry per channel, so it
-    stays small whatever the visitor's number of visits.
+    conversion. Visits are reduced to each visitor's first one per channel
+    before leads are joined, which decides whether the journey touched it; so a
+    visitor's rows are few whatever the number of visits.
     """
-    per_visitor = journeys(sessions, leads).groupBy("visitor_id").agg(
-        F.collect_set("channel").alias("channels"), F.max("converted").alias("converted")
+    touched = channel_visits(sessions).groupBy("visitor_id", "channel").agg(F.min("t").alias("t"))
+    joined = touched.join(first_leads(leads), "visitor_id", "left")
+    per_visitor = (
+        joined.where(F.col("first_lead").isNull() | (F.col("t") <= F.col("first_lead")))
+        .groupBy("visitor_id")
+        .agg(F.collect_set("channel").alias("channels"), F.max(F.col("first_lead").isNotNull()).alias("converted"))
     )
     touched = per_visitor.select(
         F.explode("channels").alias("channel"), "converted", (F.lit(1.0) / F.size("channels")).alias("share")
@@ -187,27 +202,25 @@ def shapley_channel_attribution(sessions: DataFrame, leads: DataFrame) -> DataFr
     )
 
 
-def visitor_journeys(sessions: DataFrame, leads: DataFrame) -> DataFrame:
+def visitor_journeys(sessions: DataFrame, leads: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Every paid and organic touch of converting visitors up to their first lead, numbered in order.
 
     A touch needs a visit time at or before the visitor's earliest lead. Ties in
-    time go by lower-cased source, medium and campaign, NULLs last. Journeys are
-    numbered after the join, so only converting visitors' touches are sorted.
+    time go by lower-cased source, medium and campaign, NULLs last. Equal touches
+    are numbered together and then spread out again, by running sums over short
+    stretches of time, so no task sorts a whole journey.
     """
-    converted = (
-        leads.where(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull())
-        .groupBy("visitor_id")
-        .agg(F.min("created_at").alias("converted_at"))
-    )
     touch_type = F.when(X.in_set("medium", config.PAID_MEDIUMS), "paid").when(F.col("medium") == "organic", "organic")
     touches = sessions.select(
         "visitor_id", "visit_date", touch_type.alias("touch_type"), F.lower("source").alias("utm_source"),
         F.col("medium").alias("utm_medium"), F.col("campaign").alias("utm_campaign"),
-    ).where(F.col("touch_type").isNotNull())
+    ).where(F.col("visitor_id").isNotNull() & F.col("touch_type").isNotNull())
+    found = split_lookup_join(touches, first_leads(leads).withColumnRenamed("first_lead", "converted_at"), "visitor_id", hot_key_rows)
+    before_lead = found.where(F.col("visit_date") <= F.col("converted_at"))
+    distinct = cut_lineage(before_lead.groupBy(*before_lead.columns).agg(F.count(F.lit(1)).alias("n")))
     order = [F.col(c).asc_nulls_last() for c in ("visit_date", "utm_source", "utm_medium", "utm_campaign")]
-    step = F.row_number().over(Window.partitionBy("visitor_id").orderBy(*order)).cast("bigint")
-    return (
-        touches.join(converted, "visitor_id")
-        .where(F.col("visit_date") <= F.col("converted_at"))
-        .select("visitor_id", step.alias("step"), "visit_date", "touch_type", "utm_source", "utm_medium", "utm_campaign", "converted_at")
+    numbered = running_sums(distinct, ["visitor_id"], "visit_date", order, ["n"])
+    steps = F.explode(F.sequence(F.col("cum_n") - F.col("n") + 1, F.col("cum_n")))
+    return numbered.select(
+        "visitor_id", steps.alias("step"), "visit_date", "touch_type", "utm_source", "utm_medium", "utm_campaign", "converted_at"
     )
