@@ -65,6 +65,14 @@ def test_committed_table_ignores_unfinished_write(spark):
     assert table.read().agg(F.sum("id")).first()[0] == 10
 
 
+def test_a_write_is_visible_although_the_clock_is_behind(spark):
+    table = CommittedTable(spark, scratch(spark, "clock"))
+    table.write(spark.range(3), "29990101T000000000000Z-0a1b2c3d")
+    for rows in (5, 7):
+        assert table.latest_version() < table.write(spark.range(rows))
+        assert table.read().count() == rows
+
+
 def test_batch_table_replays_and_snapshots(spark):
     from touchline.sources.storage import BatchTable
 

@@ -38,10 +38,18 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def new_run_id() -> str:
-    """A sortable id: UTC time to the microsecond, then a random suffix."""
-    now = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-    return f"{now}-{uuid.uuid4().hex[:8]}"
+_RUN_TIME = "%Y%m%dT%H%M%S%fZ"
+
+
+def new_run_id(after: str | None = None) -> str:
+    """A sortable id: UTC time to the microsecond, then a random suffix.
+
+    The id sorts after the earlier id ``after``, also on a host whose clock is behind.
+    """
+    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    if after:
+        now = max(now, _dt.datetime.strptime(after.split("-")[0], _RUN_TIME) + _dt.timedelta(microseconds=1))
+    return f"{now.strftime(_RUN_TIME)}-{uuid.uuid4().hex[:8]}"
 
 
 def job_folder(spark: SparkSession, *parts: str) -> str:
@@ -65,7 +73,7 @@ class CommittedTable:
 
     def write(self, df: DataFrame, version: str | None = None) -> str:
         """Write df as a new version, then publish it; returns the version."""
-        version = version or new_run_id()
+        version = version or new_run_id(after=self.latest_version())
         df.write.mode("errorifexists").parquet(self.version_path(version))
         marker = self.spark.createDataFrame([(version,)], "value string")
         marker.coalesce(1).write.mode("append").text(self.commit_log)

@@ -100,7 +100,8 @@ class StreamingCampaignMart:
 
     def compact_attribution(self) -> str:
         """Snapshot one +1 row per visitor, then store that snapshot's signed totals."""
-        snapshot = self.attribution.compact(["visitor_id"], self._attribution_schema, new_run_id(), where=_added())
+        order = new_run_id(after=self.attribution.latest_version())
+        snapshot = self.attribution.compact(["visitor_id"], self._attribution_schema, order, where=_added())
         self.totals.write(signed_totals(self.attribution.read(snapshot)), snapshot)
         return snapshot
 
@@ -114,7 +115,7 @@ class StreamingCampaignMart:
         leads = self.leads.read_all(schemas.LEADS).join(ids, "visitor_id", "left_semi")
         earlier = self.current_attribution(only=ids).withColumn("sign", F.lit(-1))
         added = attribute_touches(touch, leads).withColumn("sign", F.lit(1))
-        order = new_run_id()
+        order = new_run_id(after=self.attribution.latest_version())
         self.attribution.append_change(earlier.unionByName(added), order)
         if self.compact_every and len(self.attribution.snapshot_split()[1]) >= self.compact_every:
             self.compact_attribution()
