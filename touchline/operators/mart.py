@@ -7,10 +7,11 @@ of that day and key. Revenue is booked on the click day, not the lead day.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions import expressions as X
@@ -115,3 +116,38 @@ def campaign_mart_from(attributed: DataFrame, spend: DataFrame) -> DataFrame:
 def campaign_mart(sessions: DataFrame, leads: DataFrame, feeds: Sequence[DataFrame]) -> DataFrame:
     """The whole daily campaign summary from the raw tables."""
     return campaign_mart_from(attribute_visitors(sessions, leads), spend_by_key(feeds))
+
+
+def campaign_mart_restatement(
+    sessions: DataFrame, leads: DataFrame, feeds: Sequence[DataFrame], cut_off: dt.date | None = None, days_back: int = 7
+) -> DataFrame:
+    """Summary rows up to the ``cut_off`` day that differ from the summary as it was on that day.
+
+    Later visits and leads move credit between campaign days. The earlier
+    summary is built from the visits and leads up to the end of the cut-off day,
+    by default ``days_back`` days before the latest visit; spend and the leads'
+    status are today's. Each measure appears as it was (``_then``) and as it is
+    (``_now``). A summary without the row counts as zeros and no cost.
+    """
+    if cut_off is None:
+        latest = sessions.agg(F.to_date(F.max("visit_date")).alias("day")).first().day
+        cut_off = latest and latest - dt.timedelta(days=days_back)
+    last_day = F.lit(cut_off).cast("date")
+    visits_then, leads_then = (
+        rows.where(F.to_date(time) <= last_day) for rows, time in ((sessions, "visit_date"), (leads, "created_at"))
+    )
+    builds = {"then": campaign_mart(visits_then, leads_then, feeds), "now": campaign_mart(sessions, leads, feeds)}
+    stacked = reduce(DataFrame.unionByName, [rows.withColumn("build", F.lit(name)) for name, rows in builds.items()])
+    measures = {"visitors_count": "visitors", "total_cost": "cost", "leads_count": "leads", "purchases_count": "purchases", "revenue": "revenue"}
+
+    def measure(column: str, build: str) -> Column:
+        # A key has at most one row in a build, so max only picks its value.
+        value = F.max(F.when(F.col("build") == build, F.col(column)))
+        missing = F.count_if(F.col("build") == build) == 0
+        return value if column == "total_cost" else F.when(missing, F.lit(0)).otherwise(value)
+
+    both = stacked.where(F.to_date("visit_date") <= last_day).groupBy(*MART_KEY).agg(
+        *[measure(column, build).cast("bigint").alias(f"{name}_{build}") for column, name in measures.items() for build in builds]
+    )
+    same = [F.col(f"{name}_then").eqNullSafe(F.col(f"{name}_now")) for name in measures.values()]
+    return both.where(~reduce(Column.__and__, same))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from touchline import config
 from touchline.functions import expressions as X
 from touchline.operators.spend import UTM_KEY, paid_spend, spend_keys, stack
+from touchline.sources.storage import cut_lineage
 
 
 def top_campaign_days(mart: DataFrame, limit: int = config.MART_REPORT_ROWS) -> DataFrame:
@@ -168,3 +169,44 @@ def campaign_spend_coverage(click_keys: DataFrame, feeds: Sequence[DataFrame]) -
     )
     coverage = X.rounded_ratio("attributed_spent", "total_spent", 100)
     return totals.select(*key, "total_spent", "attributed_spent", coverage.alias("coverage"), "spelling_mismatch")
+
+
+def spend_organic_correlation(sessions: DataFrame, feeds: Sequence[DataFrame], longest_lag: int = 7) -> DataFrame:
+    """Correlation of each source's daily paid spend with organic visitors 0 to ``longest_lag`` days later.
+
+    Only days with visits of any kind count. A day without spend counts as 0, and
+    so does one without organic visitors. Pearson's coefficient is taken from
+    exact sums, so days without spend need no rows; it is NULL if there are fewer
+    than two pairs of days or if either side never varies.
+    """
+    exact = lambda c: F.col(c).cast("decimal(38,0)")
+    organic = F.when(X.in_set("medium", config.ORGANIC_MEDIUMS), F.col("visitor_id"))
+    daily = cut_lineage(
+        sessions.where(F.col("visit_date").isNotNull())
+        .groupBy(F.to_date("visit_date").alias("later_day"))
+        .agg(F.count_distinct(organic).alias("visitors"))
+    )
+    lags = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(longest_lag).cast("bigint"))).alias("lag_days")
+    days = daily.select(F.col("later_day").alias("day"), lags)
+    pairs = days.withColumn("later_day", F.date_add("day", F.col("lag_days").cast("int"))).join(daily, "later_day")
+    y = exact("visitors")
+    traffic = pairs.groupBy("lag_days").agg(F.count(F.lit(1)).alias("n"), F.sum(y).alias("y"), F.sum(y * y).alias("yy"))
+    spend = (
+        stack([paid_spend(feed).select("campaign_date", "utm_source", "daily_spent") for feed in feeds])
+        .groupBy(F.lower("utm_source").alias("utm_source"), F.col("campaign_date").alias("day"))
+        .agg(F.coalesce(F.sum("daily_spent"), F.lit(0)).alias("spent"))
+    )
+    x = F.when(F.col("visitors").isNotNull(), exact("spent")).otherwise(F.lit(0))
+    sums = (
+        spend.select("*", lags)
+        .join(pairs, ["day", "lag_days"], "left")
+        .groupBy("utm_source", "lag_days")
+        .agg(F.sum(x).alias("x"), F.sum(x * x).alias("xx"), F.coalesce(F.sum(x * y), F.lit(0)).alias("xy"))
+        .join(traffic, "lag_days", "left")
+    )
+    n = exact("n")
+    spread = lambda square, total: n * exact(square) - exact(total) * exact(total)
+    both = F.sqrt(spread("xx", "x").cast("double")) * F.sqrt(spread("yy", "y").cast("double"))
+    together = (n * exact("xy") - exact("x") * exact("y")).cast("double")
+    correlation = F.when(both > 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), together / both)))
+    return sums.select("utm_source", "lag_days", F.coalesce("n", F.lit(0)).alias("days"), correlation.alias("correlation"))

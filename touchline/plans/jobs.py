@@ -127,6 +127,12 @@ def top_campaign_days_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _saved_report(spark, data_dir, "aggregate_last_paid_click", top)
 
 
+def campaign_mart_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign summary rows that later visits and leads have changed since a week before the latest visit."""
+    inputs = data_inputs(spark, data_dir)
+    return M.campaign_mart_restatement(inputs.sessions, inputs.leads, inputs.ad_feeds)
+
+
 def export_campaign_mart_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the whole summary as CSV and return the rows read back from the files."""
     path = dataset_folder(spark, data_dir, "reports", "campaign_mart_csv", new_run_id())
@@ -269,6 +275,12 @@ def unattributed_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return economics.unattributed_spend(T.last_click_keys(inputs.sessions), inputs.ad_feeds)
 
 
+def spend_organic_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of each source's daily spend with organic visitors up to a week later."""
+    inputs = data_inputs(spark, data_dir)
+    return economics.spend_organic_correlation(inputs.sessions, inputs.ad_feeds)
+
+
 DASHBOARD_REPORTS = (
     "visitors_total",
     "visitors_daily",
@@ -400,6 +412,12 @@ def linear_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return touch_models.linear_touch_attribution(inputs.sessions, inputs.leads)
 
 
+def attribution_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leads and revenue per UTM key under last-click, first-click and equal-share attribution."""
+    inputs = data_inputs(spark, data_dir)
+    return touch_models.attribution_model_comparison(inputs.sessions, inputs.leads)
+
+
 def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversions credited by Markov-chain removal effect, per channel."""
     from touchline.plans import path_models
@@ -454,6 +472,15 @@ def dedup_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.dedup_sessions(read_sessions(spark, data_dir))
 
 
+def clean_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store clean visits and visits with a problem as two tables; return both together."""
+    marked = cut_lineage(quality.clean_sessions(read_sessions(spark, data_dir)))
+    clean = F.col("problem").isNull()
+    parts = {"clean_sessions": marked.where(clean), "rejected_sessions": marked.where(~clean)}
+    tables = {name: stored_table(spark, data_dir, name) for name in parts}
+    return S.stack([tables[name].read(tables[name].write(rows)) for name, rows in parts.items()])
+
+
 # Ingestion -------------------------------------------------------------------------------------
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline import config
+from touchline.operators.joins import HOT_KEY_ROWS, split_lookup_join
 from touchline.operators.touch import SESSION_COLUMNS
 
 
@@ -18,6 +19,34 @@ def dedup_sessions(sessions: DataFrame) -> DataFrame:
     return sessions.select(*SESSION_COLUMNS).distinct()
 
 
+def clean_sessions(
+    sessions: DataFrame, threshold: int = config.SUSPICIOUS_VISITS_PER_DAY, hot_key_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Distinct visits in plain spelling, with the ``problem`` that makes a visit unusable.
+
+    Source and medium lose outer spaces and become lower case. ``problem`` is
+    'no visitor', 'no time' or 'automated', whichever applies first, and NULL for
+    a clean visit. A visitor with ``threshold`` visits on any day, repeats
+    included, is automated on all days.
+    """
+    visits = sessions.select(*SESSION_COLUMNS).withColumns({c: F.lower(F.trim(c)) for c in ("source", "medium")})
+    automated = (
+        visits.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
+        .groupBy("visitor_id", F.to_date("visit_date").alias("day"))
+        .count()
+        .where(F.col("count") >= threshold)
+        .select("visitor_id", F.lit(True).alias("automated"))
+        .distinct()
+    )
+    problem = (
+        F.when(F.col("visitor_id").isNull(), "no visitor")
+        .when(F.col("visit_date").isNull(), "no time")
+        .when(F.col("automated"), "automated")
+    )
+    marked = split_lookup_join(visits, automated, "visitor_id", hot_key_rows)
+    return marked.select(*SESSION_COLUMNS, problem.alias("problem")).distinct()
+
+
 def sessions_quality_report(sessions: DataFrame) -> DataFrame:
     """Per column: row count, NULL count, and rows that repeat an earlier row.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline import config
@@ -49,34 +49,17 @@ def first_paid_click_attribution(
     )
 
 
-def linear_touch_attribution(
-    sessions: DataFrame, leads: DataFrame, mediums: Iterable[str] = config.PAID_MEDIUMS
-) -> DataFrame:
-    """Each lead's credit split equally over the visitor's paid visits at or before it.
+def _weighted_time_lines(sessions: DataFrame, leads: DataFrame, mediums: Iterable[str]) -> tuple[DataFrame, DataFrame]:
+    """Visits counted per visitor, instant and key, and every instant of a visitor with its leads' weight.
 
-    For a lead with k such visits (repeats included), each visit earns 1/k of
-    the lead and 1/k of its amount if the lead is won by status. Leads with no
-    earlier visit are dropped. Credits are summed per lower-cased source,
-    medium and campaign.
-
-    No visit-by-lead pairs are formed. Visits and leads are first collapsed to
-    counts per visitor and instant. k at each lead instant is a running count
-    of visits, and a visit's credit is a running sum, from the end of the
-    time line, of 1/k over lead instants at or after it. Both running sums use
-    :mod:`touchline.operators.timelines`, so no window holds a whole history.
-    Each running sum reads its input twice (in-second sums and per-second
-    totals), so the inputs are stored once in the shared checkpoint folder
-    and the visits are scanned once.
+    The second table has, per visitor and instant ``t``: ``nv`` visits, ``nl``
+    leads worth ``wa`` in all, ``visits_before`` (visits up to and including t),
+    and the leads and worth that each of those visits earns when they are split
+    equally, ``w_leads`` and ``w_revenue``. Both tables are stored in the shared
+    checkpoint folder, since several steps read them.
     """
-    paid = (
-        sessions.where(X.in_set("medium", mediums) & F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
-        .select(
-            "visitor_id",
-            F.col("visit_date").alias("t"),
-            F.lower("source").alias("utm_source"),
-            F.col("medium").alias("utm_medium"),
-            F.col("campaign").alias("utm_campaign"),
-        )
+    paid = sessions.where(
+        X.in_set("medium", mediums) & F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()
     )
     won_amount = F.when(X.is_won_status(), F.coalesce(F.col("amount"), F.lit(0))).otherwise(F.lit(0))
     lead_points = (
@@ -85,9 +68,10 @@ def linear_touch_attribution(
         .agg(F.count(F.lit(1)).alias("nl"), F.sum(won_amount).alias("wa"))
         .select("visitor_id", "t", F.lit(0).cast("bigint").alias("nv"), "nl", "wa")
     )
-    # Stored once: both the instant counts and the final per-key credit read it.
     per_key_visits = cut_lineage(
-        paid.groupBy("visitor_id", "t", "utm_source", "utm_medium", "utm_campaign").agg(F.count(F.lit(1)).alias("visits"))
+        paid.groupBy("visitor_id", F.col("visit_date").alias("t"), "source", "medium", "campaign").agg(
+            F.count(F.lit(1)).alias("visits")
+        )
     )
     visit_points = per_key_visits.groupBy("visitor_id", "t").agg(F.sum("visits").alias("nv")).select(
         "visitor_id", "t", "nv", F.lit(0).cast("bigint").alias("nl"), F.lit(0).cast("bigint").alias("wa")
@@ -97,30 +81,90 @@ def linear_touch_attribution(
         .groupBy("visitor_id", "t")
         .agg(F.sum("nv").alias("nv"), F.sum("nl").alias("nl"), F.sum("wa").alias("wa"))
     )
-
-    # k: visits at or before each instant.
     counted = running_sums(points, ["visitor_id"], "t", [F.col("t").asc()], ["nv"])
     k = F.col("cum_nv")
-    weighted = cut_lineage(
-        counted.select(
-            "visitor_id",
-            "t",
-            "nv",
-            F.when((F.col("nl") > 0) & (k > 0), F.col("nl") / k).otherwise(F.lit(0.0)).alias("w_leads"),
-            F.when((F.col("nl") > 0) & (k > 0), F.col("wa") / k).otherwise(F.lit(0.0)).alias("w_revenue"),
-        )
+    share = lambda total: F.when((F.col("nl") > 0) & (k > 0), F.col(total) / k).otherwise(F.lit(0.0))
+    weighted = counted.select(
+        "visitor_id", "t", "nv", "nl", "wa", k.alias("visits_before"), share("nl").alias("w_leads"), share("wa").alias("w_revenue")
     )
-    # A visit's credit: weights of lead instants at or after it.
+    return per_key_visits, cut_lineage(weighted)
+
+
+def _equal_shares(weighted: DataFrame) -> DataFrame:
+    """What each visit of a visitor's instant earns: the weights of all leads at or after it."""
     credited = running_sums(weighted, ["visitor_id"], "t", [F.col("t").desc()], ["w_leads", "w_revenue"], backwards=True)
-    credited = credited.where(F.col("nv") > 0).select(
+    return credited.where(F.col("nv") > 0).select(
         "visitor_id", "t", F.col("cum_w_leads").alias("share_leads"), F.col("cum_w_revenue").alias("share_revenue")
     )
+
+
+def _utm_key() -> list[Column]:
+    return [F.lower("source").alias("utm_source"), F.col("medium").alias("utm_medium"), F.col("campaign").alias("utm_campaign")]
+
+
+def linear_touch_attribution(
+    sessions: DataFrame, leads: DataFrame, mediums: Iterable[str] = config.PAID_MEDIUMS
+) -> DataFrame:
+    """Each lead's credit split equally over the visitor's paid visits at or before it.
+
+    For a lead with k such visits (repeats included), each visit earns 1/k of
+    the lead and 1/k of its amount if the lead is won by status. Leads with no
+    earlier visit are dropped. Credits are summed per lower-cased source,
+    medium and campaign.
+
+    No visit-by-lead pairs are formed. Visits and leads are first collapsed to
+    counts per visitor and instant. k at each lead instant is a running count
+    of visits, and a visit's credit is a running sum, from the end of the
+    time line, of 1/k over lead instants at or after it. Both running sums use
+    :mod:`touchline.operators.timelines`, so no window holds a whole history.
+    """
+    visits, weighted = _weighted_time_lines(sessions, leads, mediums)
     return (
-        per_key_visits.join(credited, ["visitor_id", "t"])
-        .groupBy("utm_source", "utm_medium", "utm_campaign")
+        visits.join(_equal_shares(weighted), ["visitor_id", "t"])
+        .groupBy(*_utm_key())
         .agg(
             F.sum(F.col("visits") * F.col("share_leads")).cast("double").alias("credited_leads"),
             F.sum(F.col("visits") * F.col("share_revenue")).cast("double").alias("credited_revenue"),
         )
         .where(F.col("credited_leads") > 0)
     )
+
+
+def attribution_model_comparison(
+    sessions: DataFrame, leads: DataFrame, mediums: Iterable[str] = config.PAID_MEDIUMS
+) -> DataFrame:
+    """Leads and revenue per UTM key as credited to the last touch, the first touch, and all touches equally.
+
+    A lead's touches are the visitor's paid visits at or before it; leads without
+    any are dropped, so the three models divide the same leads and the same
+    revenue (amounts of leads won by status). Of touches at one instant, the
+    smallest source, medium and campaign is the last or first one.
+
+    Leads between two touches have the same number of visits before them as the
+    earlier touch has, which finds each lead's last touch by grouping.
+    """
+    visits, weighted = _weighted_time_lines(sessions, leads, mediums)
+    credited = weighted.where(F.col("visits_before") > 0)
+    touched_at = F.min(F.when(F.col("nv") > 0, F.col("t"))).alias("t")
+    worth = lambda model: [F.sum("nl").alias(f"{model}_leads"), F.sum("wa").alias(f"{model}_revenue")]
+    last = credited.groupBy("visitor_id", "visits_before").agg(touched_at, *worth("last")).drop("visits_before")
+    first = credited.groupBy("visitor_id").agg(touched_at, *worth("first"))
+    earned = (
+        _equal_shares(weighted)
+        .where(F.col("share_leads") > 0)
+        .join(last, ["visitor_id", "t"], "left")
+        .join(first, ["visitor_id", "t"], "left")
+    )
+    one_instant = Window.partitionBy("visitor_id", "t").orderBy(*[F.col(c).asc_nulls_last() for c in ("source", "medium", "campaign")])
+    leading = F.row_number().over(one_instant) == 1
+    whole = lambda c: F.coalesce(F.sum(F.when(F.col("leading"), F.col(c))), F.lit(0)).cast("bigint").alias(c)
+    split = lambda c: F.sum(F.col("visits") * F.col(f"share_{c}")).cast("double").alias(f"linear_{c}")
+    return (
+        visits.withColumn("leading", leading)
+        .join(earned, ["visitor_id", "t"])
+        .groupBy(*_utm_key())
+        .agg(
+            whole("last_leads"), whole("first_leads"), split("leads"),
+            whole("last_revenue"), whole("first_revenue"), split("revenue"),
+        )
+    )
