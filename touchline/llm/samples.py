@@ -5,22 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Rows picked by their hash for each row wanted, so that chance rarely leaves too few.
+SPARE = 1.5
+
 
 def sample_per_label(rows: DataFrame, label: str, most: int, key: str) -> DataFrame:
-    """At most ``most`` rows of each non-null value of ``label``, those whose ``key`` has the smallest hash.
+    """At most ``most`` rows of each non-null value of ``label``, picked by a hash of ``key``.
 
-    The same rows always give the same sample. The cut in the hashes is found
-    first, from the label and the key alone, so that other columns are read only
-    for rows that are taken.
+    The same rows always give the same sample. Labels are counted first; then each
+    row is picked or not by its own hash, with a chance that fits its label's
+    count. So only about as many rows as are wanted are ranked, however many
+    there are, and other columns are read only for those.
     """
-    labelled = rows.where(F.col(label).isNotNull()).withColumn("_hash", F.xxhash64(key))
-    order = Window.partitionBy(label).orderBy("_hash")
-    place = F.row_number().over(order)
-    first = labelled.select(label, "_hash").withColumn("_place", place).where(F.col("_place") <= most)
-    cuts = first.groupBy(label).agg(F.max("_hash").alias("cut")).collect()
-    if not cuts:
+    labelled = rows.where(F.col(label).isNotNull())
+    shares = {row[label]: SPARE * most / row["count"] for row in labelled.groupBy(label).count().collect()}
+    if not shares:
         return rows.limit(0)
-    cut = F.create_map(*[F.lit(value) for row in cuts for value in row])
-    below = labelled.where(F.col("_hash") <= F.try_element_at(cut, F.col(label)))
-    # Rows that repeat a key share its hash, so the number is checked again.
-    return below.withColumn("_place", place).where(F.col("_place") <= most).drop("_hash", "_place")
+    share = F.create_map(*[F.lit(part) for item in sorted(shares.items()) for part in item])
+    hashed = labelled.withColumn("_hash", F.xxhash64(key))
+    picked = hashed.where(F.shiftrightunsigned("_hash", 11) / float(1 << 53) < F.try_element_at(share, F.col(label)))
+    place = F.row_number().over(Window.partitionBy(label).orderBy("_hash"))
+    return picked.withColumn("_place", place).where(F.col("_place") <= most).drop("_hash", "_place")
