@@ -25,6 +25,44 @@ def test_named_licenses_and_clean_text():
     assert names("The MIT campus has a license office.") == []
 
 
+APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License."""
+
+GPL_HEADER = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details."""
+
+
+def commented(text):
+    """The text alone, on one line, and inside the comment marks of several languages."""
+    lines = text.split("\n")
+    return [text, " ".join(text.split()), *["\n".join(mark + line for line in lines) for mark in ("# ", "// ", " * ", ";; ")], f"/*{text}*/"]
+
+
+def test_published_file_headers():
+    for text in commented(APACHE_HEADER):
+        ((license_id, part),) = names(text)
+        assert license_id == "Apache-2.0" and part.startswith("Licensed under") and part.endswith("LICENSE-2.0")
+    for text in commented(GPL_HEADER):
+        ((license_id, part),) = names(text)
+        assert license_id == "GPL-3.0-or-later" and part.startswith("This program is free") and part.endswith("PURPOSE.")
+
+
 def test_table_with_odd_rows(spark):
     line = "Licensed under CC BY-NC 4.0."
     rows = [(1, line, "x"), (2, None, None), (3, "", "y"), (1, line, "x"), (None, f"é. {line}", "z"), (4, "word " * 50_000 + line, "")]

@@ -26,7 +26,7 @@ SENTENCES = {
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
-    "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+    "bsd-names": "Neither the name of <name> nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
     "cc-by-nc-name": "Licensed under CC BY-NC 4.0.",
     "cc-by-name": "Licensed under CC BY 4.0.",
     "cc-by-sa-name": "Licensed under CC BY-SA 4.0.",
@@ -38,8 +38,10 @@ RULES = (
     ("MIT", ("mit-name",)),
     ("MIT", ("mit-name-2",)),
     ("Apache-2.0", ("apache-grant", "apache-copy")),
+    ("Apache-2.0", ("apache-grant",)),
     ("Apache-2.0", ("apache-name",)),
     ("GPL-3.0-or-later", ("gpl-grant", "gpl-warranty")),
+    ("GPL-3.0-or-later", ("gpl-grant",)),
     ("GPL-3.0-only", ("gpl3-name",)),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
@@ -48,15 +50,13 @@ RULES = (
     ("CC-BY-SA-4.0", ("cc-by-sa-name",)),
 )
 
-# A sentence ends at a colon, a full stop or the like before white space, or at an empty line. A single
-# line break may fall within a sentence or end one, so both readings are tried.
-_END = re.compile(r"(?<=[.:!?])\s+|\n\s*\n\s*")
-_LINE = re.compile(r"[^\n]+")
-
-
-def normalized(sentence: str) -> str:
-    """Lower-case words and numbers, single-spaced, without bullets or comment marks."""
-    return " ".join(re.findall(r"[^\W_]+", sentence.lower()))
+# A known sentence starts where a line does, or after a full stop or the like; bullets and comment marks are
+# skipped. From there on only its words count, so it may be wrapped, commented or broken by empty lines.
+_START = re.compile(r"(?:\A|\n|(?<=[.:;!?)])\s)[\W_]*+(?=([^\W_]+))?")
+_WORD = re.compile(r"[^\W_]+")
+_CLOSE = re.compile(r"[^\w\s]*+(?!\S)")
+# Stands in a known sentence for a name of up to so many words.
+NAME, NAME_WORDS = "<name>", 15
 
 
 @dataclass(frozen=True)
@@ -72,27 +72,47 @@ class LicenseScanner:
     """Finds the licences of ``rules`` whose sentences a text holds in order."""
 
     def __init__(self, sentences: dict[str, str] = SENTENCES, rules: tuple = RULES):
-        self.ids = {normalized(text): name for name, text in sentences.items()}
+        self.words: dict = {}
+        for name, text in sentences.items():
+            self._add(self.words, text, name)
         self.rules = rules
-        self.longest = max(map(len, sentences.values())) * 2
 
-    def known_sentences(self, text: str) -> list[tuple[int, int, str]]:
-        """(start, end, id) of each known sentence, in order."""
-        found = set()
-        for start, end in self._parts(text):
-            if end - start <= self.longest and (name := self.ids.get(normalized(text[start:end]))):
-                found.add((start, end, name))
-        return sorted(found)
+    @staticmethod
+    def _add(node: dict, text: str, name: str) -> None:
+        """Adds a text to a tree of words; key "" holds what ends there, and ``NAME`` marks where names may follow."""
+        for number, part in enumerate(text.split(NAME)):
+            if number:
+                node[NAME] = {}
+            for word in _WORD.findall(part.lower()):
+                node = node.setdefault(word, {})
+        node[""] = name
 
     @staticmethod
-    def _parts(text: str) -> Iterator[tuple[int, int]]:
-        begin = 0
-        for gap in _END.finditer(text):
-            yield begin, gap.start()
-            begin = gap.end()
-        yield begin, len(text)
-        for line in _LINE.finditer(text):
-            yield line.span()
+    def _longest(node: dict, text: str, start: int) -> tuple[int, str] | None:
+        """(end, id) of the longest text of the tree that starts here."""
+        found, skipped = None, 0
+        for word in _WORD.finditer(text, start):
+            after = node.get(word[0].lower())
+            if after is not None:
+                node, skipped = after, 0
+                if "" in node:
+                    found = word.end(), node[""]
+            elif NAME in node and skipped < NAME_WORDS:
+                skipped += 1
+            else:
+                break
+        return found
+
+    def known_sentences(self, text: str) -> list[tuple[int, int, str]]:
+        """(start, end, id) of each known sentence, in order."""
+        found, covered = [], 0
+        for begin in _START.finditer(text):
+            start = begin.end()
+            if start >= covered and begin[1] and begin[1].lower() in self.words and (known := self._longest(self.words, text, start)):
+                close = _CLOSE.match(text, known[0])
+                covered = close.end() if close else known[0]
+                found.append((start, covered, known[1]))
+        return found
 
     def scan(self, text: str | None) -> list[Match]:
         """All licences of a text. A sentence serves one licence, by the first rule that fits."""
