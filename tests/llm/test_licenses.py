@@ -63,6 +63,58 @@ def test_published_file_headers():
         assert license_id == "GPL-3.0-or-later" and part.startswith("This program is free") and part.endswith("PURPOSE.")
 
 
+GNU_NOTICE = """This {thing} is free software; you can redistribute it and/or
+modify it under the terms of the GNU {kind} Public
+License as published by the Free Software Foundation; either
+version {version} of the License, or (at your option) any later version.
+"""
+NOTICES = {
+    "GPL-2.0-or-later": GNU_NOTICE.format(thing="program", kind="General", version="2"),
+    "LGPL-2.1-or-later": GNU_NOTICE.format(thing="library", kind="Lesser General", version="2.1"),
+    "AGPL-3.0-or-later": GNU_NOTICE.format(thing="program", kind="Affero General", version="3"),
+    "GPL-2.0-only": """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License version 2 as
+published by the Free Software Foundation.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+    "CC0-1.0": "To the extent possible under law, Jo Doe has waived all copyright and related or neighboring rights to this work.",
+}
+
+
+def test_notices_of_other_licenses():
+    for license_id, notice in NOTICES.items():
+        for text in commented(notice):
+            assert [n for n, _ in names(text)] == [license_id], text
+
+
+def test_full_texts():
+    title = "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n"
+    assert [n for n, _ in names(f"{title} Terms.\n\n  END OF TERMS AND CONDITIONS\n\n How to apply.\n\n{GPL_HEADER}")] == ["GPL-3.0-only"]
+    title = "                                 Apache License\n                           Version 2.0, January 2004\n"
+    assert [n for n, _ in names(f"{title} Terms.\n\n   END OF TERMS AND CONDITIONS\n\n{APACHE_HEADER}")] == ["Apache-2.0"]
+    bsd = [licenses.SENTENCES[name] for name in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")]
+    assert [n for n, _ in names("\n* ".join(bsd).replace("<name>", "Example Works, Inc."))] == ["BSD-3-Clause"]
+
+
+def test_short_forms_and_spdx_lines():
+    for text, want in {
+        "This project is licensed under the MIT License - see the LICENSE file.": ["MIT"],
+        "Released under the GNU GPL v2 or later.": ["GPL-2.0-or-later"],
+        "Licensed under GPLv3+.": ["GPL-3.0-or-later"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "License: BSD 3-Clause": ["BSD-3-Clause"],
+        "// SPDX-License-Identifier: MPL-2.0\nint x;": ["MPL-2.0"],
+        "/* SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) OR MIT */": ["GPL-2.0-or-later", "MIT"],
+        "Licensed under the terms you agreed to.": [],
+    }.items():
+        assert sorted(n for n, _ in names(text)) == want, text
+
+
 def test_table_with_odd_rows(spark):
     line = "Licensed under CC BY-NC 4.0."
     rows = [(1, line, "x"), (2, None, None), (3, "", "y"), (1, line, "x"), (None, f"é. {line}", "z"), (4, "word " * 50_000 + line, "")]
