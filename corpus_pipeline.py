@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm import mixing, packing, pii, quality, queries, simhash
-from touchline.sources.storage import job_folder, new_run_id
+from touchline.sources.storage import job_folder, new_run_id, with_row_keys
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -21,10 +21,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies; documents without an id stay."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_distance=3)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near copies: that with the smallest id, and of several with that id, any one.
+
+    Rows are told apart by keys of their own, as ids may be missing or repeated. A
+    row without an id stays only if no near copy has one.
+    """
+    keyed = with_row_keys(docs, "_key")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("_key").alias("key"))
+    groups = simhash.near_duplicates(keyed.select(place.alias("place"), "text"), shingle_words=3, max_distance=3, id_column="place")
+    copies = groups.where(F.col("doc_id.key") != F.col("component_id.key")).select(F.col("doc_id.key").alias("_key"))
+    return keyed.join(copies, "_key", "left_anti").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

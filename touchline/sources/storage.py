@@ -111,6 +111,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def with_row_keys(df: DataFrame, column: str) -> DataFrame:
+    """A stored copy of df in which ``column`` has a different bigint in every row.
+
+    The keys are stored with the rows, so they stay the same however often the copy
+    is read. Their upper bits (from bit 33) number the partitions of df.
+    """
+    path = f"{job_folder(df.sparkSession, 'rows', new_run_id())}/keyed"
+    df.withColumn(column, F.monotonically_increasing_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 class BatchTable(CommittedTable):
     """A table grown by one published version per streaming micro-batch.
 
