@@ -54,6 +54,17 @@ def test_sources_come_near_their_targets_and_reruns_agree(spark):
         assert taken[r.source] == pytest.approx(r.target, rel=0.01, abs=20)
 
 
+def test_repeated_rows_can_be_taken_in_part(spark):
+    rows = [(7, "same words here", "a")] * 600 + [(None, "no id here", "b")] * 500 + [(i, "one two three", "b") for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    for parts in (1, 6):
+        mixed = mixing.mix_sources(docs.repartition(parts), weights=(1.0,), share=0.4).select("source", "mix.*").collect()
+        assert len(mixed) == len(rows)
+        for source in "ab":
+            mine = [r for r in mixed if r.source == source]
+            assert sum(r.size * r.copies for r in mine) == pytest.approx(mine[0].target, abs=3)
+
+
 def test_importance_raises_inclusion(spark):
     rows = [(i, "one two three", "a" if i % 2 else "b", 1.0 + 3 * (i % 4 < 2)) for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, worth double")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.sources.storage import cut_lineage
+from touchline.sources.storage import cut_lineage, with_row_keys
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Rank values are summed in cells this wide, so that a source of any size is cut by
@@ -56,11 +56,11 @@ def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
 def _next_cut(rows: DataFrame, sources: DataFrame) -> DataFrame:
     """Takes documents in rank order until the next would exceed what the source has ``left``.
 
-    Only documents ranked from ``after`` on that fit into ``left`` count. Adds to
+    Only documents ranked above ``after`` that fit into ``left`` count. Adds to
     ``cuts`` which ranks and sizes are taken, and moves ``after`` and ``left`` on.
     """
     fits = _with_source(rows, _small(sources)).where(
-        (F.col("rank") >= F.col("after")) & F.col("size").between(1, F.col("left"))
+        (F.col("rank") > F.col("after")) & F.col("size").between(1, F.col("left"))
     )
     up_to_here = Window.partitionBy("source").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cells = fits.groupBy("source", "left", F.floor(F.col("rank") * CELLS_PER_UNIT).alias("cell")).agg(F.sum("size").alias("words"))
@@ -78,7 +78,7 @@ def _next_cut(rows: DataFrame, sources: DataFrame) -> DataFrame:
     joined = _with_source(_with_source_left(sources, edges), _all_sources(sources, stops))
     end = F.coalesce("stop.rank", F.lit(float("inf")))
     taken = F.coalesce("stop.taken", "all", F.lit(0))
-    cut = F.struct(F.col("after").alias("first"), end.alias("end"), F.col("left").alias("most"))
+    cut = F.struct(F.col("after").alias("above"), end.alias("end"), F.col("left").alias("most"))
     return cut_lineage(
         joined.select(
             "source", "source_size", "target", F.concat("cuts", F.array(cut)).alias("cuts"), end.alias("after"), (F.col("left") - taken).alias("left")
@@ -96,6 +96,21 @@ def _with_source_left(sources: DataFrame, some: DataFrame) -> DataFrame:
     return sources.join(named, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
 
 
+def _number_repeats(docs: DataFrame, alike: Column, into: str) -> DataFrame:
+    """A stored copy of ``docs`` that numbers, from 0 in column ``into``, the rows with the same value of ``alike``.
+
+    Rows are numbered within each stored partition and then moved on by what the
+    partitions before hold, so that no task orders all repeats of one row.
+    """
+    stored = with_row_keys(docs, "_key")
+    rows = cut_lineage(stored.select("_key", alike.alias("alike"), F.shiftright("_key", 33).alias("part")))
+    earlier = Window.partitionBy("alike").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy("alike", "part").count().withColumn("before", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
+    place = F.row_number().over(Window.partitionBy("alike", "part").orderBy("_key")) - 1
+    numbers = rows.withColumn("place", place).join(parts, ["alike", "part"]).select("_key", (F.col("place") + F.col("before")).alias(into))
+    return stored.join(cut_lineage(numbers.where(F.col(into) > 0)), "_key", "left").drop("_key").withColumn(into, F.coalesce(into, F.lit(0)))
+
+
 def mix_sources(
     docs: DataFrame,
     weights: tuple[float, ...] = (5.0, 2.0, 1.0),
@@ -120,20 +135,27 @@ def mix_sources(
     give the same mix.
 
     NULL and empty texts have size 0 and get the certain copies only. NULL is a
-    source of its own. Rows that repeat id and text are taken together or not at
-    all. An existing column named ``into`` is replaced; others stay as they are.
+    source of its own. Rows that repeat id and text are numbered and ranked one by
+    one, so that some of them can be taken. An existing column named ``into`` is replaced; others stay as they are.
     """
     odds = lambda p: F.log(p / (1 - p))
     size = F.coalesce(F.regexp_count(F.col(text_column).cast("string"), F.lit(WORD)), F.lit(0)).cast("long")
-    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_column), F.col(text_column)), 11)
-    own = F.struct(
-        F.col(source_column).alias("source"),
-        size.alias("size"),
-        odds((chance + 0.5) / float(1 << 53)).alias("luck"),
-        F.coalesce((importance if importance is not None else F.lit(1.0)).cast("double"), F.lit(0.0)).alias("importance"),
-    )
-    measured = docs.withColumn(into, own)
-    rows = cut_lineage(measured.select(f"{into}.*"))
+    keep = [c for c in docs.columns if c != into]
+    worth = F.coalesce((importance if importance is not None else F.lit(1.0)).cast("double"), F.lit(0.0))
+    hashed = F.xxhash64(F.lit(seed), F.col(id_column), F.col(text_column))
+
+    def measure(frame: DataFrame, chance: Column) -> DataFrame:
+        luck = odds((F.shiftrightunsigned(chance, 11) + 0.5) / float(1 << 53))
+        own = F.struct(F.col(source_column).alias("source"), size.alias("size"), luck.alias("luck"), F.col("_worth").alias("importance"))
+        return frame.withColumn("_mix", own)
+
+    docs = docs.withColumn("_worth", worth)
+    measured = measure(docs, hashed)
+    rows = cut_lineage(measured.select("_mix.*"))
+    if not rows.groupBy("source", "luck").count().where("count > 1").isEmpty():
+        numbered = _number_repeats(docs, F.xxhash64(hashed, F.col(source_column)), "_repeat")
+        measured = measure(numbered, F.when(F.col("_repeat") > 0, F.xxhash64(hashed, "_repeat")).otherwise(hashed))
+        rows = cut_lineage(measured.select("_mix.*"))
     totals = cut_lineage(
         rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum(F.col("size") * F.col("importance")).alias("weighted"))
     )
@@ -154,7 +176,7 @@ def mix_sources(
 
     rows = cut_lineage(ranked(_with_source(rows, _small(sources))).select("source", "size", "certain", "rank"))
     certain = rows.groupBy("source").agg(F.sum(F.col("size") * F.col("certain")).alias("certain"))
-    empty = F.array().cast("array<struct<first:double,end:double,most:bigint>>")
+    empty = F.array().cast("array<struct<above:double,end:double,most:bigint>>")
     plan = _with_source(sources.drop("rate"), certain).select(
         "source", "source_size", "target", empty.alias("cuts"), F.lit(float("-inf")).alias("after"),
         (F.round("target").cast("long") - F.col("certain")).alias("left"),
@@ -164,8 +186,7 @@ def mix_sources(
     for _ in range(FILL_PASSES):
         plan = _next_cut(rankable, plan)
     lookup = _small(cut_lineage(_with_source(plan.drop("after", "left"), sources.select("source", "rate"))))
-    keep = docs.columns if into not in docs.columns else [c for c in docs.columns if c != into]
-    packed = measured.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("_row"), f"{into}.*")
-    taken = F.exists("cuts", lambda c: (F.col("rank") >= c.first) & (F.col("rank") < c.end) & (F.col("size") <= c.most) & (F.col("size") > 0))
+    packed = measured.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("_row"), "_mix.*")
+    taken = F.exists("cuts", lambda c: (F.col("rank") > c.above) & (F.col("rank") < c.end) & (F.col("size") <= c.most) & (F.col("size") > 0))
     result = ranked(_with_source(packed, lookup)).withColumn("copies", (F.col("certain") + taken.cast("int")).cast("int"))
     return result.select("_row.*", F.struct("size", "source_size", "target", "copies").alias(into))
