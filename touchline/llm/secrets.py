@@ -21,6 +21,10 @@ WINDOW = 20
 # Entropy in bits per character that some window must reach, by character class.
 HEX_ENTROPY = 3.0
 MIXED_ENTROPY = 3.8
+# Random keys of one letter case and digits have fewer characters to draw from: of 20 characters, one in 27 stays
+# below this. Joined words reach it too, but seldom have digits in two places.
+ONE_CASE_ENTROPY = 3.5
+ONE_CASE = r"^(?=[A-Za-z]*[0-9]+[A-Za-z]+[0-9])(?:[a-z0-9]+|[A-Z0-9]+)=*$"
 # Candidates that documentation and tests use as stand-ins.
 ALLOWED = r"(?i)example|sample|placeholder|changeme|dummy|your[_-]|x{6}|0123456789|1234567890|abcdefgh"
 
@@ -73,7 +77,7 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     assigned = find_spans(F.col("text"), "assign", ASSIGNED, lambda hit: F.length(F.regexp_extract(hit, ASSIGNED, 1)) >= 6, certain)
     access = find_spans(F.col("text"), "access", ACCESS_KEY, always, certain)
     runs = find_spans(F.col("text"), "hex", HEX_RUN, always, certain)
-    needed = lambda hit: F.when(hit.rlike("^[0-9A-Fa-f]+$"), HEX_ENTROPY).otherwise(MIXED_ENTROPY)
+    needed = lambda hit: F.when(hit.rlike("^[0-9A-Fa-f]+$"), HEX_ENTROPY).when(hit.rlike(ONE_CASE), ONE_CASE_ENTROPY).otherwise(MIXED_ENTROPY)
     strings = find_spans(
         F.col("text"), "entropy", CANDIDATE, lambda hit: hit.isNotNull() & ~hit.rlike(ALLOWED),
         lambda hit, before: peak_entropy(hit) - needed(hit),
