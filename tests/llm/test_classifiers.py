@@ -66,6 +66,16 @@ def test_language_of_odd_texts(spark):
     assert language.identify_languages(docs.limit(0), model).count() == 0
 
 
+def test_labels_with_long_texts_only_are_learned(spark):
+    fish, birds = "calm boats rest by the harbour wall ", "BUY $$$ NOW!!! "
+    rows = [(i, f"{fish}{i}", "en", 1) for i in range(300)] + [(1000 + i, birds * 2_000, "xx", 0) for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string, quality int")
+    assert language.learn_languages(docs).languages == ["en", "xx"]
+    model = quality.learn_quality(docs.select("doc_id", "text"), docs.select("doc_id", "quality"))
+    good, bad = model.score([fish, birds * 3])
+    assert good > 0.5 > bad
+
+
 def test_quality_of_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labels = queries.read(spark, folder, "labels").where("quality is not null")

@@ -11,9 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.samples import sample_per_label
+from touchline.llm.samples import sample_short_texts
 
-# Learned from this many whole texts a language, none longer than this, and from this many characters in all.
+# Learned from this many texts a language, none longer than this if there are enough, and from this many characters in all.
 SAMPLE_TEXTS = 60
 SAMPLE_TEXT_CHARACTERS = 5_000
 SAMPLE_CHARACTERS = 24_000
@@ -150,14 +150,18 @@ def learn_languages(
 ) -> LanguageModel | None:
     """A model of every language named in ``labelled``; None if there is no usable row.
 
-    Learns from a bounded sample: of ``SAMPLE_TEXTS`` whole texts a language, those
-    of at most ``SAMPLE_TEXT_CHARACTERS`` characters, until they have
-    ``SAMPLE_CHARACTERS`` characters together.
+    Learns from a bounded sample: ``SAMPLE_TEXTS`` texts a language of at most
+    ``SAMPLE_TEXT_CHARACTERS`` characters, until they have ``SAMPLE_CHARACTERS``
+    characters together. A language with few texts that short is also learned from
+    the first ``SAMPLE_CHARACTERS`` characters of its shortest longer ones.
     """
     named = labelled.select(
         F.col(id_column).alias("id"), F.col(lang_column).alias("lang"), F.col(text_column).cast("string").alias("text")
     )
-    sample = sample_per_label(named, "lang", SAMPLE_TEXTS, "id").where(F.length("text").between(1, SAMPLE_TEXT_CHARACTERS))
+    # Texts without a letter teach nothing.
+    sized = named.where(F.col("text").rlike(r"\p{L}")).withColumn("size", F.length("text"))
+    sample = sample_short_texts(sized, "lang", SAMPLE_TEXTS, "id", "size", SAMPLE_TEXT_CHARACTERS)
+    sample = sample.withColumn("text", F.left("text", F.lit(SAMPLE_CHARACTERS)))
     samples: dict[str, str] = {}
     for row in sample.orderBy("lang", F.xxhash64("id"), "text").collect():
         if len(samples.get(row.lang, "")) < SAMPLE_CHARACTERS and any(map(str.isalpha, row.text)):

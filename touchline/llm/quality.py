@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from touchline.llm.samples import sample_per_label
+from touchline.llm.samples import sample_short_texts
+from touchline.sources.storage import cut_lineage
 
-# Learned from up to this many whole texts a label, none longer than this.
+# Learned from up to this many whole texts a label, none longer than this if there are enough.
 SAMPLE_TEXTS = 2_000
 SAMPLE_TEXT_CHARACTERS = 20_000
 BUCKETS = 1 << 14
@@ -122,14 +123,16 @@ def learn_quality(
 ) -> QualityModel | None:
     """A model from the documents that ``labels`` marks 0 or 1; None unless both labels occur.
 
-    Learns from a bounded sample: of the documents of ``SAMPLE_TEXTS`` rows of
-    ``labels`` for each value, the whole texts of at most
-    ``SAMPLE_TEXT_CHARACTERS`` characters.
+    Learns from a bounded sample: for each value, ``SAMPLE_TEXTS`` whole texts of at
+    most ``SAMPLE_TEXT_CHARACTERS`` characters, and if there are few of them, the
+    shortest longer ones.
     """
     marked = labels.select(F.col(id_column).alias("id"), F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
-    chosen = F.broadcast(sample_per_label(marked, "label", SAMPLE_TEXTS, "id"))
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    found = texts.join(chosen, "id").where(F.length("text").between(1, SAMPLE_TEXT_CHARACTERS))
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")).withColumn("size", F.length("text"))
+    # Only ids and lengths are joined with all labels; texts are read for the rows chosen.
+    sizes = cut_lineage(texts.select("id", "size").join(marked, "id"))
+    chosen = sample_short_texts(sizes, "label", SAMPLE_TEXTS, "id", "size", SAMPLE_TEXT_CHARACTERS)
+    found = texts.join(F.broadcast(chosen.distinct()), ["id", "size"])
     sample = sorted((row.text, row.label) for row in found.select("text", "label").collect())
     labels = np.array([label for _, label in sample], int)
     return train([text for text, _ in sample], labels) if len(set(labels.tolist())) == 2 else None
