@@ -65,6 +65,21 @@ def test_recall_when_most_candidates_are_skipped(spark, monkeypatch):
     assert len(found & want) / len(want) >= 0.9
 
 
+@pytest.mark.parametrize("spread", [0, 0.2, 0.5])
+def test_recall_in_a_full_shard_of_unequal_lengths(spread):
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(200, 32))
+    vectors = centres[rng.integers(200, size=nearest.SHARD)] + rng.normal(size=(nearest.SHARD, 32))
+    vectors *= np.exp(rng.normal(size=len(vectors)) * spread)[:, None] / np.linalg.norm(vectors, axis=1)[:, None]
+    index = nearest.PermutationIndex(vectors[:: len(vectors) // nearest.PIVOTS], vectors)
+    found = 0
+    for row, standing in enumerate(index.standings(vectors[:50])):
+        products = vectors @ vectors[row]
+        products[row] = -np.inf
+        found += len(set(index.search(vectors[row], standing, row, 20)[0]) & set(np.argsort(-products)[:20]))
+    assert found / 1000 >= 0.9
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "vec_id bigint, embedding array<float>")
     assert vector_links.link_vectors(empty).count() == nearest.nearest_neighbours(empty, F.lit(True)).count() == 0

@@ -32,6 +32,7 @@ class PermutationIndex:
 
     def __init__(self, pivots: np.ndarray, vectors: np.ndarray):
         self.pivots, self.vectors = pivots, vectors
+        self.lengths = np.linalg.norm(vectors, axis=1)
         self.posts = np.ascontiguousarray(self.standings(vectors).T)
 
     def standings(self, vectors: np.ndarray) -> np.ndarray:
@@ -43,12 +44,16 @@ class PermutationIndex:
         return found
 
     def search(self, query: np.ndarray, standing: np.ndarray, skip: int | None, most: int) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and inner products of the ``most`` best candidates; ties go to the first row."""
+        """Rows and inner products of the ``most`` best candidates; ties go to the first row.
+
+        How far a vector's shared standings are above the average grows with the
+        cosine to the query; times its length, it stands for the inner product.
+        """
         rows = len(self.vectors)
         shared = np.zeros(rows, np.uint16)
         for pivot in np.flatnonzero(standing):
             shared += np.minimum(self.posts[pivot], standing[pivot])
-        rank = shared.astype(np.int64) * rows - np.arange(rows)
+        rank = (shared - shared.mean()) * self.lengths
         wanted = max(LEAST_RERANKED, int(rows * RERANKED))
         near = np.sort(np.argpartition(-rank, wanted)[:wanted]) if wanted < rows else np.arange(rows)
         if skip is not None:
@@ -88,8 +93,8 @@ def nearest_neighbours(
 
     Pivots are a sample of ``PIVOTS`` vectors. Every row is posted under its
     nearest pivots, in shards of about ``SHARD`` rows. For each query, a shard's
-    rows are ranked by the footrule distance of their pivot orders, and the best
-    ``RERANKED`` of them by exact products.
+    rows are ranked by the footrule distance of their pivot orders and by their
+    length, and the best ``RERANKED`` of them by exact products.
 
     A vector that is NULL, empty, zero or has a NULL or non-finite component takes
     no part, nor does a row with a NULL id. Vectors are compared with those of the
