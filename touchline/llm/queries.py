@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from touchline.llm import language, licenses, mixing, nearest, packing, pii, quality, secrets, simhash, vector_links
+from touchline.llm import language, licenses, mixing, nearest, packing, phrases, pii, quality, secrets, simhash, topk, vector_links
 from touchline.llm.spans import count_of, joined
 
 #: Tokens in a training sequence, and the id that ends a document.
@@ -115,3 +115,13 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and its group of near copies."""
     found = simhash.near_duplicates(read(spark, data_dir, "documents"), shingle_words=3, max_distance=3)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words keep together most strongly."""
+    return phrases.collocations(read(spark, data_dir, "documents"))
+
+
+def highest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 embeddings with the highest scores for every hundredth one."""
+    return topk.top_scores(read(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
