@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
@@ -9,7 +10,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +18,9 @@ from touchline.sources.storage import cut_lineage
 # Words in one index, and bytes of a text that are split into words at a time.
 SHARD_WORDS = 4_000_000
 TEXT_BYTES = 8_000_000
+# Different words that a task counts before it passes them on, and phrases that it passes on at a time.
+WORDS_HELD = 500_000
+PHRASES_AT_ONCE = 50_000
 # Bits of a filter for each phrase in it, and at most (2 to the power).
 BITS_PER_PHRASE = 16
 MOST_BITS = 27
@@ -32,6 +35,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def word_hashes(langs: list[str], words: list[bytes]) -> np.ndarray:
+    """64 bits that stand for each word of a language; equal ones let a filter pass more, and do no harm besides."""
     seeds = {lang: xxhash.xxh64_intdigest(lang.encode()) for lang in set(langs)}
     return np.fromiter((xxhash.xxh64_intdigest(word, seeds[lang]) for lang, word in zip(langs, words)), np.uint64, len(words))
 
@@ -122,11 +126,11 @@ class WordIndex:
 
     def extend(self, phrases: Phrases, side: int) -> Phrases:
         """Every phrase with each word that comes before it (``side`` 0) or after it (1)."""
-        owner = np.repeat(np.arange(len(phrases.counts)), phrases.counts)
-        within = np.arange(len(owner)) - np.repeat(np.cumsum(phrases.counts) - phrases.counts, phrases.counts)
-        place = self.steps[side][phrases.starts[side][owner] + within]
+        begins = np.cumsum(phrases.counts) - phrases.counts
+        owner = np.repeat(np.arange(len(phrases.counts), dtype=np.int32), phrases.counts)
+        place = self.steps[side][np.repeat((phrases.starts[side] - begins).astype(np.int32), phrases.counts) + np.arange(len(owner), dtype=np.int32)]
         # Places that continue one phrase with one word are neighbours, and no others are among them.
-        owners = np.full(len(self.first), -1, np.int64)
+        owners = np.full(len(self.first), -1, np.int32)
         owners[place] = owner
         fresh = np.append(True, (owners[1:] != owners[:-1]) | (self.first[1:] != self.first[:-1]))
         start = np.flatnonzero(fresh)
@@ -152,94 +156,146 @@ class Phrases:
 
 
 def frequent_in_shard(index: WordIndex, hashes: np.ndarray, filters: list[PhraseFilter]) -> Phrases:
-    """Phrases of one word more than there are filters, all of whose shorter parts pass these."""
-    codes = np.arange(_STOP + 1, len(index.counts))
-    phrases = index.words(codes[filters[0](hashes[codes][:, None])] if filters else codes)
-    for length in range(1, len(filters) + 1):
+    """Phrases of one word more than there are filters, all of whose shorter parts pass these; the index has frequent words only."""
+    phrases = index.words(np.arange(_STOP + 1, len(index.counts)))
+    for length, passes in enumerate(filters, 1):
         side = length % 2
         phrases = index.extend(phrases, side)
         phrases = phrases.where(phrases.codes[:, 0 if side == 0 else -1] != _STOP)
         # The part without the new word passed before; the one without the word at the other end is new.
-        phrases = phrases.where(filters[length - 1](hashes[phrases.codes[:, :-1] if side == 0 else phrases.codes[:, 1:]]))
+        if length > 1:
+            phrases = phrases.where(passes(hashes[phrases.codes[:, :-1] if side == 0 else phrases.codes[:, 1:]]))
         if length < len(filters):
             phrases = phrases.where(filters[length](hashes[phrases.codes]))
     return phrases
 
 
+class _Codes(dict):
+    """Codes of one language's words, given out as they come up."""
+
+    def __init__(self, lang: str, langs: list[str], words: list[bytes]):
+        super().__init__({b".": _STOP})
+        self.lang, self.langs, self.words = lang, langs, words
+
+    def __missing__(self, word: bytes) -> int:
+        self.langs.append(self.lang)
+        self.words.append(word)
+        self[word] = len(self.words) - 1
+        return self[word]
+
+
 class _Shard:
     """Texts being gathered into one index; every language has codes of its own."""
 
     def __init__(self):
         self.codes, self.size, self.known = [np.array([_STOP], np.int32)], 1, {}
-        self.langs, self.words = [""], [b""]
+        self.langs, self.words = [""], [b"."]
 
     def add(self, lang: str, text: bytes) -> None:
-        known = self.known.setdefault(lang, {b".": _STOP})
-        found = text.replace(b".", b" . ").split(b" ")
-        for word in set(found).difference(known, [b""]):
-            known[word] = len(self.words)
-            self.langs.append(lang)
-            self.words.append(word)
-        codes = np.fromiter(map(known.__getitem__, filter(None, found)), np.int32)
-        self.codes += [codes, np.array([_STOP], np.int32)]
-        self.size += len(codes) + 1
-
-    def indexed(self, depth: int) -> pa.RecordBatch:
-        codes = np.concatenate(self.codes)
-        # A stop after another one parts nothing.
-        codes = codes[np.append(True, (codes[1:] != _STOP) | (codes[:-1] != _STOP))]
-        index = WordIndex.of(codes, len(self.words), depth)
-        packed = [x.astype("<i4").tobytes() for x in (index.counts, *index.steps)]
-        langs = pa.array(self.langs).dictionary_encode()
-        names = ["langs", "lang_codes", "words", "counts", "earlier", "later"]
-        columns = [langs.dictionary.to_pylist(), langs.indices.to_numpy().astype("<i4").tobytes(), self.words, *packed]
-        kinds = [pa.list_(pa.string()), pa.binary(), pa.list_(pa.binary()), pa.binary(), pa.binary(), pa.binary()]
-        return pa.RecordBatch.from_arrays([pa.array([c], k) for c, k in zip(columns, kinds)], names=names)
-
-
-def index_words(docs: DataFrame, depth: int, text_column: str = "text", lang_column: str = "lang") -> DataFrame:
-    """Stored word indexes of all texts, each of about ``SHARD_WORDS`` words that lie together in ``docs``."""
+        if lang not in self.known:
+            self.known[lang] = _Codes(lang, self.langs, self.words)
+        found = (text.replace(b".", b" . ") + b" .").split()
+        self.codes.append(np.fromiter(map(self.known[lang].__getitem__, found), np.int32, len(found)))
+        self.size += len(found)
+
+    def indexed(self, depth: int, frequent: PhraseFilter) -> pa.RecordBatch:
+        """The index; words that don't pass part phrases as stops do, and a word between two stops is in no phrase."""
+        hashes = word_hashes(self.langs, self.words)
+        kept = frequent(hashes[:, None])
+        kept[_STOP] = True
+        codes = np.where(kept, np.cumsum(kept) - 1, _STOP).astype(np.int32)[np.concatenate(self.codes)]
+        stop = codes == _STOP
+        codes[1:-1][stop[:-2] & stop[2:]] = _STOP
+        stop = codes == _STOP
+        codes = codes[np.append(True, ~(stop[1:] & stop[:-1]))]
+        kept = np.flatnonzero(kept)
+        index = WordIndex.of(codes, len(kept), depth)
+        binary = lambda values, kind: pa.array([values.astype(kind).tobytes()], pa.binary())
+        columns = {
+            "langs": pa.array([[self.langs[k] for k in kept]]), "words": pa.array([[self.words[k] for k in kept]]), "hashes": binary(hashes[kept], "<u8"),
+            "counts": binary(index.counts, "<i4"), "earlier": binary(index.steps[0], "<i4"), "later": binary(index.steps[1], "<i4"),
+        }
+        return pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
+
+
+def _plain_texts(docs: DataFrame, text_column: str, lang_column: str) -> DataFrame:
+    return docs.select(
+        F.coalesce(F.col(lang_column).cast("string"), F.lit(UNKNOWN)).alias("lang"), F.col(text_column).cast("string").cast("binary").alias("text")
+    )
+
+
+def _parts(table: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+    """Language and text in plain form, long texts in several parts that end at a stop."""
+    for lang, text in zip(*table.columns):
+        plain, start = (text.as_py() or b"").translate(_PLAIN), 0
+        while start < len(plain):
+            end = len(plain) if len(plain) - start <= TEXT_BYTES else plain.find(b".", start + TEXT_BYTES) + 1 or len(plain)
+            yield lang.as_py(), plain[start:end]
+            start = end
+
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """How often each word occurs in its language: lang, phrase and count."""
+
+    def counted(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> Iterator[pa.RecordBatch]:
+            for lang, count in counts.items():
+                columns = [pa.array([lang] * len(count), pa.string()), pa.array(list(count), pa.binary()), pa.array(list(count.values()), pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "count"])
+
+        counts = defaultdict(Counter)
+        for table in tables:
+            for lang, text in _parts(table):
+                counts[lang].update(text.replace(b".", b" ").split())
+                if len(counts[lang]) >= WORDS_HELD:
+                    yield from rows()
+                    counts.clear()
+        yield from rows()
+
+    return _summed(texts.mapInArrow(counted, "lang string, phrase binary, count bigint"))
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("count").alias("count"))
+
+
+def index_words(texts: DataFrame, depth: int, frequent: PhraseFilter) -> DataFrame:
+    """Stored indexes of the frequent words of all texts, each of about ``SHARD_WORDS`` words that lie together."""
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def shards(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = _Shard()
         for table in tables:
-            for lang, text in zip(*table.columns):
-                plain, start = (text.as_py() or b"").translate(_PLAIN), 0
-                while start < len(plain):
-                    end = len(plain) if len(plain) - start <= TEXT_BYTES else plain.find(b".", start + TEXT_BYTES) + 1 or len(plain)
-                    shard.add(lang.as_py(), plain[start:end])
-                    start = end
-                    if shard.size >= SHARD_WORDS:
-                        yield shard.indexed(depth)
-                        shard = _Shard()
+            for lang, text in _parts(table):
+                shard.add(lang, text)
+                if shard.size >= SHARD_WORDS:
+                    yield shard.indexed(depth, shared.value)
+                    shard = _Shard()
         if shard.size > 1:
-            yield shard.indexed(depth)
+            yield shard.indexed(depth, shared.value)
 
-    texts = docs.select(F.coalesce(F.col(lang_column).cast("string"), F.lit(UNKNOWN)).alias("lang"), F.col(text_column).cast("string").cast("binary").alias("text"))
-    return cut_lineage(
-        texts.mapInArrow(shards, "langs array<string>, lang_codes binary, words array<binary>, counts binary, earlier binary, later binary")
-    )
+    columns = "langs array<string>, words array<binary>, hashes binary, counts binary, earlier binary, later binary"
+    return cut_lineage(texts.mapInArrow(shards, columns))
 
 
-def count_phrases(indexes: DataFrame, filters: Broadcast[list[PhraseFilter]]) -> DataFrame:
+def count_phrases(indexes: DataFrame, filters: list[PhraseFilter]) -> DataFrame:
     """How often each phrase of one word more than there are filters occurs in all: lang, phrase and count."""
+    shared = indexes.sparkSession.sparkContext.broadcast(filters)
 
     def counted(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in tables:
             for row in range(len(table)):
-                counts, *steps = (np.frombuffer(table.column(c)[row].as_buffer(), "<i4") for c in ("counts", "earlier", "later"))
-                words = table.column("words")[row].values
-                langs = table.column("langs")[row].values.take(pa.array(np.frombuffer(table.column("lang_codes")[row].as_buffer(), "<i4")))
-                hashes = word_hashes(langs.to_pylist(), words.to_pylist())
-                found = frequent_in_shard(WordIndex(counts, (steps[0], steps[1])), hashes, filters.value)
-                for part in np.array_split(np.arange(len(found.counts)), len(found.counts) // 100_000 + 1):
-                    parts = [words.take(pa.array(column)) for column in found.codes[part].T]
-                    phrase = pc.binary_join_element_wise(*parts, pa.scalar(b" ", words.type))
-                    columns = [langs.take(pa.array(found.codes[part, 0])), phrase, pa.array(found.counts[part].astype(np.int64))]
+                numbers = lambda column, kind: np.frombuffer(table.column(column)[row].as_buffer(), kind)
+                index = WordIndex(numbers("counts", "<i4"), (numbers("earlier", "<i4"), numbers("later", "<i4")))
+                found = frequent_in_shard(index, numbers("hashes", "<u8"), shared.value)
+                langs, words = table.column("langs")[row].values, table.column("words")[row].values
+                for start in range(0, len(found.counts), PHRASES_AT_ONCE):
+                    codes = found.codes[start : start + PHRASES_AT_ONCE].T
+                    phrase = pc.binary_join_element_wise(*[words.take(pa.array(c)) for c in codes], pa.scalar(b" ", words.type))
+                    columns = [langs.take(pa.array(codes[0])), phrase, pa.array(found.counts[start : start + PHRASES_AT_ONCE].astype(np.int64))]
                     yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "count"])
 
-    parts = indexes.mapInArrow(counted, "lang string, phrase binary, count bigint")
-    return parts.groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("count").alias("count"))
+    return _summed(indexes.mapInArrow(counted, "lang string, phrase binary, count bigint"))
 
 
 def frequent_phrases(
@@ -251,21 +307,19 @@ def frequent_phrases(
     ``n``. A phrase is only counted if its parts that are one word shorter are
     frequent. Tasks look these up in a filter that may let others through, but keeps all.
     """
-    spark = docs.sparkSession
-    indexes = index_words(docs, longest, text_column, lang_column)
-    found, filters = [], []
+    texts = _plain_texts(docs, text_column, lang_column)
+    counts = cut_lineage(count_words(texts))
+    totals = counts.groupBy("lang").agg(F.sum("count").alias("n"))
+    found, filters, indexes = [], [], None
     for length in range(1, longest + 1):
-        shared = spark.sparkContext.broadcast(filters)
-        counts = count_phrases(indexes, shared)
-        if length == 1:
-            counts = cut_lineage(counts)
-            totals = counts.groupBy("lang").agg(F.sum("count").alias("n"))
-        frequent = cut_lineage(counts.where(F.col("count") >= least).select("lang", F.lit(length).alias("words"), "phrase", "count"))
-        found.append(frequent)
-        many = frequent.count()
+        if length > 1:
+            indexes = indexes or index_words(texts, longest, filters[0])
+            counts = count_phrases(indexes, filters)
+        found.append(cut_lineage(counts.where(F.col("count") >= least).select("lang", F.lit(length).alias("words"), "phrase", "count")))
+        many = found[-1].count()
         if not many or length == longest:
             break
-        filters = [*filters, PhraseFilter.of(frequent, many)]
+        filters.append(PhraseFilter.of(found[-1], many))
     return reduce(DataFrame.union, found), totals
 
 
