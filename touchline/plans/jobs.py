@@ -21,7 +21,9 @@ from touchline.functions import expressions as X
 from touchline.operators import mart as M
 from touchline.operators import spend as S
 from touchline.operators import touch as T
-from touchline.plans import economics, funnels, quality, touch_models, traffic
+from touchline.operators.names import similar_names
+from touchline.operators.sessions import sessions_from, visit_slots
+from touchline.plans import audience, economics, funnels, quality, touch_models, traffic
 from touchline.sources import schemas
 from touchline.sources.reports import read_csv_report, write_csv_report
 from touchline.sources.storage import CommittedTable, cut_lineage, job_folder, new_run_id
@@ -264,6 +266,23 @@ def campaign_roi(spark: SparkSession, data_dir: str) -> DataFrame:
     return economics.campaign_roi(summary_of(data_inputs(spark, data_dir)))
 
 
+def campaign_roi_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROI per UTM key with the range that it keeps to in 95% of redraws of its visitors."""
+    from touchline.plans import uncertainty
+
+    inputs = data_inputs(spark, data_dir)
+    attributed = cut_lineage(T.attribute_visitors(inputs.sessions, inputs.leads, config.PAID_MEDIUMS))
+    return uncertainty.campaign_roi_intervals(attributed, S.spend_by_key(inputs.ad_feeds))
+
+
+def campaign_key_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign names in spend paired with similar names in visits."""
+    feeds = [read_table(spark, data_dir, name) for name in ("vk_ads", "ya_ads", "manual_spend")]
+    spent = S.stack([feed.select("utm_campaign") for feed in feeds])
+    pairs = similar_names(spent, read_sessions(spark, data_dir).select("campaign"))
+    return pairs.withColumnsRenamed({"left_name": "spend_campaign", "right_name": "visit_campaign"})
+
+
 def ad_spend_by_source_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full paid spend per day and source, attributed or not."""
     return economics.ad_spend_by_source_daily(data_inputs(spark, data_dir).ad_feeds)
@@ -388,6 +407,23 @@ def suspicious_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.suspicious_visitors(read_sessions(spark, data_dir))
 
 
+def visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visitor's visits in sessions parted by more than 30 minutes without a visit."""
+    return sessions_from(visit_slots(read_sessions(spark, data_dir)))
+
+
+def visitors_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a summary of each day's visitors; from these, distinct visitors for every range of days."""
+    table = stored_table(spark, data_dir, "visitor_days")
+    return audience.visitors_any_period(table.read(table.write(audience.visitor_days(read_sessions(spark, data_dir)))))
+
+
+def lead_waiting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of visitors who have left a lead within n days of their first visit."""
+    inputs = data_inputs(spark, data_dir)
+    return audience.lead_waiting_curve(inputs.sessions, inputs.leads)
+
+
 def cohort_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-visit cohorts and their 7- and 30-day lead conversion."""
     inputs = data_inputs(spark, data_dir)

@@ -75,4 +75,5 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
     "leads": LEADS,
     "vk_ads": AD_SPEND,
     "ya_ads": AD_SPEND,
+    "manual_spend": AD_SPEND,
 }

@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as _dt
 import operator
 import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -167,9 +168,9 @@ class BatchTable(CommittedTable):
             return self.spark.createDataFrame([], schema)
         return self._read_versions(sorted(newest_per_batch.values()), schema).select(*schema.fieldNames())
 
-    def compact_rows(self, schema: T.StructType, batch_id: int) -> str:
-        """Publish every row so far as one snapshot taken at ``batch_id``."""
-        return self.write(self.read_all(schema), f"{batch_id:020d}-snapshot-{uuid.uuid4().hex[:8]}")
+    def compact_rows(self, schema: T.StructType, batch_id: int, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> str:
+        """Publish every row so far as one snapshot taken at ``batch_id``; ``combine`` may make fewer rows of them."""
+        return self.write(combine(self.read_all(schema)), f"{batch_id:020d}-snapshot-{uuid.uuid4().hex[:8]}")
 
 
 class ChangelogTable(BatchTable):

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from touchline import config
 from touchline.plans.jobs import dataset_folder
 from touchline.sources import schemas
-from touchline.sources.storage import ChangelogTable
+from touchline.sources.storage import BatchTable, ChangelogTable
 from touchline.streaming import queries as Q
 from touchline.streaming.sources import read_stream
 
@@ -29,6 +29,7 @@ STATE_VERSIONS = {
     "leads_daily": 1,
     "last_paid_touch": 1,
     "campaign_mart": 1,
+    "visit_sessions": 1,
 }
 # Files of one micro-batch, so that a first run over a long history proceeds in parts.
 FILES_PER_BATCH = 1_000
@@ -96,3 +97,9 @@ def campaign_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _folder(spark, data_dir, "campaign_mart")
     feeds = {name: _arriving(spark, data_dir, name, schemas.AD_SPEND) for name in ("vk_ads", "ya_ads")}
     return StreamingCampaignMart(spark, root).run(_sessions(spark, data_dir), _leads(spark, data_dir), feeds)
+
+
+def visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions of visits that arrive as files, in any order."""
+    root = _folder(spark, data_dir, "visit_sessions")
+    return Q.run_visit_sessions(_sessions(spark, data_dir), BatchTable(spark, f"{root}/table"), f"{root}/checkpoint")

@@ -22,7 +22,8 @@ from pyspark.sql import types as T
 
 from touchline import config
 from touchline.functions import expressions as X
-from touchline.sources.storage import ChangelogTable
+from touchline.operators.sessions import merge_slots, sessions_from, visit_slots
+from touchline.sources.storage import BatchTable, ChangelogTable
 
 
 def _run(writer, available_now: bool, processing_time: str | None) -> None:
@@ -165,3 +166,28 @@ def last_visit_state(stream: DataFrame, mediums: Iterable[str] = config.PAID_MED
         F.min(F.struct(rank.alias("rank"), F.struct("visit_date", "source", "medium", "campaign").alias("row"))).alias("best")
     )
     return best.select("visitor_id", "best.row.visit_date", "best.row.source", "best.row.medium", "best.row.campaign")
+
+
+def run_visit_sessions(
+    stream: DataFrame,
+    table: BatchTable,
+    checkpoint: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+    compact_every: int = COMPACT_EVERY,
+) -> DataFrame:
+    """Sessions of visits that arrive in any order; a late visit may join two sessions.
+
+    Each micro-batch stores only its own slots (see :mod:`touchline.operators.sessions`), so
+    a batch costs no more the longer the stream runs, and no visit comes too late.
+    Slots are merged when the table is compacted and when it is read.
+    """
+    schema = visit_slots(stream.sparkSession.createDataFrame([], stream.schema)).schema
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.append_batch(visit_slots(batch), batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            table.compact_rows(schema, batch_id, merge_slots)
+
+    _run(stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint), available_now, processing_time)
+    return sessions_from(merge_slots(table.read_all(schema)))
