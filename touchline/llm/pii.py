@@ -32,7 +32,10 @@ def mod97_valid(code: Column) -> Column:
 
 @dataclass(frozen=True)
 class Kind:
-    """A kind of personal data: its pattern, its check, and its score by the words before it."""
+    """A kind of personal data: its pattern, its check, and its score by the words around it.
+
+    An item is reported if its score is at least ``needed``.
+    """
 
     name: str
     pattern: str
@@ -40,14 +43,19 @@ class Kind:
     score: float
     likely: str = "$^"
     unlikely: str = "$^"
+    needed: float = 0.0
 
-    def scored(self, hit: Column, before: Column) -> Column:
+    def scored(self, hit: Column, before: Column, after: Column) -> Column:
+        # What else a number may be is said before it; the same word after it may belong to the next one.
         return (
             F.lit(self.score)
-            + F.when(before.rlike(f"(?i){self.likely}"), 0.1).otherwise(0.0)
+            + F.when(F.concat_ws(" ", before, after).rlike(f"(?i){self.likely}"), 0.1).otherwise(0.0)
             - F.when(before.rlike(f"(?i){self.unlikely}"), 0.2).otherwise(0.0)
         )
 
+    def reported(self, hit: Column, before: Column, after: Column) -> Column:
+        return self.valid(hit) & (self.scored(hit, before, after) >= self.needed)
+
 
 _NAME, _LABEL = "[A-Za-z0-9._%+-]", "[A-Za-z0-9-]"
 # Numbers up to 255, with any leading zeros.
@@ -88,7 +96,12 @@ IBAN = Kind(
     "iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(_iban(*item) for item in _IBAN_COUNTRIES.items())})(?![A-Za-z0-9])",
     lambda hit: mod97_valid(F.regexp_replace(hit, " ", "")), 0.9, likely=r"\b(?:iban|account|bank)\b",
 )
-KINDS = (EMAIL, IP, CARD, PHONE, IBAN)
+# A bare number of this form may be anything, so it takes a word nearby to count.
+SOCIAL_SECURITY = Kind(
+    "ssn", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])", lambda hit: hit.isNotNull(), 0.4,
+    likely=r"\b(?:ssn|social security|taxpayer)\b", unlikely=r"\b(?:part|order|model|serial)\b", needed=0.45,
+)
+KINDS = (EMAIL, IP, CARD, PHONE, IBAN, SOCIAL_SECURITY)
 
 
 def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -97,14 +110,19 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     Returns ``doc_id`` and ``spans``, an array of structs (kind, start, end, score),
     offsets in code points, in the order of ``KINDS`` and then of start. Patterns
     propose, checks confirm (number ranges, digit counts, Luhn for cards, mod-97
-    for bank accounts), and words shortly before a match raise or lower its score.
+    for bank accounts), and words near a match raise or lower its score. Social
+    security numbers have no check digit and are left out if their score is low.
 
     NULL and empty texts have no spans. Repeated rows stay repeated, ids may be
     NULL, and other columns are ignored.
     """
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
-    found = [find_spans(F.col("text"), k.name, k.pattern, k.valid, k.scored) for k in KINDS]
-    return docs.select(F.col(id_column).alias("doc_id"), text.alias("text")).select("doc_id", F.concat(*found).alias("spans"))
+
+    def spans(kind: Kind) -> Column:
+        found = find_spans(F.col("text"), kind.name, kind.pattern, kind.valid, kind.scored)
+        return F.filter(found, lambda span: span.score >= kind.needed) if kind.needed else found
+
+    return docs.select(F.col(id_column).alias("doc_id"), text.alias("text")).select("doc_id", F.concat(*map(spans, KINDS)).alias("spans"))
 
 
 def mask_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
@@ -113,6 +131,6 @@ def mask_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
     Kinds are masked one after the other, bank accounts first, so that a part of a
     longer number is not taken for another kind. A NULL text stays NULL.
     """
-    for kind in (IBAN, EMAIL, IP, CARD, PHONE):
-        docs = docs.withColumn(text_column, replace_spans(F.col(text_column), kind.pattern, kind.valid, f"[{kind.name}]"))
+    for kind in (IBAN, SOCIAL_SECURITY, EMAIL, IP, CARD, PHONE):
+        docs = docs.withColumn(text_column, replace_spans(F.col(text_column), kind.pattern, kind.reported, f"[{kind.name}]"))
     return docs

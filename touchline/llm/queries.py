@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.llm import language, licenses, mixing, nearest, packing, phrases, pii, quality, secrets, simhash, topk, vector_links
-from touchline.llm.spans import count_of, joined
+from touchline.llm.spans import by_start, count_of, joined
 
 #: Tokens in a training sequence, and the id that ends a document.
 SEQUENCE_TOKENS, END_ID = 1024, 2
@@ -62,7 +62,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         *[count_of(F.col("known"), kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
         F.sha2(joined(F.col("known")), 256).alias("base_sha256"),
-        joined(F.concat("known", "random")).alias("spans"),
+        joined(by_start(F.concat("known", "random"), secrets.KINDS)).alias("spans"),
     )
 
 
@@ -92,7 +92,7 @@ def learned_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> qual
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data found in each document, with a digest of the main kinds."""
     found = pii.find_personal_data(read(spark, data_dir, "documents"))
-    main = F.filter("spans", lambda s: s.kind != "iban")
+    main = F.filter("spans", lambda s: s.kind.isin("email", "ip", "card", "phone"))
     return found.select(
         "doc_id",
         *[count_of(F.col("spans"), kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")],
