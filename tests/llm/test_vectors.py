@@ -41,6 +41,15 @@ def test_links_against_all_pairs(table, vectors, chunk, monkeypatch):
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i in range(1000, 1007))
 
 
+@pytest.mark.parametrize("chunk", [vector_links.CHUNK, 700, 90])
+def test_links_of_equal_directions_count_once(spark, chunk, monkeypatch):
+    monkeypatch.setattr(vector_links, "CHUNK", chunk)
+    vectors = np.random.default_rng(6).normal(size=(1500, 24))
+    rows = [(i + 1500 * k, (v * scale).tolist()) for k, scale in enumerate((1, 3, 0.7)) for i, v in enumerate(vectors)]
+    found = vector_links.link_vectors(spark.createDataFrame(rows, "vec_id int, embedding array<float>").repartition(5)).collect()
+    assert all((r.n_links, r.component_id) == (2, r.vec_id % 1500) for r in found) and len(found) == 4500
+
+
 def test_neighbours_against_all_products(table, vectors, monkeypatch):
     monkeypatch.setattr(nearest, "SHARD", 150)
     got = nearest.nearest_neighbours(table, F.col("vec_id") % 5 == 0, 8).collect()

@@ -75,12 +75,12 @@ def _compare(table: pa.Table, spaces: dict[int, Subspaces]) -> pa.Table:
     """Links between the two chunks of a comparison, or within one chunk if there is one.
 
     A link is counted in the block where the two vectors are closest, which is
-    always within its budget, and so in one comparison only.
+    always within its budget, and so in one comparison only. All comparisons read the same
+    stored coordinates, so that they agree on that block to the last bit.
     """
     table = table.sort_by("node")
     space, block = spaces[table.column("dimensions")[0].as_py()], table.column("block")[0].as_py()
-    units = _units(matrix(table.column("vector")))
-    rotated = units @ space.rotation
+    rotated = matrix(table.column("rotated"))
     part = rotated[:, space.starts[block] : space.starts[block + 1]]
     half = -(part**2).sum(1, keepdims=True) / 2
     one = np.ones_like(half)
@@ -100,7 +100,7 @@ def _compare(table: pa.Table, spaces: dict[int, Subspaces]) -> pa.Table:
                 near_a, near_b = near_a[near_a < near_b], near_b[near_a < near_b]
             for k in range(0, len(near_a), LINKS_AT_ONCE):
                 x, y = near_a[k : k + LINKS_AT_ONCE], near_b[k : k + LINKS_AT_ONCE]
-                linked = np.einsum("ij,ij->i", units[x], units[y]) >= space.least_cosine
+                linked = np.einsum("ij,ij->i", rotated[x], rotated[y]) >= space.least_cosine
                 x, y = x[linked], y[linked]
                 shares = np.add.reduceat((rotated[x] - rotated[y]) ** 2, space.starts[:-1], axis=1) if len(x) else np.zeros((0, 1))
                 closest = (shares / space.budgets).argmin(1) == block if len(x) else np.zeros(0, bool)
@@ -140,20 +140,20 @@ def link_vectors(
         spaces[row.dimensions] = Subspaces(_units(matrix([s.vector for s in sample.select("vector").collect()])), least_cosine)
 
     kind = dict(distinct.dtypes)["node"]
-    names = [*distinct.columns, "block", "cell"]
+    kept = ["node", "copies", "dimensions"]
+    names = [*kept, "rotated", "block", "cell"]
 
     def cells(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in tables:
             for dimensions in set(table.column("dimensions").to_pylist()):
                 part = table.filter(pc.equal(table.column("dimensions"), dimensions))
                 space = spaces[dimensions]
-                found = space.cells(_units(matrix(part.column("vector"))) @ space.rotation)
-                for block, column in enumerate(found.T):
-                    yield pa.RecordBatch.from_arrays(
-                        [*part.columns, pa.array(np.full(len(column), block, np.int32)), pa.array(column)], names=names
-                    )
+                rotated = _units(matrix(part.column("vector"))) @ space.rotation
+                columns = [*part.select(kept).columns, pa.array([row.tobytes() for row in rotated], pa.binary())]
+                for block, cell in enumerate(space.cells(rotated).T):
+                    yield pa.RecordBatch.from_arrays([*columns, pa.array(np.full(len(cell), block, np.int32)), pa.array(cell)], names=names)
 
-    posted = distinct.mapInArrow(cells, f"vector binary, node {kind}, copies bigint, dimensions int, block int, cell int")
+    posted = cut_lineage(distinct.mapInArrow(cells, f"node {kind}, copies bigint, dimensions int, rotated binary, block int, cell int"))
     # At most a few cells fit between -1 and 1 in each block.
     chunks = {
         (r.dimensions, r.block, r.cell): -(-r["count"] // CHUNK)
@@ -173,7 +173,7 @@ def link_vectors(
         many(F.lit(0), F.col("chunk") - 1, F.col("cell")), many(F.lit(0), size(F.col("cell") - 1) - 1, F.col("cell") - 1)
     )
     own, at = [F.col("cell"), F.col("chunk")], [F.col("at.cell"), F.col("at.chunk")]
-    data = ["dimensions", "block", "node", "copies", "vector"]
+    data = ["dimensions", "block", "node", "copies", "rotated"]
     named = ["cell", "chunk", "other_cell", "other_chunk"]
 
     def side(partners, keys, other: bool) -> DataFrame:
