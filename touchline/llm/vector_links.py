@@ -129,31 +129,26 @@ def link_vectors(
     id are left out. Rows that repeat an id count as linked copies. Other columns
     are ignored.
     """
-    vectors = cut_lineage(packed_vectors(rows.where(F.col(id_column).isNotNull()), id_column, vector_column))
-    distinct = cut_lineage(
-        vectors.where("vector IS NOT NULL").groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
-        .withColumn("dimensions", (F.octet_length("vector") / 8).cast("int"))
-    )
+    vectors = packed_vectors(rows.where(F.col(id_column).isNotNull()), id_column, vector_column)
+    usable = vectors.where("vector IS NOT NULL").withColumn("dimensions", (F.octet_length("vector") / 8).cast("int"))
     spaces = {}
-    for row in distinct.select("dimensions").distinct().collect():
-        sample = distinct.where(F.col("dimensions") == row.dimensions).orderBy(F.xxhash64("vector")).limit(ROTATION_SAMPLE)
+    for row in usable.select("dimensions").distinct().collect():
+        sample = usable.where(F.col("dimensions") == row.dimensions).orderBy(F.xxhash64("vector")).limit(ROTATION_SAMPLE)
         spaces[row.dimensions] = Subspaces(_units(matrix([s.vector for s in sample.select("vector").collect()])), least_cosine)
 
-    kind = dict(distinct.dtypes)["node"]
-    kept = ["node", "copies", "dimensions"]
-    names = [*kept, "rotated", "block", "cell"]
-
-    def cells(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rotate(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in tables:
             for dimensions in set(table.column("dimensions").to_pylist()):
                 part = table.filter(pc.equal(table.column("dimensions"), dimensions))
                 space = spaces[dimensions]
                 rotated = _units(matrix(part.column("vector"))) @ space.rotation
-                columns = [*part.select(kept).columns, pa.array([row.tobytes() for row in rotated], pa.binary())]
-                for block, cell in enumerate(space.cells(rotated).T):
-                    yield pa.RecordBatch.from_arrays([*columns, pa.array(np.full(len(cell), block, np.int32)), pa.array(cell)], names=names)
+                cells = pa.array(list(space.cells(rotated)), pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array([row.tobytes() for row in rotated], pa.binary()), cells], names=[*part.schema.names, "rotated", "cells"])
 
-    posted = cut_lineage(distinct.mapInArrow(cells, f"node {kind}, copies bigint, dimensions int, rotated binary, block int, cell int"))
+    distinct = usable.groupBy("vector", "dimensions").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
+    kind = dict(distinct.dtypes)["node"]
+    distinct = cut_lineage(distinct.mapInArrow(rotate, f"vector binary, dimensions int, node {kind}, copies bigint, rotated binary, cells array<int>"))
+    posted = distinct.select("node", "copies", "dimensions", "rotated", F.posexplode("cells").alias("block", "cell"))
     # At most a few cells fit between -1 and 1 in each block.
     chunks = {
         (r.dimensions, r.block, r.cell): -(-r["count"] // CHUNK)
