@@ -10,13 +10,13 @@ from touchline.llm import language, quality, queries
 def test_automaton_holds_every_substring_and_no_other():
     draw = random.Random(3)
     sequence = [draw.randrange(3) for _ in range(60)]
-    table = language.suffix_automaton(sequence, 3)
+    moves = language.suffix_automaton(sequence)
     inside = {tuple(sequence[i:j]) for i in range(60) for j in range(i, 61)}
 
     def accepted(word):
         state = 0
         for code in word:
-            state = table[state, code]
+            state = moves[state].get(code, -1)
             if state < 0:
                 return False
         return True
@@ -32,7 +32,7 @@ def test_phrases_against_plain_parsing(monkeypatch):
     texts = ["the cat ran and sat", "die katze und der hund", "zzz", "", "the " * 50]
 
     def plain(text, sample):
-        codes, known = bytes(model.encode(text)), bytes(model.encode(sample))
+        codes, known = ("".join(map(chr, model.encode(t))) for t in (text, sample))
         count, begin = 0, 0
         for end in range(1, len(codes) + 1):
             if codes[begin:end] not in known:
@@ -45,6 +45,31 @@ def test_phrases_against_plain_parsing(monkeypatch):
             assert row.tolist() == [plain(text, samples["a"]), plain(text, samples["b"])]
 
 
+# Plain sentences written for this test: what is learned, and what is asked.
+SCRIPTS = {
+    "en": ("The children walk to school in the morning and come home in the afternoon. The weather is good today and we want to eat outside.", "We walk home in the good weather and eat in the afternoon."),
+    "ru": ("Дети идут в школу утром и приходят домой днём. Сегодня хорошая погода, и мы хотим есть на улице.", "Мы идём домой днём, сегодня хорошая погода."),
+    "el": ("Τα παιδιά πηγαίνουν στο σχολείο το πρωί και γυρίζουν σπίτι το μεσημέρι. Σήμερα ο καιρός είναι καλός.", "Το πρωί ο καιρός είναι καλός και τα παιδιά γυρίζουν σπίτι."),
+    "zh": ("孩子们早上去学校，下午回家。今天天气很好，我们想在外面吃饭。他们喜欢看书，也喜欢和朋友一起玩。", "今天下午我们和朋友一起在外面看书。"),
+    "ja": ("子供たちは朝学校に行き、午後家に帰ります。今日は天気がいいので、外で食べたいです。本を読むのが好きです。", "今日は午後に友達と外で本を読みます。"),
+    "ko": ("아이들은 아침에 학교에 가고 오후에 집에 옵니다. 오늘은 날씨가 좋아서 밖에서 먹고 싶습니다.", "오늘은 오후에 밖에서 먹고 집에 옵니다."),
+}
+
+
+def test_languages_of_many_scripts():
+    model = language.learn({lang: text for lang, (text, _) in SCRIPTS.items()})
+    assert model.predict([text for _, text in SCRIPTS.values()])[0] == list(SCRIPTS)
+
+
+def test_a_model_of_many_languages_stays_small():
+    # Random texts of thousands of letters stand in for a full sample.
+    draw = random.Random(7)
+    texts = {str(k): "".join(chr(0x4E00 + int(draw.paretovariate(0.5)) % 5000) for _ in range(language.SAMPLE_CHARACTERS)) for k in range(2)}
+    model = language.learn(texts)
+    size = sum(part.nbytes for automaton in model.automata for part in vars(automaton).values())
+    assert size / len(texts) * 176 < 200e6
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     truth = queries.read(spark, folder, "documents").select("doc_id", "lang")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
+import random
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,16 +17,16 @@ from touchline.llm.samples import sample_short_texts
 SAMPLE_TEXTS = 60
 SAMPLE_TEXT_CHARACTERS = 5_000
 SAMPLE_CHARACTERS = 24_000
-# Letters told apart; rarer ones count as one further letter.
-ALPHABET = 62
+# Share of an automaton's table that holds steps. The fuller, the smaller and the slower to build.
+FILLED = 0.7
 # Texts are parsed in windows of this many characters, many at a time; a phrase ends with its window.
 WINDOW = 1_024
 CHARACTERS_AT_ONCE = 4_000_000
 UNDETERMINED = "und"
 
 
-def suffix_automaton(codes: list[int], letters: int) -> np.ndarray:
-    """Transitions of the suffix automaton of a sequence: state x code -> state, -1 where there is none.
+def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
+    """The suffix automaton of a sequence: for each state, where each code leads.
 
     State 0 is the start. A walk from it exists for every substring of the
     sequence and for nothing else.
@@ -56,26 +56,56 @@ def suffix_automaton(codes: list[int], letters: int) -> np.ndarray:
                     at = link[at]
                 link[target] = link[new] = copy
         last = new
-    table = np.full((len(moves), letters), -1, np.int32)
-    for state, row in enumerate(moves):
-        for code, target in row.items():
-            table[state, code] = target
-    return table
+    return moves
+
+
+class Automaton:
+    """A suffix automaton's steps in one table, where the rows of all states lie across each other.
+
+    The step of a state with a code is at the state's offset plus the code, if ``owners`` has the
+    state there. ``restarts`` has where each code leads from the first state. So
+    memory grows with the sequence, whatever the number of letters.
+    """
+
+    def __init__(self, codes: list[int], letters: int):
+        moves = suffix_automaton(codes)
+        size = max(int(sum(map(len, moves)) / FILLED), max(map(len, moves))) + 1
+        # Codes beyond the end of the table go on at its start; those of one state must differ there.
+        size = max(size, letters)
+        self.offsets = np.zeros(len(moves), np.int32)
+        self.owners = np.full(size, -1, np.int32)
+        self.targets = np.zeros(size, np.int32)
+        draw, taken = random.Random(1), bytearray(size)
+        for state in sorted(range(len(moves)), key=lambda state: -len(moves[state])):
+            offset = draw.randrange(size)
+            while any(taken[(offset + code) % size] for code in moves[state]):
+                offset = draw.randrange(size)
+            self.offsets[state] = offset
+            for code, target in moves[state].items():
+                place = (offset + code) % size
+                taken[place], self.owners[place], self.targets[place] = 1, state, target
+        self.restarts = np.zeros(letters, np.int32)
+        self.restarts[list(moves[0])] = list(moves[0].values())
+
+    def step(self, states: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The next states, and whether the phrase so far ends because no longer match exists."""
+        places = self.offsets[states] + codes
+        places -= (places >= len(self.owners)) * np.int32(len(self.owners))
+        ends = self.owners[places] != states
+        return np.where(ends, self.restarts[codes], self.targets[places]), ends
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Automata of all languages in one table.
+    """An automaton per language.
 
-    ``steps`` holds, for state and letter, twice the next state, plus 1 where the
-    current phrase ends because no longer match exists. ``starts`` are the first
-    states and ``bits`` the cost of a phrase, the log of the sample's length.
+    ``letter_codes`` has a code for every letter of any sample, 1 for other letters and 0 for anything
+    else. ``bits`` is the cost of a phrase, the log of the sample's length.
     """
 
     languages: list[str]
     letter_codes: np.ndarray
-    steps: np.ndarray
-    starts: np.ndarray
+    automata: list[Automaton]
     bits: np.ndarray
 
     def encode(self, text: str) -> np.ndarray:
@@ -91,24 +121,21 @@ class LanguageModel:
         within = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
         sizes = np.minimum(WINDOW, np.array([len(text) for text in texts])[owner] - within * WINDOW)
         order = np.argsort(-sizes, kind="stable")
-        grid = np.zeros((len(owner), WINDOW), np.uint8)
+        grid = np.zeros((len(owner), WINDOW), np.int32)
         for row, at in enumerate(order):
             part = texts[owner[at]][within[at] * WINDOW :][:WINDOW]
             grid[row, : len(part)] = part
         grid = np.ascontiguousarray(grid.T)
         open_windows = np.searchsorted(-sizes[order], -np.arange(WINDOW), side="left")
-        letters, flat = self.steps.shape[1], self.steps.ravel()
-        counts = np.ones((len(self.starts), len(owner)), np.int32)
-        for language, start in enumerate(self.starts):
-            state = np.full(len(owner), start * letters, np.int64)
-            count = counts[language]
+        counts = np.ones((len(self.automata), len(owner)), np.int32)
+        for automaton, count in zip(self.automata, counts):
+            state = np.zeros(len(owner), np.int32)
             for column, many in zip(grid, open_windows):
                 if not many:
                     break
-                step = flat[state[:many] + column[:many]]
-                count[:many] += step & 1
-                state[:many] = (step >> 1) * letters
-        total = np.zeros((len(texts), len(self.starts)))
+                state[:many], ends = automaton.step(state[:many], column[:many])
+                count[:many] += ends
+        total = np.zeros((len(texts), len(self.automata)))
         np.add.at(total, owner[order], counts.T)
         return total
 
@@ -125,24 +152,14 @@ class LanguageModel:
 
 def learn(samples: dict[str, str]) -> LanguageModel:
     """A model from a text per language."""
-    frequent = Counter(c for text in samples.values() for c in text.lower() if c.isalpha()).most_common(ALPHABET)
-    codes = np.zeros(0x110000, np.uint8)
+    known = sorted({letter for text in samples.values() for letter in text.lower() if letter.isalpha()})
+    codes = np.zeros(0x110000, np.int32)
     codes[[point for point in range(0x110000) if chr(point).isalpha()]] = 1
-    for code, (letter, _) in enumerate(frequent, 2):
-        codes[ord(letter)] = code
-    letters = len(frequent) + 2
-    model = LanguageModel(sorted(samples), codes, np.zeros((0, letters)), np.zeros(0), np.zeros(0))
-    tables, starts, bits = [], [], []
-    for language in model.languages:
-        sequence = model.encode(samples[language]).tolist()
-        table = suffix_automaton(sequence, letters)
-        ends = table < 0
-        restart = np.maximum(table[0], 0)
-        begin = sum(map(len, tables))
-        tables.append((begin + np.where(ends, restart, table)) * 2 + ends)
-        starts.append(begin)
-        bits.append(np.log2(len(sequence) + 2))
-    return LanguageModel(model.languages, codes, np.concatenate(tables).astype(np.int32), np.array(starts), np.array(bits))
+    codes[list(map(ord, known))] = np.arange(2, len(known) + 2)
+    encoder = LanguageModel(sorted(samples), codes, [], np.zeros(0))
+    sequences = [encoder.encode(samples[language]).tolist() for language in encoder.languages]
+    automata = [Automaton(sequence, len(known) + 2) for sequence in sequences]
+    return LanguageModel(encoder.languages, codes, automata, np.log2([len(sequence) + 2 for sequence in sequences]))
 
 
 def learn_languages(
