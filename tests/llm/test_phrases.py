@@ -56,6 +56,7 @@ def texts():
 def test_against_counting_all_phrases(spark, monkeypatch, shard, text, least):
     monkeypatch.setattr(phrases, "SHARD_WORDS", shard)
     monkeypatch.setattr(phrases, "TEXT_BYTES", text)
+    monkeypatch.setattr(phrases, "GROUP_WORDS", shard)
     docs = spark.createDataFrame([(t, lang, 7) for t, lang in texts()], "text string, lang string, count int").repartition(3)
     found = collocations(docs, 5, least, 40)
     assert sorted(map(tuple, found.collect())) == sorted(brute_force(texts(), 5, least, 40))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +20,8 @@ TEXT_BYTES = 8_000_000
 # Different words that a task counts before it passes them on, and phrases that it passes on at a time.
 WORDS_HELD = 500_000
 PHRASES_AT_ONCE = 50_000
+# Words in all texts for each group of hashes that is added up in one task.
+GROUP_WORDS = 1_000_000
 # Bits of a filter for each phrase in it, and at most (2 to the power).
 BITS_PER_PHRASE = 16
 MOST_BITS = 27
@@ -30,7 +31,8 @@ _LETTERS = bytes(range(256)).translate(bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVW
 # Lower case; tabs are spaces, and marks that end a piece of text are full stops.
 _PLAIN = _LETTERS.translate(bytes.maketrans(b"\t,;:!?\n\x0b\x0c\r", b" ........."))
 _STOP = 0
-# Multiplier of the hash of a phrase.
+# Bits and multiplier of the hash of a phrase.
+HASH_BITS = 62
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -40,13 +42,13 @@ def word_hashes(langs: list[str], words: list[bytes]) -> np.ndarray:
     return np.fromiter((xxhash.xxh64_intdigest(word, seeds[lang]) for lang, word in zip(langs, words)), np.uint64, len(words))
 
 
-def phrase_places(hashes: np.ndarray, bits: int) -> np.ndarray:
-    """The bit that stands for each phrase, from the hashes of its words (one row a phrase)."""
-    mixed = np.zeros(len(hashes), np.uint64)
-    for column in hashes.T:
+def phrase_hashes(words: np.ndarray) -> np.ndarray:
+    """``HASH_BITS`` bits that stand for each phrase, from the hashes of its words (one row a phrase)."""
+    mixed = np.zeros(len(words), np.uint64)
+    for column in words.T:
         mixed = (mixed ^ column) * _MIX
         mixed ^= mixed >> np.uint64(29)
-    return (mixed >> np.uint64(64 - bits)).astype(np.int64)
+    return (mixed >> np.uint64(64 - HASH_BITS)).astype(np.int64)
 
 
 class PhraseFilter:
@@ -55,26 +57,17 @@ class PhraseFilter:
     def __init__(self, bitmap: np.ndarray, bits: int):
         self.bitmap, self.bits = bitmap, bits
 
-    def __call__(self, hashes: np.ndarray) -> np.ndarray:
-        places = phrase_places(hashes, self.bits)
+    def __call__(self, words: np.ndarray) -> np.ndarray:
+        places = phrase_hashes(words) >> (HASH_BITS - self.bits)
         return (self.bitmap[places >> 3] >> (places & 7).astype(np.uint8)) & 1 > 0
 
     @classmethod
-    def of(cls, phrases: DataFrame, count: int) -> PhraseFilter:
-        """From ``phrases`` with columns lang and phrase; the driver gets the bitmap only."""
-        bits = min(MOST_BITS, max(15, (BITS_PER_PHRASE * count).bit_length()))
-
-        def places(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for table in tables:
-                langs, split = table.column("lang").to_pylist(), [p.split(b" ") for p in table.column("phrase").to_pylist()]
-                if split:
-                    hashes = np.column_stack([word_hashes(langs, list(column)) for column in zip(*split)])
-                    yield pa.RecordBatch.from_arrays([pa.array(phrase_places(hashes, bits))], names=["place"])
-
-        found = phrases.select("lang", F.col("phrase").cast("binary")).mapInArrow(places, "place bigint")
+    def of(cls, hashes: DataFrame) -> PhraseFilter:
+        """From the hashes of phrases (column ``hash``), of which the driver gets the bitmap only."""
+        bits = min(MOST_BITS, max(15, (BITS_PER_PHRASE * hashes.count()).bit_length()))
         # Spark numbers buckets of bits from 1 and keeps bits 1 to 32768 of the first in 4096 bytes.
-        place = F.col("place") + 1
-        parts = found.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+        place = F.shiftright("hash", HASH_BITS - bits) + 1
+        parts = hashes.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
         bitmap = np.zeros(1 << (bits - 3), np.uint8)
         for part in parts.collect():
             bitmap[(part.bucket - 1) << 12 : part.bucket << 12] = np.frombuffer(part.bits, np.uint8)
@@ -155,19 +148,42 @@ class Phrases:
         return Phrases(self.codes[kept], [start[kept] for start in self.starts], self.counts[kept])
 
 
-def frequent_in_shard(index: WordIndex, hashes: np.ndarray, filters: list[PhraseFilter]) -> Phrases:
-    """Phrases of one word more than there are filters, all of whose shorter parts pass these; the index has frequent words only."""
+def phrases_in_shard(index: WordIndex, hashes: np.ndarray, filters: dict[int, PhraseFilter], longest: int) -> Iterator[Phrases]:
+    """Phrases of 2, 3 ... ``longest`` words that pass the filter of their length, if there is one, as do all their parts.
+
+    The index has frequent words only, so these need no filter.
+    """
     phrases = index.words(np.arange(_STOP + 1, len(index.counts)))
-    for length, passes in enumerate(filters, 1):
+    for length in range(2, longest + 1):
         side = length % 2
         phrases = index.extend(phrases, side)
         phrases = phrases.where(phrases.codes[:, 0 if side == 0 else -1] != _STOP)
         # The part without the new word passed before; the one without the word at the other end is new.
-        if length > 1:
-            phrases = phrases.where(passes(hashes[phrases.codes[:, :-1] if side == 0 else phrases.codes[:, 1:]]))
-        if length < len(filters):
+        if length - 1 in filters:
+            phrases = phrases.where(filters[length - 1](hashes[phrases.codes[:, :-1] if side == 0 else phrases.codes[:, 1:]]))
+        if length in filters:
             phrases = phrases.where(filters[length](hashes[phrases.codes]))
-    return phrases
+        yield phrases
+
+
+def _packed(numbers: np.ndarray) -> np.ndarray:
+    """The three lower bytes of numbers below 2^24; an index never has more words."""
+    return numbers.astype("<i4").view("u1").reshape(-1, 4)[:, :3]
+
+
+def _unpacked(values: pa.Buffer) -> np.ndarray:
+    numbers = np.zeros((values.size // 3, 4), "u1")
+    numbers[:, :3] = np.frombuffer(values, "u1").reshape(-1, 3)
+    return numbers.view("<i4").ravel()
+
+
+def _indexes(tables: Iterator[pa.RecordBatch]) -> Iterator[tuple[WordIndex, np.ndarray, pa.Array, pa.Array]]:
+    """Stored indexes with the hashes, languages and texts of their words."""
+    for table in tables:
+        for row in range(len(table)):
+            value = lambda column: table.column(column)[row]
+            index = WordIndex(np.frombuffer(value("counts").as_buffer(), "<i4"), (_unpacked(value("earlier").as_buffer()), _unpacked(value("later").as_buffer())))
+            yield index, np.frombuffer(value("hashes").as_buffer(), "<u8"), value("langs").values, value("words").values
 
 
 class _Codes(dict):
@@ -213,7 +229,7 @@ class _Shard:
         binary = lambda values, kind: pa.array([values.astype(kind).tobytes()], pa.binary())
         columns = {
             "langs": pa.array([[self.langs[k] for k in kept]]), "words": pa.array([[self.words[k] for k in kept]]), "hashes": binary(hashes[kept], "<u8"),
-            "counts": binary(index.counts, "<i4"), "earlier": binary(index.steps[0], "<i4"), "later": binary(index.steps[1], "<i4"),
+            "counts": binary(index.counts, "<i4"), "earlier": binary(_packed(index.steps[0]), "u1"), "later": binary(_packed(index.steps[1]), "u1"),
         }
         return pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
@@ -235,11 +251,12 @@ def _parts(table: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
 
 
 def count_words(texts: DataFrame) -> DataFrame:
-    """How often each word occurs in its language: lang, phrase and count."""
+    """How often each word occurs in its language: lang, phrase and count; the phrase NULL counts all words."""
 
     def counted(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[pa.RecordBatch]:
             for lang, count in counts.items():
+                count[None] = count.total()
                 columns = [pa.array([lang] * len(count), pa.string()), pa.array(list(count), pa.binary()), pa.array(list(count.values()), pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "count"])
 
@@ -278,17 +295,44 @@ def index_words(texts: DataFrame, depth: int, frequent: PhraseFilter) -> DataFra
     return cut_lineage(texts.mapInArrow(shards, columns))
 
 
-def count_phrases(indexes: DataFrame, filters: list[PhraseFilter]) -> DataFrame:
-    """How often each phrase of one word more than there are filters occurs in all: lang, phrase and count."""
+def promising_hashes(indexes: DataFrame, filters: dict[int, PhraseFilter], length: int, least: int, groups: int) -> DataFrame:
+    """The hashes (column ``hash``) of all phrases of ``length`` words that occur ``least`` times or more, and few others.
+
+    Each index hands on five bytes a phrase: most of a hash, and how often it occurs, but no
+    more than ``least``. These are added up in ``groups`` ranges of hashes.
+    """
+    shared, kind = indexes.sparkSession.sparkContext.broadcast(filters), np.min_scalar_type(least)
+
+    def counted(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for index, hashes, _, _ in _indexes(tables):
+            *_, found = phrases_in_shard(index, hashes, shared.value, length)
+            phrase = phrase_hashes(hashes[found.codes])
+            order = np.argsort(phrase)
+            phrase, count = phrase[order], np.minimum(found.counts[order], least).astype(kind)
+            # A group's hashes have their first bits in common; the next 32 tell them apart.
+            ends = np.searchsorted(phrase, np.arange(1, groups) << (HASH_BITS - groups.bit_length() + 1))
+            within = (phrase >> (HASH_BITS - groups.bit_length() + 1 - 32)).astype("<u4")
+            parts = [[part.tobytes() for part in np.split(values, ends)] for values in (within, count)]
+            table = pa.RecordBatch.from_arrays([pa.array(range(groups), pa.int32()), *(pa.array(p, pa.binary()) for p in parts)], names=["group", "hashes", "counts"])
+            yield table.filter(pc.greater(pc.binary_length(table.column("hashes")), 0))
+
+    def summed(table: pa.Table) -> pa.Table:
+        joined = lambda column, kind: np.frombuffer(b"".join(table.column(column).to_pylist()), kind)
+        hashes, place = np.unique(joined("hashes", "<u4"), return_inverse=True)
+        frequent = hashes[np.bincount(place, joined("counts", kind), len(hashes)) >= least].astype(np.int64)
+        first = np.int64(table.column("group")[0].as_py()) << 32
+        return pa.table({"hash": (first + frequent) << (HASH_BITS - groups.bit_length() + 1 - 32)})
+
+    return indexes.mapInArrow(counted, "group int, hashes binary, counts binary").groupBy("group").applyInArrow(summed, "hash bigint")
+
+
+def count_phrases(indexes: DataFrame, filters: dict[int, PhraseFilter]) -> DataFrame:
+    """How often each phrase that passes the filter of its length occurs in all: lang, phrase and count."""
     shared = indexes.sparkSession.sparkContext.broadcast(filters)
 
     def counted(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in tables:
-            for row in range(len(table)):
-                numbers = lambda column, kind: np.frombuffer(table.column(column)[row].as_buffer(), kind)
-                index = WordIndex(numbers("counts", "<i4"), (numbers("earlier", "<i4"), numbers("later", "<i4")))
-                found = frequent_in_shard(index, numbers("hashes", "<u8"), shared.value)
-                langs, words = table.column("langs")[row].values, table.column("words")[row].values
+        for index, hashes, langs, words in _indexes(tables):
+            for found in phrases_in_shard(index, hashes, shared.value, max(shared.value)):
                 for start in range(0, len(found.counts), PHRASES_AT_ONCE):
                     codes = found.codes[start : start + PHRASES_AT_ONCE].T
                     phrase = pc.binary_join_element_wise(*[words.take(pa.array(c)) for c in codes], pa.scalar(b" ", words.type))
@@ -298,29 +342,41 @@ def count_phrases(indexes: DataFrame, filters: list[PhraseFilter]) -> DataFrame:
     return _summed(indexes.mapInArrow(counted, "lang string, phrase binary, count bigint"))
 
 
+def _hashed_words(words: DataFrame) -> DataFrame:
+    def hashed(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in tables:
+            hashes = word_hashes(table.column("lang").to_pylist(), table.column("phrase").to_pylist())
+            yield pa.RecordBatch.from_arrays([pa.array(phrase_hashes(hashes[:, None]))], names=["hash"])
+
+    return words.select("lang", F.col("phrase").cast("binary")).mapInArrow(hashed, "hash bigint")
+
+
 def frequent_phrases(
     docs: DataFrame, longest: int = 5, least: int = 100, text_column: str = "text", lang_column: str = "lang"
 ) -> tuple[DataFrame, DataFrame]:
     """All phrases of up to ``longest`` words that occur at least ``least`` times, and the number of words per language.
 
     The first table has ``lang``, ``words`` (their number), ``phrase`` and ``count``, the second ``lang`` and
-    ``n``. A phrase is only counted if its parts that are one word shorter are
-    frequent. Tasks look these up in a filter that may let others through, but keeps all.
+    ``n``. Lengths are taken one by one: first, hashes of phrases are counted whose shorter
+    parts are all frequent, and those that may be frequent make a filter. In the
+    end the phrases that pass their filter are counted exactly.
     """
     texts = _plain_texts(docs, text_column, lang_column)
-    counts = cut_lineage(count_words(texts))
-    totals = counts.groupBy("lang").agg(F.sum("count").alias("n"))
-    found, filters, indexes = [], [], None
-    for length in range(1, longest + 1):
-        if length > 1:
-            indexes = indexes or index_words(texts, longest, filters[0])
-            counts = count_phrases(indexes, filters)
-        found.append(cut_lineage(counts.where(F.col("count") >= least).select("lang", F.lit(length).alias("words"), "phrase", "count")))
-        many = found[-1].count()
-        if not many or length == longest:
+    counts = cut_lineage(count_words(texts).where(F.col("phrase").isNull() | (F.col("count") >= least)))
+    totals = counts.where("phrase IS NULL").select("lang", F.col("count").alias("n"))
+    words = counts.where(F.col("phrase").isNotNull() & (F.col("count") >= least)).select("lang", F.lit(1).alias("words"), "phrase", "count")
+    if longest < 2 or words.isEmpty():
+        return words, totals
+    indexes = index_words(texts, longest, PhraseFilter.of(_hashed_words(words)))
+    groups = 1 << int((totals.agg(F.sum("n")).first()[0] // GROUP_WORDS)).bit_length()
+    filters: dict[int, PhraseFilter] = {}
+    for length in range(2, longest + 1):
+        hashes = cut_lineage(promising_hashes(indexes, filters, length, least, groups))
+        filters[length] = PhraseFilter.of(hashes)
+        if hashes.isEmpty():
             break
-        filters.append(PhraseFilter.of(found[-1], many))
-    return reduce(DataFrame.union, found), totals
+    longer = cut_lineage(count_phrases(indexes, filters).where(F.col("count") >= least))
+    return words.union(longer.select("lang", F.size(F.split("phrase", " ")).alias("words"), "phrase", "count")), totals
 
 
 def _floor_ratio(top, bottom):
