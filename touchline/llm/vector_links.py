@@ -147,7 +147,10 @@ def link_vectors(
 
     distinct = usable.groupBy("vector", "dimensions").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
     kind = dict(distinct.dtypes)["node"]
-    distinct = cut_lineage(distinct.mapInArrow(rotate, f"vector binary, dimensions int, node {kind}, copies bigint, rotated binary, cells array<int>"))
+    turned = distinct.mapInArrow(rotate, f"vector binary, dimensions int, node {kind}, copies bigint, rotated binary, cells array<int>")
+    # From here on a digest stands for the original vector.
+    digest = F.unhex(F.sha2("vector", 256)).alias("digest")
+    distinct = cut_lineage(turned.select(digest, "dimensions", "node", "copies", "rotated", "cells"))
     posted = distinct.select("node", "copies", "dimensions", "rotated", F.posexplode("cells").alias("block", "cell"))
     # At most a few cells fit between -1 and 1 in each block.
     chunks = {
@@ -180,9 +183,9 @@ def link_vectors(
     roots = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     groups = distinct.join(counts, "node", "left").join(roots, "node", "left").select(
-        "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "node").alias("component_id")
+        "digest", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "node").alias("component_id")
     )
     component = F.coalesce("component_id", "id")
-    return vectors.join(groups, "vector", "left").select(
+    return vectors.select("id", digest).join(groups, "digest", "left").select(
         F.col("id").alias("vec_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (F.col("id") == component).alias("kept")
     )
