@@ -14,10 +14,15 @@ from touchline.llm import mixing, packing, pii, quality, queries, simhash
 from touchline.sources.storage import job_folder, new_run_id, with_row_keys
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with each row in one column ``row``, so that no column that a stage adds can clash with its own."""
+    return docs.select(F.struct("*").alias("row"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    scored = quality.score_quality(F.col("text"), docs, queries.learned_quality(spark, docs, data_dir))
-    return scored.where(F.col("score") >= 0.5).select(*docs.columns)
+    scored = quality.score_quality(F.col("row.text"), whole_rows(docs), queries.learned_quality(spark, docs, data_dir))
+    return scored.where(F.col("score") >= 0.5).select("row.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -26,11 +31,11 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
     Rows are told apart by keys of their own, as ids may be missing or repeated. A
     row without an id stays only if no near copy has one.
     """
-    keyed = with_row_keys(docs, "_key")
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("_key").alias("key"))
-    groups = simhash.near_duplicates(keyed.select(place.alias("place"), "text"), shingle_words=3, max_distance=3, id_column="place")
+    keyed = with_row_keys(whole_rows(docs), "_key")
+    place = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), "row.doc_id", F.col("_key").alias("key"))
+    groups = simhash.near_duplicates(keyed.select(place.alias("place"), "row.text"), shingle_words=3, max_distance=3, id_column="place")
     copies = groups.where(F.col("doc_id.key") != F.col("component_id.key")).select(F.col("doc_id.key").alias("_key"))
-    return keyed.join(copies, "_key", "left_anti").select(*docs.columns)
+    return keyed.join(copies, "_key", "left_anti").select("row.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,8 +45,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document as often as the mix of the sources takes it."""
-    taken = mixing.mix_sources(docs).where(F.col("mix.copies") > 0)
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "mix.copies"))).select(*docs.columns)
+    mixed = mixing.mix_sources(whole_rows(docs), id_column="row.doc_id", text_column="row.text", source_column="row.source")
+    taken = mixed.where(F.col("mix.copies") > 0)
+    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "mix.copies"))).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
