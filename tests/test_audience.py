@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from tests.oracle import duck, sql_rows
+from tests.oracle import assert_same, duck, sql_rows
 from touchline.plans import audience, jobs
 from touchline.plans.sql import reference_sql
 from touchline.sources import schemas
@@ -52,3 +52,22 @@ def test_waiting_curve_by_hand(spark):
         got = [tuple(r) for r in audience.lead_waiting_curve(sessions, leads, hot_key_rows).orderBy("days").collect()]
         # Day 1: 1 of 4 leaves a lead. Day 3: 1 of the 2 who are left, as c was watched for 2 days.
         assert got == [(1, 4, 1, pytest.approx(1 / 4)), (3, 2, 1, pytest.approx(1 - 3 / 4 / 2))]
+
+
+@pytest.mark.parametrize("data", ["odd", "sf0.01"])
+def test_anomalies_against_sql(spark, data_root, data):
+    assert_same(jobs.traffic_anomalies(spark, f"{data_root}/{data}"), duck(f"{data_root}/{data}"), reference_sql("traffic_anomalies"))
+
+
+def test_planted_days_stand_out_and_no_others(spark):
+    """Made up: 20 visitors on weekdays and 8 at weekends for five weeks, but an outage on day 9 and a rush on day 20."""
+    start = dt.datetime(2024, 1, 1)
+    count = lambda day: {9: 0, 20: 60}.get(day, (8 if day % 7 > 4 else 20) + day % 2)
+    rows = [(f"v{i}", start + dt.timedelta(days=day), "VK" if i % 2 else "vk", "cpc", None) for day in range(35) for i in range(count(day))]
+    rows += rows[:50] + [("v", None, "vk", "cpc", None), ("v", None, "never", None, None)]
+    found = audience.traffic_anomalies(spark.createDataFrame(rows, schemas.SESSIONS)).collect()
+    assert len(found) == 35 and {(r.v_date - start.date()).days for r in found if r.is_anomaly} == {9, 20}
+
+
+def test_anomalies_of_an_empty_table(spark):
+    assert audience.traffic_anomalies(spark.createDataFrame([], schemas.SESSIONS)).count() == 0

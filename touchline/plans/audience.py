@@ -65,3 +65,27 @@ def lead_waiting_curve(sessions: DataFrame, leads: DataFrame, hot_key_rows: int
     risks = durations.withColumn("at_risk", F.sum("leaving").over(longest_first)).where("new_leads > 0")
     waiting = F.product(1 - F.col("new_leads") / F.col("at_risk")).over(shortest_first)
     return risks.select("days", "at_risk", "new_leads", (1 - waiting).alias("share_with_lead"))
+
+
+# How many times its usual spread a day's visitors may be off before the day stands out.
+UNUSUAL = 5
+
+
+def traffic_anomalies(sessions: DataFrame, unusual: float = UNUSUAL) -> DataFrame:
+    """Visitors of each source on each calendar day, and whether that is far from usual for the weekday.
+
+    ``usual`` is the median over the source's days of that weekday and ``spread`` the median
+    distance from it over all its days, at least 1, so a single odd day moves neither.
+    Days without visits count as 0, so an outage stands out too.
+    """
+    visits = sessions.where(F.col("visit_date").isNotNull()).select(F.lower("source").alias("source"), F.to_date("visit_date").alias("v_date"), "visitor_id")
+    seen = visits.groupBy("source", "v_date").agg(F.count_distinct("visitor_id").alias("visitors"))
+    first, last = sessions.agg(F.to_date(F.min("visit_date")), F.to_date(F.max("visit_date"))).first()
+    calendar = F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("interval 1 day"))).alias("v_date")
+    empty = visits.select("source").distinct().select("source", calendar, F.lit(0).cast("bigint").alias("visitors"))
+    days = seen.union(empty).groupBy("source", "v_date").agg(F.max("visitors").alias("visitors"))
+    usual = F.median("visitors").over(Window.partitionBy("source", F.weekday("v_date")))
+    off = F.abs(F.col("visitors") - F.col("usual"))
+    spread = F.greatest(F.median(off).over(Window.partitionBy("source")), F.lit(1.0))
+    measured = days.withColumn("usual", usual).withColumn("spread", spread)
+    return measured.select("source", "v_date", "visitors", "usual", "spread", (off > F.col("spread") * unusual).alias("is_anomaly"))

@@ -424,6 +424,11 @@ def lead_waiting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.lead_waiting_curve(inputs.sessions, inputs.leads)
 
 
+def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a source brought far more or fewer visitors than usual for the weekday."""
+    return audience.traffic_anomalies(read_sessions(spark, data_dir))
+
+
 def cohort_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-visit cohorts and their 7- and 30-day lead conversion."""
     inputs = data_inputs(spark, data_dir)
