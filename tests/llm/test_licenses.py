@@ -115,6 +115,58 @@ def test_short_forms_and_spdx_lines():
         assert sorted(n for n, _ in names(text)) == want, text
 
 
+def quoted(*ids, between="\n"):
+    return between.join(licenses.SENTENCES[name] for name in ids)
+
+
+BSD = ("bsd-grant", "bsd-source", "bsd-binary")
+LIABILITY = """IN NO EVENT SHALL THE X CONSORTIUM BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF
+CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
+
+def test_close_relatives_are_told_apart():
+    holder = "the Example Works"
+    product = "This product includes software developed by the Example Works."
+    for text, want in {
+        "\n".join([quoted(*BSD, "bsd-advertising"), product, "4. " + quoted("bsd-names", "bsd-as-is")]): "BSD-4-Clause",
+        quoted(*BSD, "bsd-advertising-uc", "bsd-names", "bsd-as-is"): "BSD-4-Clause-UC",
+        quoted(*BSD, "bsd-names", "bsd-as-is"): "BSD-3-Clause",
+        quoted(*BSD, "bsd-as-is"): "BSD-2-Clause",
+        quoted(*BSD, "apache-1.1-documentation"): "Apache-1.1",
+        quoted("mit-grant", "mit-notice", "json-good", "as-is"): "JSON",
+        "\n".join([MIT, LIABILITY, quoted("x11-names")]): "X11",
+        f"{MIT}\n{LIABILITY}": "MIT",
+    }.items():
+        for form in commented(text.replace("<name>", holder)):
+            assert [n for n, _ in names(form)] == [want], form
+
+
+def test_unknown_clauses_are_reported():
+    clause = "3. You may not use this software to dig for coins on machines of other people without asking them."
+    assert [n for n, _ in names("\n".join([quoted(*BSD), clause, quoted("bsd-as-is")]))] == ["LicenseRef-modified-BSD-2-Clause"]
+    text = "\n".join([quoted("mit-grant", "mit-notice"), clause, quoted("as-is")])
+    assert [n for n, _ in names(text)] == ["LicenseRef-modified-MIT"]
+
+
+def test_sentences_far_apart_do_not_join():
+    assert names(quoted(*BSD, between="\n" + "word " * 10_000 + "\n")) == []
+
+
+def test_names_of_holders_may_have_any_length():
+    holder = "the University of " + ", ".join(f"Town {i}" for i in range(200)) + ", Example Works Inc. and St. Mary College"
+    for form in commented(quoted(*BSD, "bsd-names", "bsd-as-is").replace("<name>", holder)):
+        assert [n for n, _ in names(form)] == ["BSD-3-Clause"]
+    # A name does not reach into the next sentence.
+    text = "Neither the name of the project matters. However, nor the names of its contributors may be used to endorse"
+    assert licenses.LicenseScanner().known_sentences(text) == []
+
+
+def test_older_and_rarer_licenses():
+    notice = GNU_NOTICE.format(thing="library", kind="Library General", version="2")
+    assert [n for n, _ in names(notice)] == ["LGPL-2.0-or-later"]
+    assert [n for n, _ in names("Licensed under the Artistic License 2.0")] == ["Artistic-2.0"]
+
+
 def test_table_with_odd_rows(spark):
     line = "Licensed under CC BY-NC 4.0."
     rows = [(1, line, "x"), (2, None, None), (3, "", "y"), (1, line, "x"), (None, f"é. {line}", "z"), (4, "word " * 50_000 + line, "")]

@@ -5,24 +5,26 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# GNU licences by short name: full name and versions.
-_GNU = {
-    "GPL": ("GNU General Public License", ("1.0", "2.0", "3.0")),
-    "LGPL": ("GNU Lesser General Public License", ("2.1", "3.0")),
-    "AGPL": ("GNU Affero General Public License", ("3.0",)),
-}
+# GNU licences: short name, full name and versions.
+_GNU = (
+    ("GPL", "GNU General Public License", ("1.0", "2.0", "3.0")),
+    ("LGPL", "GNU Library General Public License", ("2.0",)),
+    ("LGPL", "GNU Lesser General Public License", ("2.1", "3.0")),
+    ("AGPL", "GNU Affero General Public License", ("3.0",)),
+)
 _LATER = ("or later", "or any later version", "or (at your option) any later version", "or newer")
 _CC = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
 
 
 def _gnu_names() -> dict[str, tuple[str, ...]]:
     names = {}
-    for short, (full, versions) in _GNU.items():
+    for short, full, versions in _GNU:
         for version in versions:
             numbers = {version, version.removesuffix(".0")}
             plain = [f"{name} {v}{n}" for name in (full, short, f"GNU {short}") for v in ("", "v", "version ") for n in numbers]
@@ -48,6 +50,10 @@ NAMES = {
     "Apache-2.0": ("Apache 2", "Apache 2.0", "Apache-2.0", "Apache v2", "Apache v2.0", "Apache License 2.0", "Apache License v2", "Apache License v2.0", "Apache License Version 2", "Apache License, Version 2.0", "Apache Software License 2.0", "Apache Software License, Version 2.0", "Apache Version 2.0"),
     "BSD-2-Clause": ("BSD 2-Clause", "BSD-2", "2-Clause BSD", "two-clause BSD", "Simplified BSD", "FreeBSD License"),
     "BSD-3-Clause": ("BSD 3-Clause", "BSD-3", "3-Clause BSD", "three-clause BSD", "New BSD", "Modified BSD", "Revised BSD"),
+    "BSD-4-Clause": ("BSD 4-Clause", "BSD-4", "4-Clause BSD", "four-clause BSD", "Original BSD"),
+    "X11": ("X11",),
+    "JSON": ("JSON License",),
+    "Artistic-2.0": ("Artistic-2.0", "Artistic 2.0", "Artistic License 2.0", "Artistic License, Version 2.0", "Artistic License v2.0"),
     "MPL-2.0": ("MPL 2.0", "MPL v2", "MPL v2.0", "MPLv2", "MPLv2.0", "Mozilla Public License 2.0", "Mozilla Public License v2.0", "Mozilla Public License, v. 2.0", "Mozilla Public License, Version 2.0"),
     "ISC": ("ISC",),
     "Unlicense": ("Unlicense",),
@@ -65,6 +71,8 @@ SENTENCES = {
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
     "mit-notice": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
     "as-is": "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.",
+    "json-good": "The Software shall be used for Good, not Evil.",
+    "x11-names": "Except as contained in this notice, the name of <name> shall not be used in advertising or otherwise to promote the sale, use or other dealings in this Software without prior written authorization",
     "apache-grant": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
     "apache-copy": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
@@ -72,6 +80,11 @@ SENTENCES = {
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
     "bsd-names": "Neither the name of <name> nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
     "bsd-author": "The name of the author may not be used to endorse or promote products derived from this software without specific prior written permission.",
+    "bsd-advertising": "All advertising materials mentioning features or use of this software must display the following acknowledgement:",
+    "bsd-advertising-uc": "All advertising materials mentioning features or use of this software must display the following acknowledgement: This product includes software developed by the University of California, Berkeley and its contributors.",
+    "bsd-as-is": "THIS SOFTWARE IS PROVIDED BY <name> \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED.",
+    "apache-1.1-documentation": "The end-user documentation included with the redistribution, if any, must include the following acknowledgment:",
+    "artistic-title": "The Artistic License 2.0 Copyright (c) 2000-2006, The Perl Foundation.",
     "apache-title": "Apache License Version 2.0, January 2004",
     "mpl-title": "Mozilla Public License Version 2.0",
     "mpl-contents": "1. Definitions 1.1. \"Contributor\" means each individual or legal entity that creates, contributes to the creation of, or owns Covered Software.",
@@ -92,6 +105,7 @@ SENTENCES = {
     "gpl-1.0-title": "GNU GENERAL PUBLIC LICENSE Version 1, February 1989",
     "gpl-2.0-title": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
     "gpl-3.0-title": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "lgpl-2.0-title": "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991",
     "lgpl-2.1-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
     "lgpl-3.0-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
     "agpl-3.0-title": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
@@ -104,7 +118,7 @@ for _thing in ("program", "library", "software", "file"):
 def _gnu_grants() -> dict[str, tuple[str, ...]]:
     """The notices that GNU licences ask for in each file, by SPDX identifier."""
     grants = {}
-    for short, (full, versions) in _GNU.items():
+    for short, full, versions in _GNU:
         for version in versions:
             only, later = [], []
             for number in {version, version.removesuffix(".0")}:
@@ -124,15 +138,28 @@ _WARRANTIES = [name for name in SENTENCES if name.startswith("gnu-warranty")]
 # Licences by the sentences that must follow each other, most specific first. The text of a GNU licence alone
 # does not allow later versions; it ends with a model notice that belongs to it.
 RULES = (
+    ("X11", ("mit-grant", "mit-notice", "as-is", "x11-names")),
+    ("JSON", ("mit-grant", "mit-notice", "json-good", "as-is")),
     ("MIT", ("mit-grant", "mit-notice", "as-is")),
     ("Apache-2.0", ("apache-title", "terms-end", "apache-grant", "apache-copy")),
     ("Apache-2.0", ("apache-title", "terms-end")),
     ("Apache-2.0", ("apache-title",)),
     ("Apache-2.0", ("apache-grant", "apache-copy")),
     ("Apache-2.0", ("apache-grant",)),
-    ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
-    ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-author")),
-    ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
+    *[
+        (license_id, ("bsd-grant", "bsd-source", "bsd-binary", *clauses, *end))
+        for license_id, clauses in (
+            ("BSD-4-Clause-UC", ("bsd-advertising-uc", "bsd-names")),
+            ("BSD-4-Clause", ("bsd-advertising", "bsd-names")),
+            ("BSD-4-Clause", ("bsd-advertising", "bsd-author")),
+            ("Apache-1.1", ("apache-1.1-documentation",)),
+            ("BSD-3-Clause", ("bsd-names",)),
+            ("BSD-3-Clause", ("bsd-author",)),
+            ("BSD-2-Clause", ()),
+        )
+        for end in (("bsd-as-is",), ())
+    ],
+    ("Artistic-2.0", ("artistic-title",)),
     ("MPL-2.0", ("mpl-title", "mpl-contents", "mpl-grant", "mpl-copy")),
     ("MPL-2.0", ("mpl-title", "mpl-contents")),
     ("MPL-2.0", ("mpl-grant", "mpl-copy")),
@@ -151,13 +178,27 @@ RULES = (
     ("EPL-2.0", ("epl-grant",)),
     *[
         (f"{short}-{version}-only", (f"{short}-{version}-title".lower(), *rest))
-        for short, (_, versions) in _GNU.items()
+        for short, _, versions in _GNU
         for version in versions
         for rest in (*[("terms-end", f"{short}-{version}-or-later", warranty) for warranty in _WARRANTIES], ("terms-end",), ())
     ],
     *[(name, (name, warranty)) for name in GNU_GRANTS for warranty in _WARRANTIES],
 )
 
+# Words of a licence's own that may stand between a sentence and the next: elsewhere, just the number of a clause.
+ROOM = {
+    "bsd-advertising": 40,
+    "as-is": 60,
+    "apache-1.1-documentation": 200,
+    "cc0-title": 300,
+    "terms-end": 600,
+    **{name: 10_000 for name in SENTENCES if name.endswith("-title") and name not in ("cc0-title", "mpl-title")},
+}
+NUMBER_WORDS = 3
+# Up to so many other words between two sentences are a clause that someone added; more part the sentences.
+CLAUSE_WORDS = 150
+MODIFIED, MODIFIABLE = "LicenseRef-modified-", ("mit-grant", "bsd-grant")
+
 # Words before the name of a licence, and lines that name licences by SPDX identifier.
 _UNDER = re.compile(
     r"(?:(?:this|the|all|our)\W+(?:[\w-]+\W+){1,4}?(?:is|are)\W+)?(?:dual[\W_]+)?(?:licensed|released|distributed|published|available|made\W+available|provided)"
@@ -184,8 +225,26 @@ def _spdx_id(name: str) -> str:
 _START = re.compile(r"(?:\A|\n|(?<=[.:;!?)])\s)[\W_]*+(?=([^\W_]+))?")
 _WORD = re.compile(r"[^\W_]+")
 _CLOSE = re.compile(r"[^\w\s]*+(?!\S)")
-# Stands in a known sentence for a name of up to so many words.
-NAME, NAME_WORDS = "<name>", 15
+# Stands in a known sentence for a name of any length. A name ends with its sentence: at an empty line, or at
+# a full stop before a capital, unless the stop follows a short word like "Inc".
+NAME = "<name>"
+_SENTENCE_END = re.compile(r"\n[^\w\n]*\n|(?<=[^\W\d_]{5})[.!?]\s+(?=[A-Z])")
+
+
+class _Finder:
+    """Finds the next match of a pattern from any place of one text, reading the text only once if places ascend."""
+
+    def __init__(self, text: str):
+        self.text = text
+        self.last: dict[re.Pattern, tuple[int, int]] = {}
+
+    def next(self, pattern: re.Pattern, start: int) -> int:
+        since, found = self.last.get(pattern, (0, -1))
+        if not since <= start <= found:
+            match = pattern.search(self.text, start)
+            found = match.start() if match else len(self.text) + 1
+            self.last[pattern] = start, found
+        return found
 
 
 @dataclass(frozen=True)
@@ -201,8 +260,9 @@ class LicenseScanner:
     """Finds licences that a text quotes or names.
 
     A licence is quoted if the text holds the sentences of one of its ``rules`` in
-    order, and named by a phrase such as "licensed under the" with one of its
-    ``names``, or by an SPDX line.
+    order and close to each other, and named by a phrase such as "licensed under the" with one of its
+    ``names``, or by an SPDX line. Terms with a clause that no rule knows are
+    reported as ``LicenseRef-modified-`` and the licence that they otherwise equal.
     """
 
     def __init__(self, sentences: dict[str, str] = SENTENCES, rules: tuple = RULES, names: dict[str, tuple[str, ...]] = NAMES):
@@ -221,48 +281,53 @@ class LicenseScanner:
         self.rules: dict = {}
         for license_id, wanted in rules:
             self.rules.setdefault(wanted[0], []).append((license_id, wanted))
+        self.longest = max((len(wanted) for _, wanted in rules), default=1)
 
     @staticmethod
     def _add(node: dict, text: str, name: str) -> None:
-        """Adds a text to a tree of words; key "" holds what ends there, and ``NAME`` marks where names may follow."""
+        """Adds a text to a tree of words; key "" holds what ends there, and ``NAME`` the words that follow a name."""
         for number, part in enumerate(text.split(NAME)):
+            words = _WORD.findall(part.lower())
             if number:
-                node[NAME] = {}
-            for word in _WORD.findall(part.lower()):
+                node[NAME] = re.compile(r"(?<![^\W_])" + r"[\W_]+".join(words[:3]) + r"(?![^\W_])", re.IGNORECASE)
+            for word in words:
                 node = node.setdefault(word, {})
         node[""] = name
 
     @staticmethod
-    def _longest(node: dict, text: str, start: int) -> tuple[int, str] | None:
+    def _longest(node: dict, finder: _Finder, start: int) -> tuple[int, str] | None:
         """(end, id) of the longest text of the tree that starts here."""
-        found, skipped = None, 0
-        for word in _WORD.finditer(text, start):
-            after = node.get(word[0].lower())
-            if after is not None:
-                node, skipped = after, 0
-                if "" in node:
-                    found = word.end(), node[""]
-            elif NAME in node and skipped < NAME_WORDS:
-                skipped += 1
-            else:
-                break
-        return found
-
-    def _known(self, text: str, start: int, word: str) -> tuple[int, str] | None:
+        found = None
+        while True:
+            if NAME in node:
+                after = finder.next(node[NAME], start)
+                if after > finder.next(_SENTENCE_END, start):
+                    return found
+                start = after
+            word = _WORD.search(finder.text, start)
+            node = node.get(word[0].lower()) if word else None
+            if node is None:
+                return found
+            start = word.end()
+            if "" in node:
+                found = start, node[""]
+
+    def _known(self, finder: _Finder, start: int, word: str) -> tuple[int, str] | None:
         """(end, id) of the known sentence or the named licence that starts here; the longer one."""
-        quoted = self._longest(self.words, text, start) if word in self.words else None
+        text = finder.text
+        quoted = self._longest(self.words, finder, start) if word in self.words else None
         under = _UNDER.match(text, start) if word in _UNDER_WORDS else None
-        named = self._longest(self.names, text, under.end()) if under else None
+        named = self._longest(self.names, finder, under.end()) if under else None
         if named and text[named[0] : named[0] + 1] == "+":
             named = named[0] + 1, named[1].replace("-only", "-or-later")
         return max(filter(None, (quoted, named)), default=None)
 
     def known_sentences(self, text: str) -> list[tuple[int, int, str]]:
         """(start, end, id) of each known sentence and, with its SPDX identifier as id, of each named licence, in order."""
-        found, covered = [], 0
+        found, covered, finder = [], 0, _Finder(text)
         for begin in _START.finditer(text):
             start = begin.end()
-            if start >= covered and begin[1] and (known := self._known(text, start, begin[1].lower())):
+            if start >= covered and begin[1] and (known := self._known(finder, start, begin[1].lower())):
                 close = _CLOSE.match(text, known[0])
                 covered = close.end() if close else known[0]
                 found.append((start, covered, known[1]))
@@ -272,21 +337,35 @@ class LicenseScanner:
                     found.append((*line.span(), _spdx_id(name)))
         return sorted(found)
 
+    def _fit(self, names: list[str], gaps: list[int]) -> tuple[str, int] | None:
+        """(licence, number of sentences) of the first rule that the next known sentences fit.
+
+        ``gaps`` counts the words between them. A licence with an added clause is a modified one.
+        """
+        for license_id, wanted in self.rules.get(names[0], ()):
+            if tuple(names[: len(wanted)]) == wanted:
+                over = [gap for name, gap in zip(wanted[:-1], gaps) if gap > ROOM.get(name, NUMBER_WORDS)]
+                if not over:
+                    return license_id, len(wanted)
+                if max(over) <= CLAUSE_WORDS and wanted[0] in MODIFIABLE:
+                    return f"{MODIFIED}{license_id}", len(wanted)
+        return None
+
     def scan(self, text: str | None) -> list[Match]:
         """All licences of a text. A sentence serves one licence, by the first rule that fits."""
         known = self.known_sentences(text) if text else []
+        names = [name for _, _, name in known]
+        most = max(ROOM.values()) + 1
+        gaps = [sum(1 for _ in islice(_WORD.finditer(text, a[1], max(a[1], b[0])), most)) for a, b in zip(known, known[1:])]
         found, at = [], 0
         while at < len(known):
             start, end, name = known[at]
-            for license_id, wanted in self.rules.get(name, ()):
-                if tuple(other for _, _, other in known[at : at + len(wanted)]) == wanted:
-                    found.append(Match(license_id, start, known[at + len(wanted) - 1][1]))
-                    at += len(wanted) - 1
-                    break
-            else:
-                if name not in self.sentences:
-                    found.append(Match(name, start, end))
-            at += 1
+            fit = self._fit(names[at : at + self.longest], gaps[at : at + self.longest])
+            if fit:
+                found.append(Match(fit[0], start, known[at + fit[1] - 1][1]))
+            elif name not in self.sentences:
+                found.append(Match(name, start, end))
+            at += fit[1] if fit else 1
         return found
 
 
