@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.functions import expressions as X
 from touchline.operators.joins import HOT_KEY_ROWS, split_inner_join
 from touchline.operators.spend import stack
+from touchline.operators.touch import last_touch
 
 # Registers of a daily sketch, as a power of 2: the estimate's standard error is 1.04 / sqrt(2^13), about 1.2%.
 SKETCH_BITS = 13
@@ -89,3 +91,37 @@ def traffic_anomalies(sessions: DataFrame, unusual: float = UNUSUAL) -> DataFram
     spread = F.greatest(F.median(off).over(Window.partitionBy("source")), F.lit(1.0))
     measured = days.withColumn("usual", usual).withColumn("spread", spread)
     return measured.select("source", "v_date", "visitors", "usual", "spread", (off > F.col("spread") * unusual).alias("is_anomaly"))
+
+
+def visitor_profiles(sessions: DataFrame, leads: DataFrame) -> DataFrame:
+    """One row per known visitor: visits, first source, last paid campaign, leads and revenue.
+
+    Exact repeats of a visit count once, a lead counts once however often it is
+    listed, and a won lead is worth its largest won amount. Visits are summed per
+    visitor and day first, and every step combines before its shuffle, so a
+    visitor with very many visits or leads needs no task of its own.
+    """
+    at = F.col("visit_date")
+    visits = sessions.where(F.col("visitor_id").isNotNull()).distinct()
+    first = F.min(F.when(at.isNotNull(), F.struct(at.alias("at"), F.col("source").isNull().alias("unknown"), "source"))).alias("first")
+    days = visits.groupBy("visitor_id", F.to_date(at).alias("day")).agg(
+        F.count(F.lit(1)).alias("visits"), F.max(at).alias("last_visit"), first
+    )
+    seen = days.groupBy("visitor_id").agg(
+        F.sum("visits").alias("visits"), F.count("day").alias("active_days"), F.min("first").alias("first"), F.max("last_visit").alias("last_visit")
+    )
+    paid = last_touch(sessions).select(
+        "visitor_id", F.lower("source").alias("paid_source"), F.col("medium").alias("paid_medium"), F.col("campaign").alias("paid_campaign")
+    )
+    won = X.is_won_status()
+    known = leads.where(F.col("visitor_id").isNotNull() & F.col("lead_id").isNotNull())
+    each = known.groupBy("visitor_id", "lead_id").agg(F.count_if(won).alias("won"), F.max(F.when(won, F.col("amount"))).alias("amount"))
+    sold = each.groupBy("visitor_id").agg(
+        F.count(F.lit(1)).alias("leads"), F.count_if(F.col("won") > 0).alias("sales"), F.sum("amount").alias("revenue")
+    )
+    none = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    return seen.join(paid, "visitor_id", "left").join(sold, "visitor_id", "left").select(
+        "visitor_id", "visits", "active_days", F.col("first.at").alias("first_visit"), "last_visit",
+        F.lower("first.source").alias("first_source"), "paid_source", "paid_medium", "paid_campaign",
+        none("leads"), none("sales"), none("revenue"),
+    )

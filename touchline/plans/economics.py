@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline import config
@@ -210,3 +210,21 @@ def spend_organic_correlation(sessions: DataFrame, feeds: Sequence[DataFrame], l
     together = (n * exact("xy") - exact("x") * exact("y")).cast("double")
     correlation = F.when(both > 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), together / both)))
     return sums.select("utm_source", "lag_days", F.coalesce("n", F.lit(0)).alias("days"), correlation.alias("correlation"))
+
+
+def campaign_payback_curve(attributed: DataFrame, feeds: Sequence[DataFrame]) -> DataFrame:
+    """Each campaign's paid spend and attributed revenue added up day by day, and whether it has paid back.
+
+    ``attributed`` has one row per visitor (see :func:`touchline.operators.touch.attribute_visitors`).
+    Revenue counts on the day the lead was created. Rows without a day or with an
+    incomplete key are left out; a campaign has a row on each day with spend or a
+    sale. Sums per day come first, so a campaign's running sums cover its days only.
+    """
+    spend = stack([paid_spend(feed).select(*UTM_KEY, F.col("campaign_date").alias("day"), F.col("daily_spent").alias("spent")) for feed in feeds])
+    sales = attributed.where(X.is_won_status()).select(*UTM_KEY, F.to_date("created_at").alias("day"), F.col("amount").alias("revenue"))
+    both = spend.unionByName(sales, allowMissingColumns=True).dropna(subset=[*UTM_KEY, "day"])
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).alias(c)
+    daily = both.groupBy(*UTM_KEY, "day").agg(total("spent"), total("revenue"))
+    so_far = Window.partitionBy(*UTM_KEY).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = daily.select(*UTM_KEY, "day", *[F.sum(c).over(so_far).alias(f"{c}_so_far") for c in ("spent", "revenue")])
+    return summed.withColumn("paid_back", F.col("revenue_so_far") >= F.col("spent_so_far"))

@@ -429,6 +429,44 @@ def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.traffic_anomalies(read_sessions(spark, data_dir))
 
 
+def visitor_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a profile of every visitor: visits, sources, leads and revenue."""
+    inputs = data_inputs(spark, data_dir)
+    table = stored_table(spark, data_dir, "visitor_profiles")
+    return table.read(table.write(audience.visitor_profiles(inputs.sessions, inputs.leads)))
+
+
+def campaign_payback_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign's spend and revenue added up day by day."""
+    inputs = data_inputs(spark, data_dir)
+    return economics.campaign_payback_curve(T.attribute_visitors(inputs.sessions, inputs.leads), inputs.ad_feeds)
+
+
+def frequent_channel_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sequences of sources that at least 5% of all journeys to a first lead contain."""
+    from touchline.plans import frequent_paths
+
+    return frequent_paths.frequent_paths(visitor_journeys(spark, data_dir))
+
+
+def spend_carry_over(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each source's ad effect lasts to the next day."""
+    from touchline.plans import carry_over
+
+    inputs = data_inputs(spark, data_dir)
+    return carry_over.spend_carry_over(inputs.sessions, inputs.ad_feeds)
+
+
+def lead_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the CRM's dated exports into the stored ones, and store every state each lead was in."""
+    from touchline.operators import lead_states
+
+    seen, history = (stored_table(spark, data_dir, name) for name in ("lead_states", "lead_history"))
+    stored = seen.read() if seen.latest_version() else None
+    merged = seen.read(seen.write(lead_states.merge_exports(stored, read_table(spark, data_dir, "lead_exports"))))
+    return history.read(history.write(lead_states.lead_history(merged)))
+
+
 def cohort_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-visit cohorts and their 7- and 30-day lead conversion."""
     inputs = data_inputs(spark, data_dir)

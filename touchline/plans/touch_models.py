@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline import config
 from touchline.functions import expressions as X
-from touchline.operators.joins import HOT_KEY_ROWS, split_inner_join
+from touchline.operators.joins import HOT_KEY_ROWS, split_inner_join, split_lookup_join
 from touchline.operators.timelines import running_sums
 from touchline.operators.touch import first_touch
 from touchline.sources.storage import cut_lineage
@@ -49,6 +49,15 @@ def first_paid_click_attribution(
     )
 
 
+def _visits_before_leads(sessions: DataFrame, leads: DataFrame, mediums: Iterable[str]) -> DataFrame:
+    """Paid visits at or before the visitor's last lead: the only ones that can earn anything."""
+    paid = sessions.where(X.in_set("medium", mediums) & F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
+    known = leads.where(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull())
+    last_leads = known.groupBy("visitor_id").agg(F.max("created_at").alias("last_lead"))
+    found = split_lookup_join(paid.select("visitor_id", "visit_date", "source", "medium", "campaign"), last_leads, "visitor_id")
+    return found.where(F.col("visit_date") <= F.col("last_lead")).drop("last_lead")
+
+
 def _weighted_time_lines(sessions: DataFrame, leads: DataFrame, mediums: Iterable[str]) -> tuple[DataFrame, DataFrame]:
     """Visits counted per visitor, instant and key, and every instant of a visitor with its leads' weight.
 
@@ -58,9 +67,7 @@ def _weighted_time_lines(sessions: DataFrame, leads: DataFrame, mediums: Iterabl
     equally, ``w_leads`` and ``w_revenue``. Both tables are stored in the shared
     checkpoint folder, since several steps read them.
     """
-    paid = sessions.where(
-        X.in_set("medium", mediums) & F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()
-    )
+    paid = _visits_before_leads(sessions, leads, mediums)
     won_amount = F.when(X.is_won_status(), F.coalesce(F.col("amount"), F.lit(0))).otherwise(F.lit(0))
     lead_points = (
         leads.where(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull())

@@ -29,6 +29,19 @@ LEADS = T.StructType(
     ]
 )
 
+# The CRM's dated exports: how each lead stood at the time of the export.
+LEAD_EXPORTS = T.StructType(
+    [
+        T.StructField("exported_at", T.TimestampNTZType()),
+        T.StructField("lead_id", T.StringType()),
+        T.StructField("visitor_id", T.StringType()),
+        T.StructField("created_at", T.TimestampNTZType()),
+        T.StructField("amount", T.LongType()),
+        T.StructField("closing_reason", T.StringType()),
+        T.StructField("status_id", T.LongType()),
+    ]
+)
+
 AD_SPEND = T.StructType(
     [
         T.StructField("campaign_date", T.DateType()),
@@ -73,6 +86,7 @@ ATTRIBUTION_DETAIL = T.StructType(
 INPUT_SCHEMAS: dict[str, T.StructType] = {
     "sessions": SESSIONS,
     "leads": LEADS,
+    "lead_exports": LEAD_EXPORTS,
     "vk_ads": AD_SPEND,
     "ya_ads": AD_SPEND,
     "manual_spend": AD_SPEND,
