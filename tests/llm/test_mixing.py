@@ -74,6 +74,31 @@ def test_importance_raises_inclusion(spark):
     assert rate(1.0) == pytest.approx(0.16, abs=0.06)
 
 
+def test_unequal_odds_still_meet_the_targets(spark):
+    """Source b is wanted twice over, so all its rows are taken twice, however unimportant."""
+    draw = random.Random(4)
+    rows = [(i, "w " * draw.choice([1, 5, 30, 200]), "b" if i % 10 == 0 else "a") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    mixed = mixing.mix_sources(docs, weights=(1.0, 5.0), share=0.7, importance=mixing.long_texts_first(docs.text))
+    found = mixed.select("source", "mix.*").collect()
+    for source in "ab":
+        mine = [r for r in found if r.source == source]
+        assert sum(r.size * r.copies for r in mine) == pytest.approx(mine[0].target, rel=0.01)
+    assert {r.copies for r in found if r.source == "b"} == {2}
+    # Expected copies go with the importance: log2 of the length and 2, in steps of an eighth of a doubling.
+    mean = {size: sum(r.copies for r in found if r.source == "a" and r.size == size) for size in (1, 5, 30, 200)}
+    count = {size: sum(r.source == "a" and r.size == size for r in found) for size in mean}
+    rate = {size: mean[size] / count[size] for size in mean}
+    assert rate[200] / rate[5] == pytest.approx(8.65 / 3.58, rel=0.2) and rate[30] / rate[1] == pytest.approx(5.95 / 2, rel=0.25)
+
+
+def test_rows_without_importance_are_not_taken(spark):
+    rows = [(i, "one two", "a", [None, 0.0, -1.0, float("nan"), 2.0][i % 5]) for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, worth double")
+    found = mixing.mix_sources(docs, share=0.1, importance=docs.worth).select("worth", "mix.copies").collect()
+    assert sum(r.copies for r in found) == 5 and {r.worth for r in found if r.copies} == {2.0}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string, source string")
     assert mixing.mix_sources(docs).count() == 0

@@ -11,6 +11,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Rank values are summed in cells this wide, so that a source of any size is cut by
 # way of a bounded number of sums. A cell holds at most about 1/4,000 of the documents.
 CELLS_PER_UNIT = 1024
+# Importance is rounded to so many steps per doubling, so that a source has a bounded number of levels.
+IMPORTANCE_STEPS = 8
 # After the cut, documents further down that still fit fill what is left; each pass leaves less.
 FILL_PASSES = 4
 # The table of sources is broadcast up to this many characters of source names.
@@ -42,6 +44,27 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
     )
 
 
+def long_texts_first(text: Column) -> Column:
+    """An importance that prefers long texts, which hold more connected context: twice the length adds a fixed amount."""
+    return F.log2(F.coalesce(F.length(text), F.lit(0)) + 2)
+
+
+def _rates(levels: DataFrame, sources: DataFrame, most_copies: int) -> DataFrame:
+    """Expected copies per unit of importance, for each source, so that all of them together meet its target.
+
+    ``levels`` has the ``words`` of each source's documents of equal importance. No
+    document expects more than ``most_copies``. If the most important ones get just
+    that, the rest must share what is left of the target; the right split is the one
+    that asks most of them.
+    """
+    order = Window.partitionBy("source").orderBy(F.col("importance").desc())
+    full = F.coalesce(F.sum("words").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) * most_copies
+    shared = F.sum(F.col("words") * F.col("importance")).over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    split = _with_source(levels, sources.select("source", "target")).withColumn("full", full).withColumn("shared", shared)
+    rate = F.max(F.when(F.col("shared") > 0, (F.col("target") - F.col("full")) / F.col("shared")))
+    return split.groupBy("source").agg(F.coalesce(rate, F.lit(0.0)).alias("rate"))
+
+
 def _small(sources: DataFrame) -> DataFrame:
     characters = sources.agg(F.sum(F.coalesce(F.length("source"), F.lit(0)) + 50)).first()[0] or 0
     return F.broadcast(sources) if characters <= BROADCAST_CHARACTERS else sources
@@ -128,8 +151,9 @@ def mix_sources(
     Returns every row of ``docs`` with a struct column ``into``: ``size`` (words of
     the text), ``source_size``, ``target`` (see :func:`source_targets`) and
     ``copies``. A document's expected copies are its source's target over its
-    size, times its ``importance`` relative to the source's mean if that column is
-    given. The whole part is certain. For the rest, a source's documents are
+    size, times its ``importance`` relative to the others of its source if that column is
+    given (rounded, see ``IMPORTANCE_STEPS``), but at most ``most_copies``. A row whose
+    importance is NULL or not above 0 is never taken. The whole part is certain. For the rest, a source's documents are
     ranked by the random odds of a hash of the row over the odds of inclusion,
     and taken in this order until the target is reached. The same rows always
     give the same mix.
@@ -141,7 +165,9 @@ def mix_sources(
     odds = lambda p: F.log(p / (1 - p))
     size = F.coalesce(F.regexp_count(F.col(text_column).cast("string"), F.lit(WORD)), F.lit(0)).cast("long")
     keep = [c for c in docs.columns if c != into]
-    worth = F.coalesce((importance if importance is not None else F.lit(1.0)).cast("double"), F.lit(0.0))
+    worth = (importance if importance is not None else F.lit(1.0)).cast("double")
+    worth = F.when((worth > 0) & (worth < float("inf")), F.pow(F.lit(2.0), F.round(F.log2(worth) * IMPORTANCE_STEPS) / IMPORTANCE_STEPS))
+    worth = F.coalesce(worth, F.lit(0.0))
     hashed = F.xxhash64(F.lit(seed), F.col(id_column), F.col(text_column))
 
     def measure(frame: DataFrame, chance: Column) -> DataFrame:
@@ -156,12 +182,10 @@ def mix_sources(
         numbered = _number_repeats(docs, F.xxhash64(hashed, F.col(source_column)), "_repeat")
         measured = measure(numbered, F.when(F.col("_repeat") > 0, F.xxhash64(hashed, "_repeat")).otherwise(hashed))
         rows = cut_lineage(measured.select("_mix.*"))
-    totals = cut_lineage(
-        rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum(F.col("size") * F.col("importance")).alias("weighted"))
-    )
-    rate = F.when(F.col("weighted") > 0, F.col("target") / F.col("weighted")).otherwise(0.0)
-    sources = _with_source(source_targets(totals.drop("weighted"), weights, share, most_copies), totals.drop("source_size"))
-    sources = cut_lineage(sources.withColumn("rate", rate).drop("weighted"))
+    levels = cut_lineage(rows.groupBy("source", "importance").agg(F.sum("size").alias("words")))
+    totals = levels.groupBy("source").agg(F.sum("words").alias("source_size"))
+    sources = cut_lineage(source_targets(totals, weights, share, most_copies))
+    sources = cut_lineage(_with_source(sources, _rates(levels, sources, most_copies)))
 
     def ranked(frame: DataFrame) -> DataFrame:
         """Adds certain copies and the Pareto rank; a document that has all its copies ranks last."""

@@ -68,7 +68,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of the sources by target weights takes."""
-    mixed = mixing.mix_sources(read(spark, data_dir, "documents"))
+    docs = read(spark, data_dir, "documents")
+    mixed = mixing.mix_sources(docs, importance=mixing.long_texts_first(F.col("text")))
     return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.size") * F.col("mix.copies")).alias("taken"))
 
 
