@@ -44,8 +44,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document as often as the mix of the sources takes it."""
-    mixed = mixing.mix_sources(whole_rows(docs), id_column="row.doc_id", text_column="row.text", source_column="row.source")
+    """Each document as often as the mix of the sources takes it; long ones are likelier to be taken."""
+    longer = mixing.long_texts_first(F.col("row.text"))
+    mixed = mixing.mix_sources(whole_rows(docs), importance=longer, id_column="row.doc_id", text_column="row.text", source_column="row.source")
     taken = mixed.where(F.col("mix.copies") > 0)
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "mix.copies"))).select("row.*")
 
