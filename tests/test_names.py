@@ -2,7 +2,7 @@
 
 import random
 
-from touchline.operators.names import similar_names
+from touchline.operators.names import _near_in_length, _rare_parts, similar_names
 from touchline.plans import jobs
 
 
@@ -40,6 +40,19 @@ def test_against_all_pairs(spark):
     assert len(got) == len(set(got)) and set(got) == all_pairs([r.typed for r in left.collect()], names)
 
 
+def test_long_names_are_not_copied_per_part(spark):
+    """Made-up names of thousands of characters: their parts hold no text, and names without any near length have no parts."""
+    rng = random.Random(2)
+    long = ["".join(rng.choices("abcdefgh-_%0123456789", k=3000 + i)) for i in range(40)]
+    left = spark.createDataFrame([("spring-sale",), (long[0][:1500] + "?" + long[0][1501:],)], "typed string")
+    right = spark.createDataFrame([(n,) for n in [*long, "spring-sales", "x" * 40_000]], "name string")
+    assert {(a[:12], b[:12], d) for a, b, d in similar_names(left, right).collect()} == {("spring-sale", "spring-sales", 1), (long[0][:12], long[0][:12], 1)}
+
+    sized = lambda rows: spark.createDataFrame([(i, n, len(n), True) for i, n in enumerate(rows)], "id long, name string, length int, side boolean")
+    assert {r.name for r in _near_in_length(sized(["a" * 8, "b" * 10, "c" * 3000]), sized(["d" * 9]), 0.2).collect()} == {"a" * 8, "b" * 10}
+    assert max(len(r.part) for r in _rare_parts(sized(long), 0.2).collect()) < 8 and "name" not in _rare_parts(sized(long), 0.2).columns
+
+
 def test_campaigns_of_spend_and_visits(spark, odd_dir):
     column = lambda table, name: [r[0] for r in spark.read.parquet(f"{odd_dir}/{table}.parquet").select(name).distinct().collect()]
     spent = [name for table in ("vk_ads", "ya_ads", "manual_spend") for name in column(table, "utm_campaign")]
