@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests.test_plans import plan_text
 from touchline.plans import path_models as P
 from touchline.sources import schemas
 
@@ -41,6 +42,13 @@ def test_transition_counts_match_ordered_paths(odd_frames, odd_dir):
     assert got == expected
 
 
+def test_short_journeys_need_one_shuffle_of_the_visits(spark, odd_frames):
+    """Visits and leads are dealt out by visitor once; splitting journeys of over three visits up changes no count."""
+    counts = P.transition_counts(*odd_frames)
+    assert plan_text(counts).count("hashpartitioning(visitor_id") <= 2
+    assert sorted(counts.collect()) == sorted(P.transition_counts(*odd_frames, hot_key_rows=3).collect())
+
+
 def removal_effects_by_solving(counts):
     """Each channel's removal effect from one linear solve with and one without it."""
     states = [P.START, *sorted({s for s, _ in counts} - {P.START})]

@@ -7,6 +7,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.sources.storage import cut_lineage
+
+
 def first_per_group(df: DataFrame, keys: Iterable[str], order: Iterable[Column]) -> DataFrame:
     """The first row of each key group under the given order.
 
@@ -42,8 +45,11 @@ def hot_keys(df: DataFrame, key: str, threshold: int = HOT_KEY_ROWS) -> DataFram
     broadcast only when a bounded count confirms it is short.
     """
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = counts.where(F.col("_rows") > threshold).select(
-        key, F.least(F.ceil(F.col("_rows") / F.lit(threshold)), F.lit(MAX_SPLIT)).cast("int").alias("_buckets")
+    # Stored, so that the rows are counted once, however often the list is read.
+    hot = cut_lineage(
+        counts.where(F.col("_rows") > threshold).select(
+            key, F.least(F.ceil(F.col("_rows") / F.lit(threshold)), F.lit(MAX_SPLIT)).cast("int").alias("_buckets")
+        )
     )
     found = hot.limit(MAX_HOT_KEYS + 1).count()
     if found == 0:
@@ -51,6 +57,14 @@ def hot_keys(df: DataFrame, key: str, threshold: int = HOT_KEY_ROWS) -> DataFram
     return F.broadcast(hot) if found <= MAX_HOT_KEYS else hot
 
 
+def hot_and_other_rows(df: DataFrame, key: str, threshold: int = HOT_KEY_ROWS) -> tuple[DataFrame | None, DataFrame]:
+    """Rows of keys holding more than ``threshold`` rows (None without any), and all other rows."""
+    hot = hot_keys(df, key, threshold)
+    if hot is None:
+        return None, df
+    return df.join(hot, key, "left_semi"), df.join(hot, key, "left_anti")
+
+
 def split_left_join(
     unique_side: DataFrame,
     many_side: DataFrame,

@@ -9,12 +9,12 @@ visits and end without conversion.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline import config
 from touchline.functions import expressions as X
-from touchline.operators.joins import HOT_KEY_ROWS, first_per_group, split_lookup_join
+from touchline.operators.joins import HOT_KEY_ROWS, first_per_group, hot_and_other_rows, split_lookup_join
 from touchline.operators.timelines import previous_values, running_sums
 from touchline.sources.storage import cut_lineage
 
@@ -27,15 +27,30 @@ def first_leads(leads: DataFrame) -> DataFrame:
     return known.groupBy("visitor_id").agg(F.min("created_at").alias("first_lead"))
 
 
+def _known_visits(sessions: DataFrame) -> DataFrame:
+    """Visits of known visitors at known times."""
+    known = sessions.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
+    return known.select("visitor_id", F.col("visit_date").alias("t"), "source", "medium", "campaign")
+
+
+def _channel() -> Column:
+    return F.coalesce(F.lower("source"), F.lit("(none)")).alias("channel")
+
+
 def channel_visits(sessions: DataFrame) -> DataFrame:
     """Visits of known visitors at known times, labelled with their channel."""
-    return sessions.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()).select(
-        "visitor_id",
-        F.col("visit_date").alias("t"),
-        F.coalesce(F.lower("source"), F.lit("(none)")).alias("channel"),
-        "source",
-        "medium",
-        "campaign",
+    return _known_visits(sessions).select("visitor_id", "t", _channel(), "source", "medium", "campaign")
+
+
+def _with_few_leads(hot: DataFrame, leads: DataFrame) -> DataFrame:
+    """Visits of the few visitors with very many, with the first lead, which is broadcast."""
+    return hot.join(F.broadcast(first_leads(leads).join(hot.select("visitor_id").distinct(), "visitor_id", "left_semi")), "visitor_id", "left")
+
+
+def _until_lead(visits: DataFrame) -> DataFrame:
+    """The visits of each journey, labelled with their channel and whether the visitor converts."""
+    return visits.where(F.col("first_lead").isNull() | (F.col("t") <= F.col("first_lead"))).select(
+        "visitor_id", "t", _channel(), "source", "medium", "campaign", F.col("first_lead").isNotNull().alias("converted")
     )
 
 
@@ -45,16 +60,7 @@ def journeys(sessions: DataFrame, leads: DataFrame, hot_key_rows: int = HOT_KEY_
     Visitors with more than ``hot_key_rows`` visits look up their first lead by
     broadcast, so their visits stay spread over the tasks that read them.
     """
-    joined = split_lookup_join(channel_visits(sessions), first_leads(leads), "visitor_id", hot_key_rows)
-    return joined.where(F.col("first_lead").isNull() | (F.col("t") <= F.col("first_lead"))).select(
-        "visitor_id",
-        "t",
-        "channel",
-        "source",
-        "medium",
-        "campaign",
-        F.col("first_lead").isNotNull().alias("converted"),
-    )
+    return _until_lead(split_lookup_join(_known_visits(sessions), first_leads(leads), "visitor_id", hot_key_rows))
 
 
 def _visit_order(descending: bool = False):
@@ -63,8 +69,22 @@ def _visit_order(descending: bool = False):
     return [F.col(c).desc_nulls_first() if descending else F.col(c).asc_nulls_last() for c in cols]
 
 
-def transition_counts(sessions: DataFrame, leads: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Counts of (from_state, to_state) steps over all journeys.
+def _steps_of_short_journeys(visits: DataFrame) -> DataFrame:
+    """Counts of (from_state, to_state) steps, with each journey sorted by one task."""
+    in_order = Window.partitionBy("visitor_id").orderBy(*_visit_order())
+    neighbours = visits.select(
+        F.lag("channel").over(in_order).alias("before"), "channel", F.lead("channel").over(in_order).isNull().alias("last"), "converted"
+    )
+    counts = neighbours.groupBy("before", "channel", "last", "converted").agg(F.count(F.lit(1)).alias("n"))
+    end = F.when(F.col("converted"), F.lit(CONVERSION)).otherwise(F.lit(NULL))
+    entering = F.struct(F.coalesce("before", F.lit(START)).alias("from_state"), F.col("channel").alias("to_state"))
+    leaving = F.struct(F.col("channel").alias("from_state"), end.alias("to_state"))
+    steps = F.when(F.col("last"), F.array(entering, leaving)).otherwise(F.array(entering))
+    return counts.select(F.explode(steps).alias("step"), "n").select("step.from_state", "step.to_state", "n")
+
+
+def _steps_of_long_journeys(visits: DataFrame) -> DataFrame:
+    """Counts of (from_state, to_state) steps, with no journey gathered in one task.
 
     Identical steps at one instant are first collapsed with their count (a
     run of n gives n - 1 self-steps), so an instant holds at most one row per
@@ -73,8 +93,7 @@ def transition_counts(sessions: DataFrame, leads: DataFrame, hot_key_rows: int =
     last row from a partial top-1, so no window holds a whole journey.
     """
     steps = cut_lineage(
-        journeys(sessions, leads, hot_key_rows)
-        .groupBy("visitor_id", "t", "source", "medium", "campaign", "channel")
+        visits.groupBy("visitor_id", "t", "source", "medium", "campaign", "channel")
         .agg(F.count(F.lit(1)).alias("n"), F.max("converted").alias("converted"))
     )
     with_prev = previous_values(steps, ["visitor_id"], "t", _visit_order(), "channel")
@@ -92,7 +111,21 @@ def transition_counts(sessions: DataFrame, leads: DataFrame, hot_key_rows: int =
         F.when(F.col("converted"), F.lit(CONVERSION)).otherwise(F.lit(NULL)).alias("to_state"),
         F.lit(1).cast("bigint").alias("n"),
     )
-    return repeats.unionByName(entering).unionByName(leaving).groupBy("from_state", "to_state").agg(F.sum("n").alias("n"))
+    return repeats.unionByName(entering).unionByName(leaving)
+
+
+def transition_counts(sessions: DataFrame, leads: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Counts of (from_state, to_state) steps over all journeys.
+
+    A visitor with up to ``hot_key_rows`` visits has them sorted by one task, in the
+    shuffle that also finds the first lead. Only longer journeys are split up, which
+    takes several shuffles.
+    """
+    hot, others = hot_and_other_rows(_known_visits(sessions), "visitor_id", hot_key_rows)
+    steps = _steps_of_short_journeys(_until_lead(others.join(first_leads(leads), "visitor_id", "left")))
+    if hot is not None:
+        steps = steps.unionByName(_steps_of_long_journeys(_until_lead(_with_few_leads(hot, leads))))
+    return steps.groupBy("from_state", "to_state").agg(F.sum("n").alias("n"))
 
 
 # The expected visits are complete once no more than this share of journeys is still under way.
