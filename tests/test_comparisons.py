@@ -1,11 +1,13 @@
 """Clean visits, model comparison, restated summary days and the spend correlation, by hand and by SQL."""
 
 import datetime as dt
+import re
 
 import pytest
 
 from tests import fixtures
 from tests.oracle import assert_same, duck
+from tests.test_plans import plan_text
 from touchline.operators import mart
 from touchline.plans import economics, jobs, quality, touch_models
 from touchline.plans.sql import reference_sql
@@ -49,6 +51,18 @@ def test_clean_sessions(spark):
         assert rows(found) == sorted(expected, key=str)
 
 
+def test_visits_are_not_dealt_out_to_find_automated_visitors(spark, sf001):
+    """The few automated visitors are sent to the visits, so only the search for repeats shuffles these."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        plan = plan_text(quality.clean_sessions(spark.read.parquet(f"{sf001}/sessions.parquet")).where("problem IS NULL"))
+    finally:
+        spark.conf.set(key, before)
+    assert not re.search(r"hashpartitioning\(visitor_id#\d+, \d+\)", plan)
+
+
 def test_clean_and_rejected_visits_are_stored_apart(spark, sf001):
     total = jobs.clean_sessions(spark, sf001).count()
     clean, rejected = (CommittedTable(spark, jobs.dataset_folder(spark, sf001, "tables", name)).read() for name in ("clean_sessions", "rejected_sessions"))

@@ -553,7 +553,7 @@ def dedup_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store clean visits and visits with a problem as two tables; return both together."""
-    marked = cut_lineage(quality.clean_sessions(read_sessions(spark, data_dir)))
+    marked = quality.clean_sessions(read_sessions(spark, data_dir))
     clean = F.col("problem").isNull()
     parts = {"clean_sessions": marked.where(clean), "rejected_sessions": marked.where(~clean)}
     tables = {name: stored_table(spark, data_dir, name) for name in parts}

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline import config
-from touchline.operators.joins import HOT_KEY_ROWS, split_lookup_join
+from touchline.operators.joins import HOT_KEY_ROWS, MAX_HOT_KEYS, split_lookup_join
 from touchline.operators.touch import SESSION_COLUMNS
+from touchline.sources.storage import cut_lineage
 
 
 def dedup_sessions(sessions: DataFrame) -> DataFrame:
@@ -43,7 +44,12 @@ def clean_sessions(
         .when(F.col("visit_date").isNull(), "no time")
         .when(F.col("automated"), "automated")
     )
-    marked = split_lookup_join(visits, automated, "visitor_id", hot_key_rows)
+    automated = cut_lineage(automated)
+    if automated.limit(MAX_HOT_KEYS + 1).count() <= MAX_HOT_KEYS:
+        # So a filter by problem comes before the distinct rows are found.
+        marked = visits.join(F.broadcast(automated), "visitor_id", "left")
+    else:
+        marked = split_lookup_join(visits, automated, "visitor_id", hot_key_rows)
     return marked.select(*SESSION_COLUMNS, problem.alias("problem")).distinct()
 
 

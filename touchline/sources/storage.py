@@ -75,7 +75,7 @@ class CommittedTable:
     def write(self, df: DataFrame, version: str | None = None) -> str:
         """Write df as a new version, then publish it; returns the version."""
         version = version or new_run_id(after=self.latest_version())
-        df.write.mode("errorifexists").parquet(self.version_path(version))
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(self.version_path(version))
         marker = self.spark.createDataFrame([(version,)], "value string")
         marker.coalesce(1).write.mode("append").text(self.commit_log)
         return version
