@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from tests.oracle import assert_same, duck, spark_rows
+from tests.test_plans import plan_text
 from touchline.operators.sessions import merge_slots, sessions_from, visit_slots
 from touchline.plans import jobs
 from touchline.plans.sql import reference_sql
@@ -49,3 +50,10 @@ def test_a_late_visit_joins_two_sessions_of_a_stream(spark, tmp_path):
     whole = sessions_from(merge_slots(visit_slots(visits(spark, *sum(parts, ())))))
     assert sorted(spark_rows(run())) == sorted(spark_rows(run())) == sorted(spark_rows(whole))
     assert [r.visits for r in whole.orderBy("session_start").collect()] == [4, 2]
+
+
+def test_stored_slots_are_shuffled_once(spark, tmp_path):
+    visits(spark, 0, 20, 90).write.parquet(f"{tmp_path}/in")
+    stream = read_stream(spark, f"{tmp_path}/in", schemas.SESSIONS)
+    found = run_visit_sessions(stream, BatchTable(spark, f"{tmp_path}/table"), f"{tmp_path}/checkpoint")
+    assert plan_text(found).count("hashpartitioning") == 1 and sorted(r.visits for r in found.collect()) == [1, 2]

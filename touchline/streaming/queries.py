@@ -190,4 +190,5 @@ def run_visit_sessions(
             table.compact_rows(schema, batch_id, merge_slots)
 
     _run(stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint), available_now, processing_time)
-    return sessions_from(merge_slots(table.read_all(schema)))
+    # A visitor has few slots, so one shuffle by visitor serves both the merging and the sessions.
+    return sessions_from(merge_slots(table.read_all(schema).repartition("visitor_id")))
