@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from touchline.plans import carry_over, jobs
-from touchline.plans.frequent_paths import frequent_paths
+from touchline.plans.frequent_paths import distinct_journeys, frequent_paths
 from touchline.sources import schemas
 
 
@@ -80,3 +80,19 @@ def test_fit_against_least_squares():
         best = np.linalg.lstsq(design, visitors, rcond=None)[0]
         errors.append((((visitors - design @ best) ** 2).sum(), rate, *best))
     assert carry_over.fit_carry_over(spent, visitors) == pytest.approx(min(errors)[1:])
+
+
+def test_journeys_are_read_once(spark):
+    """Made-up steps that count how often they are read."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(step):
+        reads.add(1)
+        return step
+
+    start = dt.datetime(2024, 1, 1)
+    steps = [(f"v{i % 7}", i // 7 + 1, start + dt.timedelta(hours=i), "vk" if i % 3 else "yandex") for i in range(70)]
+    rows = spark.sparkContext.parallelize(steps, 2).map(counted)
+    frame = spark.createDataFrame(rows, "visitor_id string, step long, visit_date timestamp_ntz, utm_source string")
+    found = distinct_journeys(frame)
+    assert found.agg({"times": "max"}).first()[0] >= 1 and reads.value == len(steps)

@@ -30,7 +30,9 @@ def distinct_journeys(steps: DataFrame) -> DataFrame:
     """
     source = F.coalesce(F.concat(F.lit("+"), "utm_source"), F.lit("-")).alias("source")
     order = [F.col("visit_date").asc(), F.col("step").asc()]
-    marked = previous_values(steps.select("visitor_id", "step", "visit_date", source), ["visitor_id"], "visit_date", order, "source")
+    # Stored, so that the journeys are put together once and not for every level of the time line.
+    known = cut_lineage(steps.select("visitor_id", "step", "visit_date", source))
+    marked = previous_values(known, ["visitor_id"], "visit_date", order, "source")
     changes = marked.where(~F.col("source").eqNullSafe(F.col("prev_source"))).withColumn("one", F.lit(1).cast("bigint"))
     placed = running_sums(changes, ["visitor_id"], "visit_date", order, ["one"])
     rows = cut_lineage(placed.select("visitor_id", F.col("cum_one").alias("place"), "source"))
