@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+from tests.test_plans import plan_text
 from touchline.plans import economics, path_models
 from touchline.sources import schemas
 
@@ -29,6 +30,15 @@ def test_journeys(spark):
     ]
 
 
+def test_journeys_need_one_shuffle_of_the_visits(spark):
+    """Visits and leads are dealt out by visitor once; splitting journeys of over one touch up changes no row."""
+    sessions, leads = spark.createDataFrame(VISITS * 2, schemas.SESSIONS), spark.createDataFrame(LEADS, schemas.LEADS)
+    found = path_models.visitor_journeys(sessions, leads)
+    assert plan_text(found).count("hashpartitioning(visitor_id") <= 2
+    split = path_models.visitor_journeys(sessions, leads, hot_key_rows=1)
+    assert found.count() == 6 and sorted(found.collect(), key=str) == sorted(split.collect(), key=str)
+
+
 def test_own_totals(spark):
     sessions, leads = spark.createDataFrame(VISITS, schemas.SESSIONS), spark.createDataFrame(LEADS, schemas.LEADS)
     summary = spark.createDataFrame([(100, 0, 250), (None, 2, None)], "total_cost bigint, purchases_count bigint, revenue bigint")

@@ -239,21 +239,28 @@ def visitor_journeys(sessions: DataFrame, leads: DataFrame, hot_key_rows: int =
     """Every paid and organic touch of converting visitors up to their first lead, numbered in order.
 
     A touch needs a visit time at or before the visitor's earliest lead. Ties in
-    time go by lower-cased source, medium and campaign, NULLs last. Equal touches
-    are numbered together and then spread out again, by running sums over short
-    stretches of time, so no task sorts a whole journey.
+    time go by lower-cased source, medium and campaign, NULLs last. Visitors with more than
+    ``hot_key_rows`` touches have equal ones numbered together and then spread out again, by
+    running sums over short stretches of time, so no task sorts so long a journey.
     """
     touch_type = F.when(X.in_set("medium", config.PAID_MEDIUMS), "paid").when(F.col("medium") == "organic", "organic")
-    touches = sessions.select(
-        "visitor_id", "visit_date", touch_type.alias("touch_type"), F.lower("source").alias("utm_source"),
-        F.col("medium").alias("utm_medium"), F.col("campaign").alias("utm_campaign"),
-    ).where(F.col("visitor_id").isNotNull() & F.col("touch_type").isNotNull())
-    found = split_lookup_join(touches, first_leads(leads).withColumnRenamed("first_lead", "converted_at"), "visitor_id", hot_key_rows)
-    before_lead = found.where(F.col("visit_date") <= F.col("converted_at"))
-    distinct = cut_lineage(before_lead.groupBy(*before_lead.columns).agg(F.count(F.lit(1)).alias("n")))
+    touches = sessions.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull() & touch_type.isNotNull())
+    hot, others = hot_and_other_rows(touches.select("visitor_id", "visit_date", "source", "medium", "campaign"), "visitor_id", hot_key_rows)
+
+    def before_lead(found: DataFrame) -> DataFrame:
+        return found.where(F.col("visit_date") <= F.col("first_lead")).select(
+            "visitor_id", "visit_date", touch_type.alias("touch_type"), F.lower("source").alias("utm_source"),
+            F.col("medium").alias("utm_medium"), F.col("campaign").alias("utm_campaign"), F.col("first_lead").alias("converted_at"),
+        )
+
     order = [F.col(c).asc_nulls_last() for c in ("visit_date", "utm_source", "utm_medium", "utm_campaign")]
-    numbered = running_sums(distinct, ["visitor_id"], "visit_date", order, ["n"])
+    columns = ["visitor_id", "step", "visit_date", "touch_type", "utm_source", "utm_medium", "utm_campaign", "converted_at"]
+    place = F.row_number().over(Window.partitionBy("visitor_id").orderBy(*order)).cast("bigint")
+    numbered = before_lead(others.join(first_leads(leads), "visitor_id")).withColumn("step", place).select(*columns)
+    if hot is None:
+        return numbered
+    long = before_lead(_with_few_leads(hot, leads))
+    distinct = cut_lineage(long.groupBy(*long.columns).agg(F.count(F.lit(1)).alias("n")))
+    summed = running_sums(distinct, ["visitor_id"], "visit_date", order, ["n"])
     steps = F.explode(F.sequence(F.col("cum_n") - F.col("n") + 1, F.col("cum_n")))
-    return numbered.select(
-        "visitor_id", steps.alias("step"), "visit_date", "touch_type", "utm_source", "utm_medium", "utm_campaign", "converted_at"
-    )
+    return numbered.unionByName(summed.withColumn("step", steps).select(*columns))
