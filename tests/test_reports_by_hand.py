@@ -6,8 +6,10 @@ from decimal import Decimal as D
 import pytest
 
 from tests import fixtures
+from tests.test_plans import plan_text
 from touchline.operators import mart, touch
 from touchline.plans import economics, funnels, quality, steps, touch_models, traffic
+from touchline.sources import schemas
 
 
 @pytest.fixture(scope="module")
@@ -125,3 +127,12 @@ def test_report_orders(spark, folder):
     by_revenue = [("yandex", "cpc"), ("vk", "social"), ("vk", "cpc"), ("telegram", "cpp")]
     assert [(r.utm_source, r.utm_medium) for r in steps.sort_mart(spark, folder).collect()] == by_revenue
     assert len(rows(steps.export_csv(spark, folder))) == 4
+
+
+def test_rows_are_told_apart_by_hashes(spark):
+    """Made-up visits that differ only in which columns are NULL, and one repeat; no task keeps whole rows."""
+    at = dt.datetime(2024, 1, 1)
+    visits = [("a", at, "x", None, None), ("a", at, None, "x", None), ("a", at, None, None, "x"), (None, at, "a", "x", None), ("a", at, None, "x", None)]
+    found = quality.sessions_quality_report(spark.createDataFrame(visits, schemas.SESSIONS))
+    assert "hashpartitioning(xxhash64" in plan_text(found)
+    assert {r.repeat_rows for r in found.collect()} == {1}

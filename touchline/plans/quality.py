@@ -56,13 +56,15 @@ def clean_sessions(
 def sessions_quality_report(sessions: DataFrame) -> DataFrame:
     """Per column: row count, NULL count, and rows that repeat an earlier row.
 
-    One aggregate pass; the distinct-row count uses a struct of all columns,
-    so rows differing only in NULLs stay distinct.
+    One aggregate pass. Rows are told apart by 128 bits of hashes, so a task keeps
+    two numbers per distinct row, however long its names are. A hash passes over
+    NULLs, so which columns are NULL is hashed too.
     """
     columns = list(SESSION_COLUMNS)
+    nulls = [F.col(c).isNull() for c in columns]
     totals = sessions.agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.count_distinct(F.struct(*columns)).alias("distinct_rows"),
+        F.count_distinct(*[F.xxhash64(F.lit(seed), *nulls, *columns) for seed in (1, 2)]).alias("distinct_rows"),
         *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in columns],
     )
     per_column = F.explode(
